@@ -1,0 +1,27 @@
+"""Join helpers that keep broadcasts behind a size check."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# Dimension sides with at most this many rows are broadcast; larger ones are
+# joined by shuffle (sort-merge, with adaptive skew splitting).
+BROADCAST_MAX_ROWS = 2_000_000
+
+
+def has_at_most(df: DataFrame, max_rows: int) -> bool:
+    """True when ``df`` has no more than ``max_rows`` rows.
+
+    Reads at most ``max_rows + 1`` rows, so the check stays cheap however
+    large the input is.
+    """
+    return df.limit(max_rows + 1).count() <= max_rows
+
+
+def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
+    """Mark ``df`` for broadcast when its size is proven small; else leave it
+    for a shuffle join. Streaming inputs are returned unchanged."""
+    if df.isStreaming:
+        return df
+    return F.broadcast(df) if has_at_most(df, max_rows) else df
