@@ -3,7 +3,8 @@
 Deal metrics (per group: row count; sum, avg, min and max of piece size;
 avg, min and max of price; sum, avg, min and max of lifetime value;
 approximate distinct labels, providers, clients and pairs) are computed in
-one aggregation whose partial results combine before the shuffle.
+one aggregation whose partial results combine before the shuffle. Distinct
+counts use HyperLogLog sketches that are exact for small groups.
 
 Sliding windows are rolled up from one pre-aggregate per day instead of
 copying each row into every window that holds it: sums, counts and extremes
@@ -39,8 +40,11 @@ DAY = "1 day"
 SEVEN_DAYS = "7 days"
 
 
-def _key_col(k: str | Column) -> Column:
-    return F.col(k) if isinstance(k, str) else k
+def sketch_input(column: str) -> Column:
+    """Text for a HyperLogLog sketch. Sketches skip empty strings, so every
+    value gets a constant prefix: distinct values stay distinct, '' counts,
+    and NULL stays NULL (not counted)."""
+    return F.concat(F.lit("#"), F.col(column))
 
 
 def _distinct_agg(name: str, keys: Sequence[str]) -> Column:
@@ -48,7 +52,17 @@ def _distinct_agg(name: str, keys: Sequence[str]) -> Column:
     if source in keys:
         # The column is a group key: it has one value per group.
         return F.when(F.col(source).isNotNull(), F.lit(1)).otherwise(F.lit(0)).cast("long")
-    return F.approx_count_distinct(source)
+    return approx_distinct(source)
+
+
+def approx_distinct(column: str) -> Column:
+    """Approximate count of distinct non-NULL values.
+
+    A DataSketches HyperLogLog sketch (lgConfigK 12): exact while a group has
+    few values (the sketch keeps them as a list), about 1.6% relative error
+    beyond; partial sketches merge before the shuffle.
+    """
+    return F.hll_sketch_estimate(F.hll_sketch_agg(sketch_input(column)))
 
 
 def _value_aggs() -> list[Column]:
@@ -104,7 +118,7 @@ def sliding_deal_metrics(deals: DataFrame, keys: Sequence[str] = (),
     ``deal_metrics`` with a sliding window.
     """
     day = F.window(time_col, DAY).start
-    sketches = [F.hll_sketch_agg(DISTINCT_COLUMNS[d]).alias(d) for d in distinct]
+    sketches = [F.hll_sketch_agg(sketch_input(DISTINCT_COLUMNS[d])).alias(d) for d in distinct]
     daily = (deals.where(F.col(time_col).isNotNull())
              .groupBy(day.alias("day"), *keys)
              .agg(F.count(F.lit(1)).alias("count"),

@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from dealscope.functions.columns import utc_date
+from dealscope.operators.metrics import sketch_input
 from dealscope.operators.allocation import (BRIDGE_KINDS, allocated, join_locations,
                                             split_count)
 
@@ -63,9 +64,9 @@ def deal_stats(deals: DataFrame, bridges: DataFrame) -> DataFrame:
                .agg(F.count(F.lit(1)).alias("n"),
                     F.min("price").alias("min_price"), F.max("price").alias("max_price"),
                     F.sum("price").alias("s_price"), F.count("price").alias("n_price"),
-                    F.hll_sketch_agg("label").alias("labels"),
-                    F.hll_sketch_agg("client").alias("clients"),
-                    F.hll_sketch_agg("client_provider").alias("pairs")))
+                    F.hll_sketch_agg(sketch_input("label")).alias("labels"),
+                    F.hll_sketch_agg(sketch_input("client")).alias("clients"),
+                    F.hll_sketch_agg(sketch_input("client_provider")).alias("pairs")))
     joined = join_locations(per_day, bridges, "provider", BRIDGE_KINDS)
     out = joined.groupBy(*ORDER).agg(
         F.sum("n").alias("count"),
