@@ -23,6 +23,8 @@ def duck(data_dir: str) -> duckdb.DuckDBPyConnection:
 def _norm_value(v):
     if v is pd.NA or v is None:
         return None
+    if hasattr(v, "asDict"):
+        return {k: _norm_value(x) for k, x in v.asDict().items()}
     if isinstance(v, np.ndarray):
         return [_norm_value(x) for x in v.tolist()]
     if isinstance(v, (list, tuple)):
