@@ -25,6 +25,31 @@ def latest_closed_window(df: DataFrame, as_of: Column) -> DataFrame:
     return closed.where(F.col("window_start") == newest)
 
 
+def newest_closed_window_start(df: DataFrame, time_col: str, days: int, as_of: Column) -> Column:
+    """Start of the newest ``days``-day window (windows start at every UTC
+    midnight) that holds a row and had closed by ``as_of``, as a scalar.
+
+    Computed from the event times alone, so a report need not aggregate every
+    window to find its newest one: a row on day d lies in windows starting
+    d - days + 1 .. d, the closed ones start no later than
+    floor_day(as_of - days), and the answer is the greatest such start.
+    """
+    day_us = 86_400_000_000
+    day = F.floor(F.unix_micros(F.col(time_col)) / F.lit(day_us)).cast("long")
+    last_start = F.floor((F.unix_micros(as_of) - F.lit(days * day_us)) / F.lit(day_us)).cast("long")
+    starts = (df.where(F.col(time_col).isNotNull())
+              .select(day.alias("d"), last_start.alias("s"))
+              .where(F.col("d") <= F.col("s") + F.lit(days - 1))
+              .agg(F.max(F.least("d", "s")).alias("start")))
+    return F.timestamp_micros(starts.scalar() * F.lit(day_us))
+
+
+def rows_of_window(df: DataFrame, time_col: str, start: Column, days: int) -> DataFrame:
+    """Rows whose event time falls in the ``days``-day window starting at ``start``."""
+    end = start + F.make_dt_interval(days=F.lit(days))
+    return df.where((F.col(time_col) >= start) & (F.col(time_col) < end))
+
+
 def numbered(df: DataFrame, order: Sequence[Column], name: str = "position",
              partitions: int | None = None) -> DataFrame:
     """Number rows from 1 in ``order`` without gathering them in one task.

@@ -16,7 +16,8 @@ from dealscope.operators.joins import broadcast_if_small
 from dealscope.operators.metrics import (DAY, FOUR_DISTINCT, LABELS_AND_CLIENTS,
                                          SEVEN_DAYS, deal_metrics,
                                          sliding_deal_metrics)
-from dealscope.operators.shaping import last_n_rows, latest_closed_window
+from dealscope.operators.shaping import (last_n_rows, newest_closed_window_start,
+                                         rows_of_window)
 
 HOUR = "1 hour"
 
@@ -166,14 +167,24 @@ def recent_pair_activity(deals: DataFrame, days: int = 14) -> DataFrame:
 
 def provider_latest_window(deals: DataFrame, as_of=None) -> DataFrame:
     """Each provider's 7-day metrics in the newest 7-day window closed by
-    ``as_of`` (default: newest messageTime minus one minute)."""
-    if as_of is None:
-        as_of = default_as_of(deals, "messageTime")
-    rows = latest_closed_window(seven_day_by_provider(deals), as_of)
+    ``as_of`` (default: newest messageTime minus one minute). Only that
+    window's seven days of deals are aggregated."""
+    rows = newest_closed_window(deals, "messageTime", 7, seven_day_by_provider, as_of)
     return rows.select("window_start", "provider", "count", "sum_piece_size",
                        "sum_lifetime_value")
 
 
+def newest_closed_window(df: DataFrame, time_col: str, days: int, report, as_of=None):
+    """``report`` rows of the newest ``days``-day window closed by ``as_of``
+    (default: newest event time minus one minute), computed from that
+    window's rows only."""
+    if as_of is None:
+        as_of = default_as_of(df, time_col)
+    start = newest_closed_window_start(df, time_col, days, as_of)
+    rows = report(rows_of_window(df, time_col, start, days))
+    return rows.where(F.col("window_start") == start)
+
+
 def default_as_of(df: DataFrame, time_col: str):
     """Newest event time minus the one-minute watermark delay, as a scalar
     subquery evaluated by Spark."""

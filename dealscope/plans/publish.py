@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 
 from dealscope.functions.columns import utc_date
 from dealscope.operators.documents import keyed_document, row_list_document
-from dealscope.operators.shaping import latest_closed_window
 
 
 def _feed_doc(name: str, doc: DataFrame) -> DataFrame:
@@ -44,11 +43,12 @@ def latest_state_documents(published_at: Column, power: DataFrame, asks: DataFra
     return out
 
 
-def window_document(report: str, rows: DataFrame, as_of: Column, key: str, name: str,
+def window_document(report: str, newest: DataFrame, key: str, name: str,
                     seven_day: bool, values=None) -> DataFrame:
-    """The newest closed window of a report as {date, intervalDays, <name>:
+    """Rows of a report's newest closed window (see
+    ``plans.deals.newest_closed_window``) as {date, intervalDays, <name>:
     {key: values}}; intervalDays only for 7-day reports."""
-    newest = latest_closed_window(rows, as_of)
+    rows = newest
     header = {"date": utc_date("window_start")}
     if seven_day:
         header["intervalDays"] = F.lit(7)

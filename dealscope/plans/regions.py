@@ -55,28 +55,39 @@ def deal_totals(splits: DataFrame) -> DataFrame:
     return out.orderBy(*ORDER)
 
 
-def deal_stats(deals: DataFrame, bridges: DataFrame) -> DataFrame:
-    """Per (bridge, date, region): joined deal rows, price range and mean, and
-    approximate distinct labels, providers, clients and pairs. Nothing is
-    weighted by the location count."""
+def _deal_location_days(deals: DataFrame, bridges: DataFrame) -> DataFrame:
+    """Provider-day partial aggregates of deals (counts, sums, price range,
+    distinct-value sketches), joined to every bridge kind's locations."""
     per_day = (deals.where(F.col("messageTime").isNotNull())
                .groupBy("provider", "date")
                .agg(F.count(F.lit(1)).alias("n"),
+                    F.sum("piece_size_double").alias("size"),
+                    F.sum("lifetime_value").alias("value"),
                     F.min("price").alias("min_price"), F.max("price").alias("max_price"),
                     F.sum("price").alias("s_price"), F.count("price").alias("n_price"),
                     F.hll_sketch_agg(sketch_input("label")).alias("labels"),
                     F.hll_sketch_agg(sketch_input("client")).alias("clients"),
                     F.hll_sketch_agg(sketch_input("client_provider")).alias("pairs")))
-    joined = join_locations(per_day, bridges, "provider", BRIDGE_KINDS)
-    out = joined.groupBy(*ORDER).agg(
-        F.sum("n").alias("count"),
+    return join_locations(per_day, bridges, "provider", BRIDGE_KINDS)
+
+
+def _stat_aggs() -> list:
+    return [
         F.min("min_price").alias("min_price"), F.max("max_price").alias("max_price"),
         (F.sum("s_price") / F.sum("n_price")).alias("avg_price"),
         F.hll_sketch_estimate(F.hll_union_agg("labels")).alias("approx_labels"),
         F.count_distinct("provider").alias("approx_providers"),
         F.hll_sketch_estimate(F.hll_union_agg("clients")).alias("approx_clients"),
-        F.hll_sketch_estimate(F.hll_union_agg("pairs")).alias("approx_pairs"))
-    return out
+        F.hll_sketch_estimate(F.hll_union_agg("pairs")).alias("approx_pairs"),
+    ]
+
+
+def deal_stats(deals: DataFrame, bridges: DataFrame) -> DataFrame:
+    """Per (bridge, date, region): joined deal rows, price range and mean, and
+    approximate distinct labels, providers, clients and pairs. Nothing is
+    weighted by the location count."""
+    joined = _deal_location_days(deals, bridges)
+    return joined.groupBy(*ORDER).agg(F.sum("n").alias("count"), *_stat_aggs())
 
 
 def regional_report(stats: DataFrame, totals: DataFrame) -> DataFrame:
@@ -90,6 +101,22 @@ def regional_report(stats: DataFrame, totals: DataFrame) -> DataFrame:
         "approx_providers", "approx_clients", "approx_pairs").orderBy(*ORDER)
 
 
+def deal_report(deals: DataFrame, bridges: DataFrame) -> DataFrame:
+    """The regional report in one pass: statistics and totals come from the
+    same joined provider-day rows, so every statistics key has its totals and
+    one aggregation yields both."""
+    joined = _deal_location_days(deals, bridges)
+    out = joined.groupBy(*ORDER).agg(
+        F.sum("n").alias("count"),
+        F.count_distinct("provider").alias("providers"),
+        F.sum(allocated("size")).alias("piece_size"),
+        F.sum(allocated("value")).alias("lifetime_value"),
+        *_stat_aggs())
+    return out.select(*ORDER, "count", "providers", "piece_size", "lifetime_value",
+                      "min_price", "max_price", "avg_price", "approx_labels",
+                      "approx_providers", "approx_clients", "approx_pairs").orderBy(*ORDER)
+
+
 def active_power(power: DataFrame) -> DataFrame:
     """Samples where either power is above zero."""
     return power.where((F.col("rawBytePower") > 0) | (F.col("qualityAdjPower") > 0))

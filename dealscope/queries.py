@@ -202,8 +202,7 @@ def deal_region_stats(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def regional_deal_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    return regions.regional_report(deal_region_stats(spark, data_dir),
-                                   deal_region_totals(spark, data_dir))
+    return regions.deal_report(_deals(spark, data_dir), _bridges(spark, data_dir))
 
 
 def power_region_averages(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -437,18 +436,20 @@ def window_documents(spark: SparkSession, data_dir: str, as_of=None) -> DataFram
     p = _power(spark, data_dir)
     h = _feed(spark, data_dir, "dht_addrs")
 
-    def at(df, col):
-        return F.lit(as_of) if as_of is not None else deal_plans.default_as_of(df, col)
-
+    at = F.lit(as_of) if as_of is not None else None
+    newest = deal_plans.newest_closed_window
     docs = [
-        publish.window_document("deals_7day_by_provider", deal_plans.seven_day_by_provider(d),
-                                at(d, "messageTime"), "provider", "providers", True),
-        publish.window_document("power_daily", power_plans.daily(p), at(p, "timestamp"),
+        publish.window_document(
+            "deals_7day_by_provider",
+            newest(d, "messageTime", 7, deal_plans.seven_day_by_provider, at),
+            "provider", "providers", True),
+        publish.window_document("power_daily", newest(p, "timestamp", 1, power_plans.daily, at),
                                 "miner", "miners", False),
-        publish.window_document("power_7day", power_plans.seven_day(p), at(p, "timestamp"),
+        publish.window_document("power_7day", newest(p, "timestamp", 7, power_plans.seven_day, at),
                                 "miner", "miners", True),
-        publish.window_document("dht_counts_7day", power_plans.dht_seven_day(h),
-                                at(h, "timestamp"), "miner", "miners", True, values="count"),
+        publish.window_document("dht_counts_7day",
+                                newest(h, "timestamp", 7, power_plans.dht_seven_day, at),
+                                "miner", "miners", True, values="count"),
     ]
     out = docs[0]
     for doc in docs[1:]:

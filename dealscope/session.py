@@ -18,6 +18,9 @@ DEFAULT_CONF = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    # Sketch aggregates keep one object per group; allow 8192 groups per task
+    # in the hash map (a few MB of sketches) before sorting instead.
+    "spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "8192",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
 }
