@@ -192,8 +192,13 @@ def default_as_of(df: DataFrame, time_col: str):
     return newest - F.expr("INTERVAL 1 MINUTE")
 
 
-def after_height(deals: DataFrame, mark: int) -> DataFrame:
-    """Incremental load: deals published strictly above ``mark``."""
-    return (deals.where(F.col("messageHeight") > F.lit(mark))
+def after_height(deals: DataFrame, mark) -> DataFrame:
+    """Incremental load: deals published strictly above ``mark``, a height or
+    a DataFrame of deals already loaded (its highest messageHeight)."""
+    if isinstance(mark, DataFrame):
+        mark = mark.agg(F.max("messageHeight")).scalar()
+    else:
+        mark = F.lit(mark)
+    return (deals.where(F.col("messageHeight") > mark)
             .select("dealId", "messageHeight", "messageTime", "provider", "client",
                     "pieceCid", "pieceSize"))

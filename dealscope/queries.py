@@ -368,18 +368,21 @@ def archive_ip_lookups(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.schema(rows.schema).json(out).select(*rows.columns)
 
 
-def archive_raw_deals(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Enriched raw deals archived by (date, provider) and read back."""
-    rows = _raw_deal_rows(spark, data_dir)
-    out = write_partitioned(rows, scratch_path(spark, "deal_archive"), ["date", "provider"])
-    return spark.read.schema(rows.schema).json(out).select(*rows.columns)
+def archive_raw_deals(spark: SparkSession, data_dir: str,
+                      partition_by=("date", "provider")) -> DataFrame:
+    """Enriched raw deals archived by (date, provider) — or (date, hour),
+    (date, client) — and read back."""
+    rows = _raw_deal_rows(spark, data_dir, with_hour="hour" in partition_by)
+    out = write_partitioned(rows, scratch_path(spark, "deal_archive"), list(partition_by))
+    back = spark.read.schema(rows.schema).json(out)
+    return back.select(*[c for c in rows.columns if c != "hour"])
 
 
-def _raw_deal_rows(spark, data_dir):
-    return (_deals(spark, data_dir).where(F.col("messageTime").isNotNull())
-            .select("dealId", "messageTime", "pieceCid", "pieceSize", "verifiedDeal", "client",
-                    "provider", "label", "startEpoch", "endEpoch", "storagePricePerEpoch",
-                    "date", "lifetime_value"))
+def _raw_deal_rows(spark, data_dir, with_hour: bool = False):
+    cols = ["dealId", "messageTime", "pieceCid", "pieceSize", "verifiedDeal", "client",
+            "provider", "label", "startEpoch", "endEpoch", "storagePricePerEpoch", "date",
+            "lifetime_value"] + (["hour"] if with_hour else [])
+    return _deals(spark, data_dir).where(F.col("messageTime").isNotNull()).select(*cols)
 
 
 def read_report_partitions(spark: SparkSession, data_dir: str, date_from=None,

@@ -10,6 +10,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from dealscope.sources.feeds import path_exists
 
@@ -60,3 +61,40 @@ def write_version(df: DataFrame, root: str, version: int, name: str,
 def is_complete(spark: SparkSession, path: str) -> bool:
     """True once a write to ``path`` has finished (its ``_SUCCESS`` marker)."""
     return path_exists(spark, f"{path.rstrip('/')}/_SUCCESS")
+
+
+# Layouts of the per-deal sample archive: by size, by provider and size, and
+# by label and provider, each ending with the day.
+DEAL_SAMPLE_LAYOUTS = (
+    ("piece_size", "date"),
+    ("provider", "piece_size", "date"),
+    ("label", "provider", "date"),
+)
+
+
+# Folder names are limited to 255 bytes; longer text keys (free-text labels
+# run to kilobytes) are named by their SHA-256 digest instead.
+MAX_FOLDER_KEY_BYTES = 100
+
+
+def folder_key(c: str):
+    """A partition value that always fits in a folder name: short text as is,
+    long text as its digest. The rows keep the full value."""
+    col = F.col(c)
+    if c not in ("label", "client", "provider"):
+        return col
+    return F.when(F.octet_length(col) <= MAX_FOLDER_KEY_BYTES, col).otherwise(
+        F.concat(F.lit("sha256-"), F.sha2(col, 256)))
+
+
+def write_layouts(df: DataFrame, root: str, layouts=DEAL_SAMPLE_LAYOUTS,
+                  fmt: str = "json") -> list[str]:
+    """Write ``df`` once per layout under ``<root>/<layout columns>``; partition
+    columns are duplicated so every copy keeps all of its columns."""
+    paths = []
+    for layout in layouts:
+        path = f"{root.rstrip('/')}/{'_'.join(layout)}"
+        keyed = df.select("*", *[folder_key(c).alias(f"by_{c}") for c in layout])
+        write_partitioned(keyed, path, [f"by_{c}" for c in layout], fmt)
+        paths.append(path)
+    return paths

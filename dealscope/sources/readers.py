@@ -104,3 +104,27 @@ def read_results(spark: SparkSession, path: str, fmt: str = "json",
     if date_to is not None:
         df = df.where(F.col("date") <= F.lit(date_to).cast("date"))
     return df
+
+
+def read_archive_tail(spark: SparkSession, root: str, feeds: list[str], epochs: int = 0,
+                      fmt: str = "json") -> DataFrame:
+    """Rows of archived feed files ``<root>/<feed>/<feed>-<epoch>.<ext>`` whose
+    epoch is at least the newest epoch over all the feeds minus ``epochs``.
+
+    ``epochs`` of 0 keeps everything. Returns feed, file_epoch and the raw line
+    text; the epoch is read from each file's name by Spark, and the newest is
+    a scalar aggregate, so no listing passes through the driver.
+    """
+    parts = []
+    for feed in feeds:
+        lines = spark.read.format("text").load(f"{root.rstrip('/')}/{feed}")
+        epoch = F.regexp_extract(F.col("_metadata.file_name"), r"-(\d+)\.[A-Za-z]+$", 1)
+        parts.append(lines.select(F.lit(feed).alias("feed"),
+                                  epoch.try_cast("long").alias("file_epoch"), "value"))
+    rows = parts[0]
+    for p in parts[1:]:
+        rows = rows.unionByName(p)
+    if epochs:
+        newest = rows.agg(F.max("file_epoch")).scalar()
+        rows = rows.where(F.col("file_epoch") >= newest - F.lit(epochs))
+    return rows

@@ -47,6 +47,11 @@ class _Runner:
         return {name: f"{self.out}/{name}" for name in self.queries}
 
 
+def _running_count(feed: DataFrame, name: str) -> DataFrame:
+    """Running row count of a feed (complete-mode state of one number)."""
+    return feed.groupBy(F.lit(name).alias("feed")).agg(F.count(F.lit(1)).alias("count"))
+
+
 def _csv_rows(df: DataFrame) -> DataFrame:
     return df.drop("window_start", "window_end")
 
@@ -166,6 +171,8 @@ def production_job(spark: SparkSession, feeds: str, out: str, checkpoints: str,
     baidu = readers.dated_feed(spark, feeds, "baidu_lookups", streaming=True)
     run.append("baidu_archive", baidu, ["ip", "date"])
     run.snapshot("latest_baidu", network.latest_baidu(baidu))
+    run.snapshot("feed_record_counts", _running_count(power, "power")
+                 .unionByName(_running_count(info, "info")))
     wait_all(list(run.queries.values()), drain=bool(trigger and trigger.get("availableNow")))
     return run.paths()
 

@@ -100,3 +100,40 @@ def test_dynamic_overwrite_rewrites_only_present_partitions(spark):
                       mode="overwrite")
     got = sorted((r.name, r.v) for r in spark.read.schema("v int, name string").json(path).collect())
     assert got == [("x", 9), ("y", 2)]
+
+
+def test_archive_tail_keeps_newest_epochs(spark):
+    root = scratch_path(spark, "archive")
+    for feed, epochs in (("power", (100, 200, 300)), ("asks", (250,))):
+        os.makedirs(os.path.join(root, feed))
+        for e in epochs:
+            with open(os.path.join(root, feed, f"{feed}-{e}.json"), "w") as fh:
+                fh.write('{"epoch": %d}\n{"epoch": %d}\n' % (e, e))
+    rows = readers.read_archive_tail(spark, root, ["power", "asks"], epochs=100)
+    got = sorted((r.feed, r.file_epoch) for r in rows.select("feed", "file_epoch").distinct().collect())
+    assert got == [("asks", 250), ("power", 200), ("power", 300)]
+    assert readers.read_archive_tail(spark, root, ["power", "asks"]).count() == 8
+
+
+def test_deal_sample_layouts(spark, tiny):
+    from dealscope.sinks.files import write_layouts
+    samples = queries.deal_samples(spark, tiny)
+    paths = write_layouts(samples, scratch_path(spark, "samples"))
+    assert len(paths) == 3
+    for path in paths:
+        back = spark.read.schema(samples.schema).json(path)
+        assert back.count() == samples.count()
+
+
+def test_archive_layout_by_hour(spark, tiny):
+    rows = queries.archive_raw_deals(spark, tiny, partition_by=("date", "hour"))
+    assert rows.count() == queries._raw_deal_rows(spark, tiny).count()
+
+
+def test_incremental_load_above_loaded_height(spark, tiny):
+    from dealscope.plans import deals as deal_plans
+    deals = read_feed(spark, tiny, "deals")
+    loaded = deals.where(F.col("messageHeight") <= 3740000)
+    fresh = deal_plans.after_height(deals, loaded)
+    top = loaded.agg(F.max("messageHeight")).first()[0]
+    assert fresh.count() == deals.where(F.col("messageHeight") > top).count()
