@@ -26,6 +26,8 @@ def start_append(df: DataFrame, name: str, path: str, checkpoint: str,
               .trigger(**(trigger or ONE_MINUTE)))
     if partition_by:
         writer = writer.partitionBy(*partition_by)
+    if fmt == "csv":
+        writer = writer.option("header", "true")
     return writer.start()
 
 

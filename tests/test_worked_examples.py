@@ -157,3 +157,17 @@ def test_providers_in_numeric_order(spark):
     assert [r.miner for r in rows] == ["f01234", "f02345", "f013456", "f0101234", "fxyz"]
     assert [r.position for r in rows] == [1, 2, 3, 4, 5]
     assert rows[-1].n is None
+
+
+def test_chain_time_round_trip(spark):
+    from dealscope.functions.columns import chain_epoch_of, chain_time
+    df = spark.createDataFrame([(0,), (240,), (3698160,)], "epoch long")
+    back = df.select("epoch", chain_epoch_of(chain_time("epoch")).alias("again"),
+                     chain_epoch_of(chain_time("epoch") + F.expr("INTERVAL 29 SECONDS"))
+                     .alias("within")).collect()
+    assert all(r.epoch == r.again == r.within for r in back)
+    first = df.select(chain_time("epoch").alias("t")).orderBy("t").first().t
+    assert first.replace(tzinfo=None) == dt.datetime(2020, 8, 24, 22, 0)
+    early = spark.createDataFrame([(dt.datetime(2020, 1, 1, tzinfo=dt.timezone.utc),)], "t timestamp")
+    with pytest.raises(Exception, match="genesis"):
+        early.select(chain_epoch_of("t")).collect()
