@@ -21,7 +21,6 @@ from dealscope.sinks.files import (is_complete, replace_snapshot, write_csv,
                                    write_partitioned, write_version)
 from dealscope.sources import readers
 from dealscope.sources.feeds import read_feed
-from dealscope.sources.schemas import FEEDS
 from dealscope.streaming import jobs
 from dealscope.streaming.reports import start_append, start_snapshot, wait_all
 
@@ -497,10 +496,16 @@ def partition_index(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # --- streams --------------------------------------------------------------------
 
+def _state_partitions(spark):
+    """State partitions for the stream runs below: one per core of the
+    cluster, rather than the session's shuffle setting."""
+    return spark.sparkContext.defaultParallelism
+
+
 def _drain_append(spark, name, df, partition_by, keep):
     out = scratch_path(spark, name)
     q = start_append(df, name, f"{out}/data", f"{out}/checkpoint", partition_by,
-                     trigger=DRAIN)
+                     trigger=DRAIN, partitions=_state_partitions(spark))
     wait_all([q], drain=True)
     return spark.read.schema(df.schema).json(f"{out}/data").select(*keep)
 
@@ -529,7 +534,7 @@ def latest_power_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     rows = power_plans.latest(power)
     out = scratch_path(spark, "latest_power_stream")
     q = start_snapshot(rows, "latest_power_stream", f"{out}/data", f"{out}/checkpoint",
-                       fmt="parquet", trigger=DRAIN)
+                       fmt="parquet", trigger=DRAIN, partitions=_state_partitions(spark))
     wait_all([q], drain=True)
     return spark.read.parquet(f"{out}/data")
 
@@ -538,7 +543,7 @@ def deal_region_totals_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Regional deal totals kept current over the deal stream, open day and
     late rows included."""
     out = scratch_path(spark, "deal_region_totals_stream")
-    run = jobs._Runner(f"{out}/data", f"{out}/checkpoint", DRAIN)
+    run = jobs._Runner(f"{out}/data", f"{out}/checkpoint", DRAIN, _state_partitions(spark))
     deals = readers.deals(spark, data_dir, streaming=True)
     jobs.deal_region_streams(deals, _bridges(spark, data_dir), run)
     wait_all(list(run.queries.values()), drain=True)
@@ -569,7 +574,8 @@ def _job_summary(spark, paths: dict[str, str]) -> DataFrame:
 
 def _run_job(spark, data_dir, name, job):
     out = scratch_path(spark, name)
-    paths = job(spark, data_dir, f"{out}/data", f"{out}/checkpoints", DRAIN)
+    paths = job(spark, data_dir, f"{out}/data", f"{out}/checkpoints", DRAIN,
+                _state_partitions(spark))
     return _job_summary(spark, paths)
 
 
@@ -624,6 +630,3 @@ def publish_feeds_job(spark: SparkSession, data_dir: str) -> DataFrame:
         mode="overwrite")
     complete = {k: v for k, v in written.items() if is_complete(spark, v)}
     return _job_summary(spark, complete)
-
-
-ALL_FEEDS = tuple(FEEDS)

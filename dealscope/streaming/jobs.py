@@ -27,21 +27,23 @@ HOUR = "1 hour"
 
 
 class _Runner:
-    def __init__(self, out: str, checkpoints: str, trigger: dict | None):
+    def __init__(self, out: str, checkpoints: str, trigger: dict | None,
+                 partitions: int | None = None):
         self.out = out.rstrip("/")
         self.checkpoints = checkpoints.rstrip("/")
         self.trigger = trigger
+        self.partitions = partitions
         self.queries: dict[str, StreamingQuery] = {}
 
     def append(self, name: str, df: DataFrame, partition_by=(), fmt="json"):
         self.queries[name] = start_append(
             df, name, f"{self.out}/{name}", f"{self.checkpoints}/{name}",
-            partition_by, fmt, self.trigger)
+            partition_by, fmt, self.trigger, self.partitions)
 
     def snapshot(self, name: str, df: DataFrame, shape=None, single_file=False):
         self.queries[name] = start_snapshot(
             df, name, f"{self.out}/{name}", f"{self.checkpoints}/{name}", shape,
-            single_file=single_file, trigger=self.trigger)
+            single_file=single_file, trigger=self.trigger, partitions=self.partitions)
 
     def paths(self) -> dict[str, str]:
         return {name: f"{self.out}/{name}" for name in self.queries}
@@ -134,9 +136,9 @@ def power_stream_reports(power: DataFrame, run: _Runner, with_regions: DataFrame
 
 
 def deals_job(spark: SparkSession, feeds: str, out: str, checkpoints: str,
-              trigger: dict | None = None) -> dict[str, str]:
+              trigger: dict | None = None, partitions: int | None = None) -> dict[str, str]:
     """Every deal report and the latest asks, from the deal and ask feeds."""
-    run = _Runner(out, checkpoints, trigger)
+    run = _Runner(out, checkpoints, trigger, partitions)
     deals = readers.deals(spark, feeds, streaming=True)
     names = read_feed(spark, feeds, "client_names")
     bridges = readers.newest_bridge_rows(spark, feeds)
@@ -148,10 +150,11 @@ def deals_job(spark: SparkSession, feeds: str, out: str, checkpoints: str,
 
 
 def production_job(spark: SparkSession, feeds: str, out: str, checkpoints: str,
-                   trigger: dict | None = None) -> dict[str, str]:
+                   trigger: dict | None = None,
+                   partitions: int | None = None) -> dict[str, str]:
     """Power, provider info, DHT, address IPs and both geolocation feeds:
     archives, daily reports and latest snapshots."""
-    run = _Runner(out, checkpoints, trigger)
+    run = _Runner(out, checkpoints, trigger, partitions)
     power = readers.dated_feed(spark, feeds, "power_samples", streaming=True)
     power_stream_reports(power, run)
     info = readers.dated_feed(spark, feeds, "provider_info", streaming=True)
@@ -178,10 +181,10 @@ def production_job(spark: SparkSession, feeds: str, out: str, checkpoints: str,
 
 
 def staging_job(spark: SparkSession, feeds: str, out: str, checkpoints: str,
-                trigger: dict | None = None) -> dict[str, str]:
+                trigger: dict | None = None, partitions: int | None = None) -> dict[str, str]:
     """Base and regional reports for power and deals, against separate
     staging folders (``out`` and ``checkpoints`` name them)."""
-    run = _Runner(out, checkpoints, trigger)
+    run = _Runner(out, checkpoints, trigger, partitions)
     bridges = readers.newest_bridge_rows(spark, feeds)
     power = readers.dated_feed(spark, feeds, "power_samples", streaming=True)
     power_stream_reports(power, run, with_regions=bridges)
@@ -194,9 +197,10 @@ def staging_job(spark: SparkSession, feeds: str, out: str, checkpoints: str,
 
 
 def power_only_job(spark: SparkSession, feeds: str, out: str, checkpoints: str,
-                   trigger: dict | None = None) -> dict[str, str]:
+                   trigger: dict | None = None,
+                   partitions: int | None = None) -> dict[str, str]:
     """Only the base power reports: daily means with CSV, latest power."""
-    run = _Runner(out, checkpoints, trigger)
+    run = _Runner(out, checkpoints, trigger, partitions)
     power = readers.dated_feed(spark, feeds, "power_samples", streaming=True)
     power_stream_reports(power, run)
     wait_all(list(run.queries.values()), drain=bool(trigger and trigger.get("availableNow")))
@@ -204,7 +208,8 @@ def power_only_job(spark: SparkSession, feeds: str, out: str, checkpoints: str,
 
 
 def deals_daily_by_verified_stream(spark: SparkSession, feeds: str, out: str,
-                                   checkpoint: str, trigger: dict | None = None) -> None:
+                                   checkpoint: str, trigger: dict | None = None,
+                                   partitions: int | None = None) -> None:
     """Daily deal metrics by verified flag, appended as days close. Run it
     again with the same ``checkpoint`` to resume after a stop: windows
     already emitted are not emitted again."""
@@ -212,5 +217,5 @@ def deals_daily_by_verified_stream(spark: SparkSession, feeds: str, out: str,
     rows = deal_metrics(deals, DAY, ["verifiedDeal"]).withColumnRenamed(
         "verifiedDeal", "verified_deal")
     q = start_append(rows, "deals_daily_by_verified", out, checkpoint, ["date"],
-                     trigger=trigger or {"availableNow": True})
+                     trigger=trigger or {"availableNow": True}, partitions=partitions)
     wait_all([q], drain=bool((trigger or {"availableNow": True}).get("availableNow")))

@@ -10,6 +10,7 @@ True}`` drains what has landed and stops).
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
@@ -17,9 +18,30 @@ from pyspark.sql.streaming import StreamingQuery
 ONE_MINUTE = {"processingTime": "1 minute"}
 
 
+@contextmanager
+def state_partitions(df: DataFrame, n: int | None):
+    """Start queries with ``n`` state partitions.
+
+    A stateful query fixes its partition count when it first starts (it is
+    stored in the checkpoint), taking it from ``spark.sql.shuffle.partitions``
+    of a copy of the session made at start; the session setting is restored
+    right after, so other work keeps its own value.
+    """
+    if not n:
+        yield
+        return
+    conf = df.sparkSession.conf
+    before = conf.get("spark.sql.shuffle.partitions")
+    conf.set("spark.sql.shuffle.partitions", str(n))
+    try:
+        yield
+    finally:
+        conf.set("spark.sql.shuffle.partitions", before)
+
+
 def start_append(df: DataFrame, name: str, path: str, checkpoint: str,
                  partition_by: Sequence[str] = (), fmt: str = "json",
-                 trigger: dict | None = None) -> StreamingQuery:
+                 trigger: dict | None = None, partitions: int | None = None) -> StreamingQuery:
     """Append each window once, when the watermark closes it."""
     writer = (df.writeStream.queryName(name).outputMode("append").format(fmt)
               .option("path", path).option("checkpointLocation", checkpoint)
@@ -28,14 +50,15 @@ def start_append(df: DataFrame, name: str, path: str, checkpoint: str,
         writer = writer.partitionBy(*partition_by)
     if fmt == "csv":
         writer = writer.option("header", "true")
-    return writer.start()
+    with state_partitions(df, partitions):
+        return writer.start()
 
 
 def start_snapshot(df: DataFrame, name: str, path: str, checkpoint: str,
                    shape: Callable[[DataFrame], DataFrame] | None = None,
                    fmt: str = "json", output_mode: str = "complete",
-                   single_file: bool = False,
-                   trigger: dict | None = None) -> StreamingQuery:
+                   single_file: bool = False, trigger: dict | None = None,
+                   partitions: int | None = None) -> StreamingQuery:
     """Keep ``path`` equal to the whole current result.
 
     After every micro-batch the complete state (optionally reshaped by
@@ -48,9 +71,11 @@ def start_snapshot(df: DataFrame, name: str, path: str, checkpoint: str,
             out = out.repartition(1)
         out.write.mode("overwrite").format(fmt).save(path)
 
-    return (df.writeStream.queryName(name).outputMode(output_mode)
-            .foreachBatch(replace).option("checkpointLocation", checkpoint)
-            .trigger(**(trigger or ONE_MINUTE)).start())
+    writer = (df.writeStream.queryName(name).outputMode(output_mode)
+              .foreachBatch(replace).option("checkpointLocation", checkpoint)
+              .trigger(**(trigger or ONE_MINUTE)))
+    with state_partitions(df, partitions):
+        return writer.start()
 
 
 def wait_all(queries: Sequence[StreamingQuery], drain: bool) -> None:
