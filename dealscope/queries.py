@@ -17,8 +17,10 @@ from dealscope.plans import deals as deal_plans
 from dealscope.plans import network, publish, regions
 from dealscope.plans import power as power_plans
 from dealscope.session import scratch_path
-from dealscope.sinks.files import (is_complete, replace_snapshot, write_csv,
-                                   write_partitioned, write_version)
+from dealscope.sinks.files import (VERSION_KEY, new_version, publish_changes,
+                                   read_published, read_snapshot, snapshot_versions,
+                                   write_csv, write_partitioned, write_snapshot,
+                                   write_version)
 from dealscope.sources import readers
 from dealscope.sources.feeds import read_feed
 from dealscope.streaming import jobs
@@ -484,10 +486,10 @@ def client_name_series_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per-name daily series, one folder per client name (only names present
     in the run are rewritten), read back."""
     series = publish.client_name_series(deals_daily_by_client_name(spark, data_dir))
-    out = scratch_path(spark, "client_series")
-    write_partitioned(series.withColumn("name", F.col("client_name")), out, ["name"],
-                      mode="overwrite")
-    return spark.read.schema(series.schema).json(out).select("client_name", "series")
+    root = scratch_path(spark, "client_series")
+    publish_changes(series, root, "client_name")
+    return read_published(spark, root, "client_name", series.schema).select(
+        "client_name", "series")
 
 
 def partition_index(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -536,7 +538,7 @@ def latest_power_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     q = start_snapshot(rows, "latest_power_stream", f"{out}/data", f"{out}/checkpoint",
                        fmt="parquet", trigger=DRAIN, partitions=_state_partitions(spark))
     wait_all([q], drain=True)
-    return spark.read.parquet(f"{out}/data")
+    return read_snapshot(spark, f"{out}/data", "parquet")
 
 
 def deal_region_totals_stream(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -547,7 +549,7 @@ def deal_region_totals_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     deals = readers.deals(spark, data_dir, streaming=True)
     jobs.deal_region_streams(deals, _bridges(spark, data_dir), run)
     wait_all(list(run.queries.values()), drain=True)
-    return spark.read.json(f"{out}/data/deal_region_totals").select(
+    return read_snapshot(spark, f"{out}/data/deal_region_totals").select(
         "bridge", F.col("date").cast("date").alias("date"), "region",
         F.col("deals").cast("long").alias("deals"),
         F.col("providers").cast("long").alias("providers"),
@@ -556,12 +558,16 @@ def deal_region_totals_stream(spark: SparkSession, data_dir: str) -> DataFrame:
         "bridge", "date", "region")
 
 
-def _job_summary(spark, paths: dict[str, str]) -> DataFrame:
-    """(report, path, rows) for every output of a job, counted by Spark."""
+def _job_summary(spark, outputs: dict[str, tuple[str, str]]) -> DataFrame:
+    """(report, path, rows) for every output of a job, counted by Spark; a
+    snapshot counts its newest complete version."""
     parts = []
-    for name, path in sorted(paths.items()):
-        if name.endswith("_csv"):
+    for name, (path, kind) in sorted(outputs.items()):
+        if kind == "csv":
             df = spark.read.option("header", "true").csv(path)
+        elif kind == "snapshot":
+            path = snapshot_versions(spark, path)[-1]
+            df = spark.read.text(path)
         else:
             df = spark.read.text(path)
         parts.append(df.agg(F.count(F.lit(1)).alias("rows")).select(
@@ -606,8 +612,9 @@ def multiaddr_ip_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def publish_feeds_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Write every published document and CSV feed under one folder, each
-    replaced whole; a feed counts as published once its write completed."""
+    """Write every published document and CSV feed under one folder: each
+    document as a new complete snapshot version, each CSV as one new file,
+    and per-client series only for names whose series changed."""
     root = scratch_path(spark, "published")
     feeds = {
         "latest_state_documents": latest_state_documents(spark, data_dir),
@@ -617,16 +624,16 @@ def publish_feeds_job(spark: SparkSession, data_dir: str) -> DataFrame:
     }
     written = {}
     for name, df in feeds.items():
-        written[name] = replace_snapshot(df, f"{root}/{name}", single_file=False)
-    written["deals_daily_csv"] = write_csv(
+        write_snapshot(df, f"{root}/{name}")
+        written[name] = (f"{root}/{name}", "snapshot")
+    version = f"{VERSION_KEY}={new_version()}"
+    written["deals_daily_csv"] = (write_csv(
         publish.daily_csv_rows(deals_daily_by_provider_verified(spark, data_dir)),
-        f"{root}/deals_daily_csv", single_file=True)
-    written["power_daily_csv"] = write_csv(
+        f"{root}/deals_daily_csv/{version}", single_file=True), "csv")
+    written["power_daily_csv"] = (write_csv(
         power_plans.daily_csv_rows(power_daily(spark, data_dir)),
-        f"{root}/power_daily_csv", single_file=True)
+        f"{root}/power_daily_csv/{version}", single_file=True), "csv")
     series = publish.client_name_series(deals_daily_by_client_name(spark, data_dir))
-    written["client_series"] = write_partitioned(
-        series.withColumn("name", F.col("client_name")), f"{root}/client_series", ["name"],
-        mode="overwrite")
-    complete = {k: v for k, v in written.items() if is_complete(spark, v)}
-    return _job_summary(spark, complete)
+    written["client_series"] = (publish_changes(series, f"{root}/client_series",
+                                                "client_name"), "json")
+    return _job_summary(spark, written)

@@ -1,54 +1,129 @@
 """Batch writers for reports, snapshots, versions and archives.
 
-Large partitioned writes go through a REBALANCE hint: adaptive execution
-splits a skewed output partition (a hot provider's folder) over several
-tasks and merges small ones, instead of one task per folder value.
+Writers never delete what they did not create: a snapshot is replaced by
+writing a new version folder (``<root>/snapshot_version=<version>``) that readers prefer
+once its ``_SUCCESS`` marker exists, and incremental publishing adds a
+version holding only what changed. Large partitioned writes go through a
+REBALANCE hint: adaptive execution splits a skewed output partition (a hot
+provider's folder) over several tasks and merges small ones.
 """
 
 from __future__ import annotations
 
+import time
+import uuid
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-from dealscope.sources.feeds import path_exists
+from dealscope.sources.feeds import _hadoop_path, path_exists
 
 
 def write_partitioned(df: DataFrame, path: str, partition_by: Sequence[str],
                       fmt: str = "json", mode: str = "append") -> str:
-    """Write ``df`` under ``path`` with one folder per value of ``partition_by``.
-
-    ``mode="overwrite"`` replaces only the partitions present in ``df``
-    (dynamic partition overwrite), so unchanged folders are not rewritten.
-    """
-    writer = (df.hint("rebalance", *partition_by).write.format(fmt).mode(mode)
-              .partitionBy(*partition_by))
-    if mode == "overwrite":
-        writer = writer.option("partitionOverwriteMode", "dynamic")
-    writer.save(path)
+    """Write ``df`` under ``path`` with one folder per value of
+    ``partition_by``, adding files (``append``) or refusing an existing path
+    (``errorifexists``)."""
+    if mode not in ("append", "errorifexists"):
+        raise ValueError("partitioned writes only add files")
+    (df.hint("rebalance", *partition_by).write.format(fmt).mode(mode)
+     .partitionBy(*partition_by).save(path))
     return path
 
 
-def write_csv(df: DataFrame, path: str, single_file: bool = False,
-              mode: str = "overwrite") -> str:
-    """CSV with a header. ``single_file`` moves the (already aggregated) rows
-    to one writer task after the upstream work has run in parallel."""
+def write_csv(df: DataFrame, path: str, single_file: bool = False) -> str:
+    """CSV with a header into a new folder. ``single_file`` moves the
+    (already aggregated) rows to one writer task after the upstream work has
+    run in parallel."""
     out = df.repartition(1) if single_file else df
-    out.write.mode(mode).option("header", "true").csv(path)
+    out.write.mode("errorifexists").option("header", "true").csv(path)
     return path
 
 
-def replace_snapshot(df: DataFrame, path: str, fmt: str = "json",
-                     order_by: Sequence[str] = (), single_file: bool = False) -> str:
-    """Replace the whole result at ``path``. Readers wait for ``_SUCCESS``."""
+# Version folders are named <root>/snapshot_version=<version>.
+VERSION_KEY = "snapshot_version"
+
+
+def new_version() -> str:
+    """A version name that sorts after every earlier one."""
+    return f"{int(time.time() * 1000):015d}-{uuid.uuid4().hex[:8]}"
+
+
+def write_snapshot(df: DataFrame, root: str, fmt: str = "json",
+                   order_by: Sequence[str] = (), single_file: bool = False,
+                   version: str | None = None) -> str:
+    """Write the whole result as a new version folder under ``root``; it
+    replaces earlier versions for readers (``read_snapshot``) once complete."""
     out = df.orderBy(*order_by) if order_by else df
     if single_file:
         out = out.coalesce(1) if order_by else out.repartition(1)
-    out.write.mode("overwrite").format(fmt).save(path)
+    path = f"{root.rstrip('/')}/{VERSION_KEY}={version or new_version()}"
+    out.write.mode("errorifexists").format(fmt).save(path)
     return path
 
 
+def snapshot_versions(spark: SparkSession, root: str) -> list[str]:
+    """Complete version folders under ``root``, oldest first (folder
+    metadata only)."""
+    p, fs = _hadoop_path(spark, root)
+    if not fs.exists(p):
+        return []
+    names = [s.getPath().getName() for s in fs.listStatus(p) if s.isDirectory()]
+    versions = sorted(n for n in names if n.startswith(f"{VERSION_KEY}="))
+    return [f"{root.rstrip('/')}/{v}" for v in versions
+            if is_complete(spark, f"{root.rstrip('/')}/{v}")]
+
+
+def read_snapshot(spark: SparkSession, root: str, fmt: str = "json", schema=None) -> DataFrame:
+    """The newest complete snapshot version under ``root``."""
+    versions = snapshot_versions(spark, root)
+    if not versions:
+        raise FileNotFoundError(f"no complete snapshot under {root}")
+    reader = spark.read.format(fmt)
+    if schema is not None:
+        reader = reader.schema(schema)
+    return reader.load(versions[-1])
+
+
+def publish_changes(df: DataFrame, root: str, key: str, fmt: str = "json") -> str:
+    """Add a version folder under ``root`` holding only the rows of ``df``
+    that differ from the newest published row of their ``key``, one folder
+    per key value (``by_<key>=...``); unchanged keys are not rewritten."""
+    spark = df.sparkSession
+    published = read_published(spark, root, key, df.schema, fmt)
+    changed = df
+    if published is not None:
+        old = published.select(*[F.col(c).alias(f"_old_{c}") for c in df.columns])
+        same = None
+        for c in df.columns:
+            term = df[c].eqNullSafe(old[f"_old_{c}"])
+            same = term if same is None else same & term
+        changed = df.join(old, same, "left_anti")
+    path = f"{root.rstrip('/')}/{VERSION_KEY}={new_version()}"
+    keyed = changed.withColumn(f"by_{key}", folder_key(key))
+    write_partitioned(keyed, path, [f"by_{key}"], fmt, mode="errorifexists")
+    return path
+
+
+def read_published(spark: SparkSession, root: str, key: str, schema, fmt: str = "json"):
+    """For every key value, its row from the newest version that holds it;
+    None when nothing has been published."""
+    versions = snapshot_versions(spark, root)
+    if not versions:
+        return None
+    if isinstance(schema, str):
+        schema = spark.createDataFrame([], schema).schema
+    folders = T.StructType(schema.fields + [T.StructField(VERSION_KEY, T.StringType()),
+                                            T.StructField(f"by_{key}", T.StringType())])
+    rows = (spark.read.format(fmt).schema(folders).option("basePath", root)
+            .load(versions))
+    newest = Window.partitionBy(key).orderBy(F.col(VERSION_KEY).desc())
+    return (rows.withColumn("_rank", F.row_number().over(newest))
+            .where("_rank = 1").select(*schema.fieldNames()))
+
+
 def write_version(df: DataFrame, root: str, version: int, name: str,
                   fmt: str = "json") -> str:
     """Write ``<root>/<version>/<name>-<version>`` once; an existing version

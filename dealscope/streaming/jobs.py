@@ -34,19 +34,23 @@ class _Runner:
         self.trigger = trigger
         self.partitions = partitions
         self.queries: dict[str, StreamingQuery] = {}
+        self.kinds: dict[str, str] = {}
 
     def append(self, name: str, df: DataFrame, partition_by=(), fmt="json"):
+        self.kinds[name] = fmt
         self.queries[name] = start_append(
             df, name, f"{self.out}/{name}", f"{self.checkpoints}/{name}",
             partition_by, fmt, self.trigger, self.partitions)
 
     def snapshot(self, name: str, df: DataFrame, shape=None, single_file=False):
+        self.kinds[name] = "snapshot"
         self.queries[name] = start_snapshot(
             df, name, f"{self.out}/{name}", f"{self.checkpoints}/{name}", shape,
             single_file=single_file, trigger=self.trigger, partitions=self.partitions)
 
-    def paths(self) -> dict[str, str]:
-        return {name: f"{self.out}/{name}" for name in self.queries}
+    def paths(self) -> dict[str, tuple[str, str]]:
+        """Report name -> (output folder, kind: json, csv or snapshot)."""
+        return {name: (f"{self.out}/{name}", self.kinds[name]) for name in self.queries}
 
 
 def _running_count(feed: DataFrame, name: str) -> DataFrame:
@@ -136,7 +140,7 @@ def power_stream_reports(power: DataFrame, run: _Runner, with_regions: DataFrame
 
 
 def deals_job(spark: SparkSession, feeds: str, out: str, checkpoints: str,
-              trigger: dict | None = None, partitions: int | None = None) -> dict[str, str]:
+              trigger: dict | None = None, partitions: int | None = None) -> dict[str, tuple[str, str]]:
     """Every deal report and the latest asks, from the deal and ask feeds."""
     run = _Runner(out, checkpoints, trigger, partitions)
     deals = readers.deals(spark, feeds, streaming=True)
@@ -151,7 +155,7 @@ def deals_job(spark: SparkSession, feeds: str, out: str, checkpoints: str,
 
 def production_job(spark: SparkSession, feeds: str, out: str, checkpoints: str,
                    trigger: dict | None = None,
-                   partitions: int | None = None) -> dict[str, str]:
+                   partitions: int | None = None) -> dict[str, tuple[str, str]]:
     """Power, provider info, DHT, address IPs and both geolocation feeds:
     archives, daily reports and latest snapshots."""
     run = _Runner(out, checkpoints, trigger, partitions)
@@ -181,7 +185,7 @@ def production_job(spark: SparkSession, feeds: str, out: str, checkpoints: str,
 
 
 def staging_job(spark: SparkSession, feeds: str, out: str, checkpoints: str,
-                trigger: dict | None = None, partitions: int | None = None) -> dict[str, str]:
+                trigger: dict | None = None, partitions: int | None = None) -> dict[str, tuple[str, str]]:
     """Base and regional reports for power and deals, against separate
     staging folders (``out`` and ``checkpoints`` name them)."""
     run = _Runner(out, checkpoints, trigger, partitions)
@@ -198,7 +202,7 @@ def staging_job(spark: SparkSession, feeds: str, out: str, checkpoints: str,
 
 def power_only_job(spark: SparkSession, feeds: str, out: str, checkpoints: str,
                    trigger: dict | None = None,
-                   partitions: int | None = None) -> dict[str, str]:
+                   partitions: int | None = None) -> dict[str, tuple[str, str]]:
     """Only the base power reports: daily means with CSV, latest power."""
     run = _Runner(out, checkpoints, trigger, partitions)
     power = readers.dated_feed(spark, feeds, "power_samples", streaming=True)

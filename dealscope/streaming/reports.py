@@ -15,6 +15,9 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+from dealscope.sinks.files import VERSION_KEY
+from dealscope.sources.feeds import _hadoop_path, path_exists
+
 ONE_MINUTE = {"processingTime": "1 minute"}
 
 
@@ -59,17 +62,28 @@ def start_snapshot(df: DataFrame, name: str, path: str, checkpoint: str,
                    fmt: str = "json", output_mode: str = "complete",
                    single_file: bool = False, trigger: dict | None = None,
                    partitions: int | None = None) -> StreamingQuery:
-    """Keep ``path`` equal to the whole current result.
+    """Keep the newest snapshot under ``path`` equal to the whole current result.
 
     After every micro-batch the complete state (optionally reshaped by
-    ``shape``, e.g. a second rollup) replaces the snapshot. The state itself
-    lives in the checkpoint, so a restart continues from it.
+    ``shape``, e.g. a second rollup) is written as a version folder named by
+    the batch id (batch ids keep growing across restarts), and the
+    version this run wrote before is removed. Readers take the newest
+    complete version (``sinks.files.read_snapshot``). The state itself lives
+    in the checkpoint, so a restart continues from it.
     """
+    written: list[str] = []
+
     def replace(batch: DataFrame, batch_id: int) -> None:
         out = shape(batch) if shape else batch
         if single_file:
             out = out.repartition(1)
-        out.write.mode("overwrite").format(fmt).save(path)
+        version = f"{path.rstrip('/')}/{VERSION_KEY}={batch_id:015d}"
+        if path_exists(batch.sparkSession, version):
+            return  # this batch was already written before a restart
+        out.write.mode("errorifexists").format(fmt).save(version)
+        for old in written:
+            remove_own_folder(batch.sparkSession, old)
+        written[:] = [version]
 
     writer = (df.writeStream.queryName(name).outputMode(output_mode)
               .foreachBatch(replace).option("checkpointLocation", checkpoint)
@@ -87,3 +101,9 @@ def wait_all(queries: Sequence[StreamingQuery], drain: bool) -> None:
     for q in queries:
         if q.exception() is not None:
             raise q.exception()
+
+
+def remove_own_folder(spark, path: str) -> None:
+    """Delete a folder this process wrote earlier in the same run."""
+    p, fs = _hadoop_path(spark, path)
+    fs.delete(p, True)

@@ -2,6 +2,7 @@
 
 import os
 
+import pytest
 from pyspark.sql import functions as F
 
 from dealscope import queries
@@ -83,6 +84,8 @@ def test_single_csv_export_has_one_header(spark, tiny):
     assert rows.count() == expected.count()
     path = scratch_path(spark, "csv")
     write_csv(rows, path, single_file=True)
+    with pytest.raises(Exception):
+        write_csv(rows, path, single_file=True)
     parts = [p for p in os.listdir(path) if p.startswith("part-")]
     assert len(parts) == 1
     with open(os.path.join(path, parts[0])) as fh:
@@ -92,14 +95,27 @@ def test_single_csv_export_has_one_header(spark, tiny):
     assert is_complete(spark, path)
 
 
-def test_dynamic_overwrite_rewrites_only_present_partitions(spark):
-    path = scratch_path(spark, "dyn")
-    a = spark.createDataFrame([("x", 1), ("y", 2)], "name string, v int")
-    write_partitioned(a, path, ["name"], mode="overwrite")
-    write_partitioned(spark.createDataFrame([("x", 9)], "name string, v int"), path, ["name"],
-                      mode="overwrite")
-    got = sorted((r.name, r.v) for r in spark.read.schema("v int, name string").json(path).collect())
-    assert got == [("x", 9), ("y", 2)]
+def test_publish_changes_adds_only_changed_keys(spark):
+    from dealscope.sinks.files import publish_changes, read_published
+    root = scratch_path(spark, "publish")
+    schema = "name string, v int"
+    first = publish_changes(spark.createDataFrame([("x", 1), ("y", 2), (None, 3)], schema),
+                            root, "name")
+    second = publish_changes(spark.createDataFrame([("x", 9), ("y", 2), (None, 3)], schema),
+                             root, "name")
+    assert spark.read.schema(schema).json(first).count() == 3
+    assert [(r.name, r.v) for r in spark.read.schema(schema).json(second).collect()] == [("x", 9)]
+    got = sorted((r.name or "", r.v) for r in read_published(spark, root, "name", schema).collect())
+    assert got == [("", 3), ("x", 9), ("y", 2)]
+
+
+def test_snapshots_are_new_versions(spark):
+    from dealscope.sinks.files import read_snapshot, write_snapshot
+    root = scratch_path(spark, "snap")
+    write_snapshot(spark.createDataFrame([(1,)], "v int"), root)
+    write_snapshot(spark.createDataFrame([(2,)], "v int"), root)
+    assert [r.v for r in read_snapshot(spark, root, schema="v int").collect()] == [2]
+    assert len([p for p in os.listdir(root) if p.startswith("snapshot_version=")]) == 2
 
 
 def test_archive_tail_keeps_newest_epochs(spark):

@@ -65,7 +65,11 @@ def test_late_rows_append_windows_and_latest_state(spark):
     out = spark.read.schema(daily.schema).json(f"{root}/daily").collect()
     got = sorted((r.miner, r.date.day, r.mean) for r in out)
     assert got == [("a", 1, 20.0), ("a", 2, None), ("b", 2, 2.0)]
-    state = {r.miner: r.raw_byte_power for r in spark.read.parquet(f"{root}/latest").collect()}
+    from dealscope.sinks.files import read_snapshot
+    versions = [p for p in os.listdir(f"{root}/latest") if p.startswith("snapshot_version=")]
+    assert len(versions) == 1  # earlier versions of this run are removed
+    latest_rows = read_snapshot(spark, f"{root}/latest", "parquet").collect()
+    state = {r.miner: r.raw_byte_power for r in latest_rows}
     assert state == {"a": None, "b": 1.0, "c": 5.0}
 
 
