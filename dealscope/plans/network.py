@@ -81,48 +81,68 @@ def provider_profile(power: DataFrame, asks: DataFrame, info: DataFrame) -> Data
         F.col("info.sectorSize").alias("sector_size"), F.col("info.peerId").alias("peer_id"))
 
 
-def _newest_addresses(info: DataFrame, dht: DataFrame):
-    li = latest_by_key(info, ["miner"], {"epoch": "epoch", "peer_id": "peerId",
-                                          "addrs": "multiaddrsDecoded",
-                                          "dns": "dnsLookups"})
-    ld = latest_by_key(dht, ["miner"], {"epoch": "epoch", "peer_id": "peerId",
-                                         "addrs": "multiaddrs", "dns": "dnsLookups"})
-    return li, ld
+def _newest_records(info: DataFrame, dht: DataFrame) -> DataFrame:
+    """Per miner, its newest on-chain record and newest DHT lookup (each by
+    its own (timestamp, epoch)), found in one aggregation over both feeds."""
+    def part(df, source, addrs):
+        record = F.struct(F.col("peerId").alias("peer_id"), F.col(addrs).alias("addrs"),
+                          F.col("dnsLookups").alias("dns"), F.col("epoch").alias("epoch"))
+        return df.select("miner", F.lit(source).alias("source"), "timestamp", "epoch",
+                         record.alias("record"))
+
+    def newest(source):
+        mine = F.col("source") == source
+        return F.max_by(F.when(mine, F.col("record")),
+                        F.when(mine, F.struct("timestamp", "epoch"))).alias(source)
+
+    both = part(info, "info", "multiaddrsDecoded").unionByName(part(dht, "dht", "multiaddrs"))
+    return both.groupBy("miner").agg(newest("info"), newest("dht"))
+
+
+def _addresses(records: DataFrame) -> DataFrame:
+    """One row per (miner, peer_id, maddr) of the newest records, with where
+    each address was seen and the greater epoch; the two DNS maps ride along.
+    Rows stay partitioned by miner, so the grouping adds no shuffle."""
+    def listed(source, chain):
+        rec = F.col(source)
+        addrs = F.coalesce(rec.addrs, F.array().cast("array<string>"))
+        return F.transform(addrs, lambda a: F.struct(
+            rec.peer_id.alias("peer_id"), a.alias("maddr"), F.lit(chain).alias("chain"),
+            F.lit(not chain).alias("dht"), rec.epoch.alias("epoch")))
+
+    exploded = records.select(
+        "miner", F.explode(F.concat(listed("info", True), listed("dht", False))).alias("a"),
+        F.col("info.dns").alias("info_dns"), F.col("dht.dns").alias("dht_dns"))
+    return exploded.groupBy("miner", F.col("a.peer_id").alias("peer_id"),
+                            F.col("a.maddr").alias("maddr")).agg(
+        F.bool_or("a.chain").alias("chain"), F.bool_or("a.dht").alias("dht"),
+        F.max("a.epoch").alias("epoch"),
+        F.any_value("info_dns").alias("info_dns"), F.any_value("dht_dns").alias("dht_dns"))
 
 
 def combine_addresses(info: DataFrame, dht: DataFrame) -> DataFrame:
     """Addresses of each provider's newest on-chain record and newest DHT
     lookup, one row per (miner, peer_id, maddr) with where each was seen."""
-    li, ld = _newest_addresses(info, dht)
-    return _combine(li, ld)
-
-
-def _combine(li: DataFrame, ld: DataFrame) -> DataFrame:
-    def exploded(df, chain):
-        return df.select("miner", "peer_id", F.explode("addrs").alias("maddr"),
-                         F.lit(chain).alias("chain"), F.lit(not chain).alias("dht"), "epoch")
-    both = exploded(li, True).unionByName(exploded(ld, False))
-    return both.groupBy("miner", "peer_id", "maddr").agg(
-        F.bool_or("chain").alias("chain"), F.bool_or("dht").alias("dht"),
-        F.max("epoch").alias("epoch"))
+    return _addresses(_newest_records(info, dht)).select(
+        "miner", "peer_id", "maddr", "chain", "dht", "epoch")
 
 
 def resolve_multiaddr_ips(info: DataFrame, dht: DataFrame) -> DataFrame:
     """Each combined address with its IPs: the literal of /ip4/ and /ip6/
     addresses, or the recorded answers for the host of /dns4/ and /dns6/
-    addresses in the same newest records."""
-    li, ld = _newest_addresses(info, dht)
-    combined = _combine(li, ld)
-    literal = (combined.withColumn("ip", literal_ip("maddr")).where(F.col("ip").isNotNull()))
-    answers = (li.select("miner", F.explode("dns").alias("host", "answers"))
-               .unionByName(ld.select("miner", F.explode("dns").alias("host", "answers")))
-               .select("miner", "host", F.explode("answers").alias("answer"))
-               .select("miner", "host", dns_answer("answer").address.alias("ip"))
-               .where(F.col("ip").isNotNull()).distinct())
-    named = combined.withColumn("host", dns_host("maddr")).where(F.col("host").isNotNull())
-    resolved = named.join(answers, ["miner", "host"]).drop("host")
-    cols = ["miner", "maddr", "peer_id", "ip", "chain", "dht", "epoch"]
-    return literal.select(*cols).unionByName(resolved.select(*cols)).distinct()
+    addresses in the same newest records (on-chain and DHT), deduplicated.
+    Answers are looked up in the row's own maps, so no join is needed."""
+    addresses = _addresses(_newest_records(info, dht))
+    host = dns_host("maddr")
+    empty = F.array().cast("array<string>")
+    recorded = F.concat(F.coalesce(F.try_element_at("info_dns", host), empty),
+                        F.coalesce(F.try_element_at("dht_dns", host), empty))
+    answered = F.array_distinct(F.filter(
+        F.transform(recorded, lambda a: dns_answer(a).address), lambda ip: ip.isNotNull()))
+    literal = literal_ip("maddr")
+    ips = F.when(literal.isNotNull(), F.array(literal)).when(host.isNotNull(), answered)
+    return addresses.select("miner", "maddr", "peer_id", F.explode(ips).alias("ip"),
+                            "chain", "dht", "epoch")
 
 
 def multiaddr_ips_delta(resolved: DataFrame, published: DataFrame) -> DataFrame:
@@ -173,7 +193,9 @@ def decode_geo_payloads(geo: DataFrame) -> DataFrame:
 
 
 def _located_ips(ips: DataFrame, geo: DataFrame, how: str) -> DataFrame:
-    addresses = latest_multiaddr_ips(ips).select("miner", "ip")
+    # The latest sightings hold exactly the distinct (miner, ip) pairs seen,
+    # so a hash distinct replaces the newest-row selection here.
+    addresses = ips.select("miner", "ip").distinct()
     places = latest_by_key(geo, ["ip"], ["country", "city"])
     return addresses.join(places, "ip", how)
 
