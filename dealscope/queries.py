@@ -43,144 +43,178 @@ def _feed(spark, data_dir, feed):
 # --- feed readers -----------------------------------------------------------
 
 def read_deals_feed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Deal feed with date, hour, pair key, numeric money and lifetime value."""
     return readers.deals(spark, data_dir)
 
 
 def read_power_feed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Power samples stamped with their UTC date."""
     return readers.dated_feed(spark, data_dir, "power_samples")
 
 
 def read_asks_feed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Price quotes with their UTC date and numeric prices."""
     return readers.asks(spark, data_dir)
 
 
 def read_provider_info_feed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """On-chain provider metadata (lists and DNS map kept) with its UTC date."""
     return readers.dated_feed(spark, data_dir, "provider_info")
 
 
 def read_dht_feed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """DHT peer lookups with their UTC date."""
     return readers.dated_feed(spark, data_dir, "dht_addrs")
 
 
 def read_multiaddr_ips_feed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Address-to-IP sightings with their UTC date."""
     return readers.dated_feed(spark, data_dir, "multiaddr_ips")
 
 
 def read_geolite2_feed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """GeoLite2 answers with their UTC date; raw JSON kept as text."""
     return readers.dated_feed(spark, data_dir, "geolite2_lookups")
 
 
 def read_baidu_feed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Baidu answers with their UTC date; raw JSON kept as text."""
     return readers.dated_feed(spark, data_dir, "baidu_lookups")
 
 
 def read_client_names(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The hand-kept client name list, exactly as given."""
     return readers.client_names(spark, data_dir)
 
 
 def latest_bridge_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Newest version of every provider-to-location bridge kind."""
     return readers.bridge_snapshot(spark, data_dir)
 
 
 def read_power_claims(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The power claim change log without state roots."""
     return readers.power_claims(spark, data_dir)
 
 
 def claims_with_event_time(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Power claims with their chain time and UTC date; fails before genesis."""
     return power_plans.claims_with_event_time(_feed(spark, data_dir, "power_claims"))
 
 
 # --- deal metrics -----------------------------------------------------------
 
 def deals_hourly(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Deal metrics per UTC hour."""
     return deal_plans.hourly(_deals(spark, data_dir))
 
 
 def deals_hourly_by_verified(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Deal metrics per UTC hour and verified flag."""
     return deal_plans.hourly_by_verified(_deals(spark, data_dir))
 
 
 def deals_daily(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Deal metrics per UTC day."""
     return deal_plans.daily(_deals(spark, data_dir))
 
 
 def deals_daily_by_verified(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Deal metrics per UTC day and verified flag."""
     return deal_plans.daily_by_verified(_deals(spark, data_dir))
 
 
 def deals_weekly(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Deal metrics per week starting Thursday 00:00 UTC."""
     return deal_plans.weekly(_deals(spark, data_dir))
 
 
 def deals_weekly_by_verified(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Weekly deal metrics per verified flag."""
     return deal_plans.weekly_by_verified(_deals(spark, data_dir))
 
 
 def deals_daily_by_provider(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily deal metrics per provider."""
     return deal_plans.daily_by_provider(_deals(spark, data_dir))
 
 
 def deals_daily_by_provider_verified(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily deal metrics per provider and verified flag."""
     return deal_plans.daily_by_provider_verified(_deals(spark, data_dir))
 
 
 def deals_7day_by_provider(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Deal metrics per provider over 7-day windows sliding by a day."""
     return deal_plans.seven_day_by_provider(_deals(spark, data_dir))
 
 
 def deals_daily_by_client(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily deal metrics per client."""
     return deal_plans.daily_by_client(_deals(spark, data_dir))
 
 
 def deals_daily_by_client_verified(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily deal metrics per client and verified flag."""
     return deal_plans.daily_by_client_verified(_deals(spark, data_dir))
 
 
 def deals_hourly_by_pair_verified(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hourly deal metrics per client-provider pair and verified flag."""
     return deal_plans.hourly_by_pair_verified(_deals(spark, data_dir))
 
 
 def deals_daily_by_pair(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily deal metrics per client-provider pair."""
     return deal_plans.daily_by_pair(_deals(spark, data_dir))
 
 
 def deals_daily_by_pair_verified(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily deal metrics per pair and verified flag."""
     return deal_plans.daily_by_pair_verified(_deals(spark, data_dir))
 
 
 def deals_daily_by_client_name(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily deal metrics per named client."""
     return deal_plans.daily_by_client_name(_deals(spark, data_dir),
                                            _feed(spark, data_dir, "client_names"))
 
 
 def deals_hourly_by_client_name(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hourly deal metrics per named client."""
     return deal_plans.hourly_by_client_name(_deals(spark, data_dir),
                                             _feed(spark, data_dir, "client_names"))
 
 
 def deal_samples(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One row per deal and day, re-delivered copies collapsed."""
     return deal_plans.samples(_deals(spark, data_dir))
 
 
 def deal_size_units_daily(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily volume by verified flag in bytes to TiB, nine newest rows."""
     return deal_plans.size_units_daily(_deals(spark, data_dir))
 
 
 def recent_pair_activity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hourly pair activity on the 14 newest dates with deals."""
     return deal_plans.recent_pair_activity(_deals(spark, data_dir))
 
 
 def recent_daily_deal_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 14 newest rows of daily metrics by verified flag."""
     return deal_plans.recent_daily_rows(_deals(spark, data_dir))
 
 
 def provider_7day_latest_window(spark: SparkSession, data_dir: str,
                                 as_of=None) -> DataFrame:
+    """Each provider's metrics in the newest closed 7-day window."""
     return deal_plans.provider_latest_window(_deals(spark, data_dir), as_of)
 
 
 def deals_after_height(spark: SparkSession, data_dir: str,
                        mark: int = DEFAULT_MARK_HEIGHT) -> DataFrame:
+    """Incremental deal load above the highest height already loaded."""
     return deal_plans.after_height(_feed(spark, data_dir, "deals"), mark)
 
 
@@ -191,31 +225,38 @@ def _bridges(spark, data_dir):
 
 
 def deal_region_splits(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per provider, day and location: whole and allocated size and value."""
     return regions.deal_splits(_deals(spark, data_dir), _bridges(spark, data_dir))
 
 
 def deal_region_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per location and day: deals, providers, allocated size and value."""
     return regions.deal_totals(deal_region_splits(spark, data_dir))
 
 
 def deal_region_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per location and day: price range and approximate distinct counts."""
     return regions.deal_stats(_deals(spark, data_dir), _bridges(spark, data_dir))
 
 
 def regional_deal_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Published regional report: statistics beside totals, in one pass."""
     return regions.deal_report(_deals(spark, data_dir), _bridges(spark, data_dir))
 
 
 def power_region_averages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per provider, day and location: mean active power, whole and allocated."""
     return regions.power_averages(_feed(spark, data_dir, "power_samples"),
                                   _bridges(spark, data_dir))
 
 
 def power_region_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per location and day: miners, provider share and allocated power."""
     return regions.power_totals(power_region_averages(spark, data_dir))
 
 
 def region_daily_overview(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Regional deal totals beside regional power totals."""
     return regions.daily_overview(deal_region_totals(spark, data_dir),
                                   power_region_totals(spark, data_dir))
 
@@ -227,31 +268,38 @@ def _power(spark, data_dir):
 
 
 def power_hourly(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean provider power per UTC hour."""
     return power_plans.hourly(_power(spark, data_dir))
 
 
 def power_daily(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean provider power per UTC day."""
     return power_plans.daily(_power(spark, data_dir))
 
 
 def power_7day(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean provider power over 7-day windows sliding by a day."""
     return power_plans.seven_day(_power(spark, data_dir))
 
 
 def latest_power(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Latest power per provider with the highest values reached."""
     return power_plans.latest(_power(spark, data_dir))
 
 
 def provider_power_series(spark: SparkSession, data_dir: str,
                           miner: str = DEFAULT_SERIES_MINER) -> DataFrame:
+    """One provider's hourly quality-adjusted power in time order."""
     return power_plans.provider_series(_power(spark, data_dir), miner)
 
 
 def providers_in_id_order(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Providers numbered in numeric order of their IDs."""
     return power_plans.providers_in_id_order(_power(spark, data_dir))
 
 
 def power_claim_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each provider's claimed power at every UTC midnight."""
     return power_plans.claim_snapshot_rows(readers.power_claims(spark, data_dir, with_line=True))
 
 
@@ -266,19 +314,23 @@ def power_history_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def provider_daily_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Deals made beside mean power per provider and day."""
     return power_plans.scorecard(deals_daily_by_provider(spark, data_dir),
                                  power_daily(spark, data_dir))
 
 
 def dht_counts_daily(spark: SparkSession, data_dir: str) -> DataFrame:
+    """DHT lookups per provider and UTC day."""
     return power_plans.dht_daily(_feed(spark, data_dir, "dht_addrs"))
 
 
 def dht_counts_7day(spark: SparkSession, data_dir: str) -> DataFrame:
+    """DHT lookups per provider over 7-day sliding windows."""
     return power_plans.dht_seven_day(_feed(spark, data_dir, "dht_addrs"))
 
 
 def feed_record_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Row counts of the power, asks and provider info feeds."""
     return power_plans.feed_counts(power=_power(spark, data_dir),
                                    asks=_feed(spark, data_dir, "asks"),
                                    info=_feed(spark, data_dir, "provider_info"))
@@ -287,63 +339,77 @@ def feed_record_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 # --- network and locations ------------------------------------------------------
 
 def latest_asks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each provider's newest quote or error."""
     return network.latest_asks(_feed(spark, data_dir, "asks"))
 
 
 def latest_provider_info(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each provider's newest sector size, peer ID, addresses and DNS answers."""
     return network.latest_provider_info(_feed(spark, data_dir, "provider_info"))
 
 
 def latest_dht_addrs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each provider's newest DHT lookup."""
     return network.latest_dht(_feed(spark, data_dir, "dht_addrs"))
 
 
 def latest_multiaddr_ips(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Newest sighting of each (provider, address, peer, IP)."""
     return network.latest_multiaddr_ips(_feed(spark, data_dir, "multiaddr_ips"))
 
 
 def latest_geolite2(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Newest GeoLite2 answer per IP."""
     return network.latest_geolite2(_feed(spark, data_dir, "geolite2_lookups"))
 
 
 def latest_baidu(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Newest Baidu answer per IP."""
     return network.latest_baidu(_feed(spark, data_dir, "baidu_lookups"))
 
 
 def provider_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Latest power, quote and metadata side by side per provider."""
     return network.provider_profile(_power(spark, data_dir), _feed(spark, data_dir, "asks"),
                                     _feed(spark, data_dir, "provider_info"))
 
 
 def combine_addresses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """On-chain and DHT addresses merged per provider, peer and address."""
     return network.combine_addresses(_feed(spark, data_dir, "provider_info"),
                                      _feed(spark, data_dir, "dht_addrs"))
 
 
 def resolve_multiaddr_ips(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Combined addresses resolved to IPs."""
     return network.resolve_multiaddr_ips(_feed(spark, data_dir, "provider_info"),
                                          _feed(spark, data_dir, "dht_addrs"))
 
 
 def multiaddr_ips_delta(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Resolved address IPs that are new or newer than published."""
     return network.multiaddr_ips_delta(resolve_multiaddr_ips(spark, data_dir),
                                        latest_multiaddr_ips(spark, data_dir))
 
 
 def provider_dns_hosts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """DNS host names each provider announces."""
     return network.dns_hosts(_feed(spark, data_dir, "provider_info"),
                              _feed(spark, data_dir, "dht_addrs"))
 
 
 def decode_dns_lookups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Newest recorded DNS answers parsed into address and family."""
     return network.decode_dns_lookups(_feed(spark, data_dir, "provider_info"))
 
 
 def decode_geo_payloads(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Newest GeoLite2 answer per IP with ISO code and accuracy."""
     return network.decode_geo_payloads(_feed(spark, data_dir, "geolite2_lookups"))
 
 
 def provider_location_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Countries and cities of each provider's IPs."""
     return network.location_profile(_feed(spark, data_dir, "multiaddr_ips"),
                                      _feed(spark, data_dir, "geolite2_lookups"))
 
@@ -428,6 +494,7 @@ def _published_at(spark, data_dir):
 
 def latest_state_documents(spark: SparkSession, data_dir: str,
                            published_at=None) -> DataFrame:
+    """Latest-state JSON documents, one per feed."""
     at = F.lit(published_at) if published_at is not None else _published_at(spark, data_dir)
     return publish.latest_state_documents(
         at, latest_power(spark, data_dir), latest_asks(spark, data_dir),
@@ -436,6 +503,7 @@ def latest_state_documents(spark: SparkSession, data_dir: str,
 
 
 def window_documents(spark: SparkSession, data_dir: str, as_of=None) -> DataFrame:
+    """JSON documents of the newest closed window of four reports."""
     d = _deals(spark, data_dir)
     p = _power(spark, data_dir)
     h = _feed(spark, data_dir, "dht_addrs")
@@ -462,6 +530,7 @@ def window_documents(spark: SparkSession, data_dir: str, as_of=None) -> DataFram
 
 
 def row_list_documents(spark: SparkSession, data_dir: str, published_at=None) -> DataFrame:
+    """JSON row lists: regional power, address IPs, bridge snapshots."""
     at = F.lit(published_at) if published_at is not None else _published_at(spark, data_dir)
     return publish.row_list_documents(at, power_region_totals(spark, data_dir),
                                       latest_multiaddr_ips(spark, data_dir),
@@ -493,6 +562,7 @@ def client_name_series_export(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def partition_index(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sorted dates per client name, plus all dates."""
     return publish.partition_index(deals_daily_by_client_name(spark, data_dir))
 
 
@@ -586,18 +656,22 @@ def _run_job(spark, data_dir, name, job):
 
 
 def deals_stream_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run every deal report and the latest asks as streams; drained once here."""
     return _run_job(spark, data_dir, "deals_job", jobs.deals_job)
 
 
 def production_stream_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run the power, network and geolocation reports as streams; drained once here."""
     return _run_job(spark, data_dir, "production_job", jobs.production_job)
 
 
 def staging_stream_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run base and regional power and deal reports as streams; drained once here."""
     return _run_job(spark, data_dir, "staging_job", jobs.staging_job)
 
 
 def power_only_stream_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run the base power reports as streams; drained once here."""
     return _run_job(spark, data_dir, "power_only_job", jobs.power_only_job)
 
 
