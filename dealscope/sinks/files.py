@@ -126,10 +126,13 @@ def read_published(spark: SparkSession, root: str, key: str, schema, fmt: str =
 
 def write_version(df: DataFrame, root: str, version: int, name: str,
                   fmt: str = "json") -> str:
-    """Write ``<root>/<version>/<name>-<version>`` once; an existing version
-    is left untouched."""
+    """Write ``<root>/<version>/<name>-<version>`` once; a complete existing
+    version is left untouched. A version left incomplete by a failed run
+    (no ``_SUCCESS``; the committer only publishes files at job commit) is
+    written again."""
     path = f"{root.rstrip('/')}/{version}/{name}-{version}.{fmt}"
-    df.write.mode("ignore").format(fmt).save(path)
+    if not is_complete(df.sparkSession, path):
+        df.write.mode("append").format(fmt).save(path)
     return path
 
 

@@ -15,8 +15,8 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from dealscope.sinks.files import VERSION_KEY
-from dealscope.sources.feeds import _hadoop_path, path_exists
+from dealscope.sinks.files import VERSION_KEY, is_complete
+from dealscope.sources.feeds import _hadoop_path
 
 ONE_MINUTE = {"processingTime": "1 minute"}
 
@@ -78,9 +78,11 @@ def start_snapshot(df: DataFrame, name: str, path: str, checkpoint: str,
         if single_file:
             out = out.repartition(1)
         version = f"{path.rstrip('/')}/{VERSION_KEY}={batch_id:015d}"
-        if path_exists(batch.sparkSession, version):
-            return  # this batch was already written before a restart
-        out.write.mode("errorifexists").format(fmt).save(version)
+        if is_complete(batch.sparkSession, version):
+            return  # this batch was written before a restart
+        # A folder left by a run that failed mid-write holds no committed
+        # files (only _temporary), so adding the batch to it is safe.
+        out.write.mode("append").format(fmt).save(version)
         for old in written:
             remove_own_folder(batch.sparkSession, old)
         written[:] = [version]

@@ -153,3 +153,12 @@ def test_incremental_load_above_loaded_height(spark, tiny):
     fresh = deal_plans.after_height(deals, loaded)
     top = loaded.agg(F.max("messageHeight")).first()[0]
     assert fresh.count() == deals.where(F.col("messageHeight") > top).count()
+
+
+def test_incomplete_version_is_written_again(spark):
+    root = scratch_path(spark, "retry")
+    # A folder without _SUCCESS stands for a run that failed before commit.
+    os.makedirs(os.path.join(root, "7", "b-7.json", "_temporary"))
+    path = write_version(spark.createDataFrame([("f01", "A", 1)], BRIDGE_SNAPSHOT), root, 7, "b")
+    assert is_complete(spark, path)
+    assert spark.read.schema(BRIDGE_SNAPSHOT).json(path).count() == 1
