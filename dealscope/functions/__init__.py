@@ -13,3 +13,8 @@ from dealscope.functions.columns import (
     utc_date,
     utc_hour,
 )
+
+__all__ = [
+    "GENESIS_UNIX_SECONDS", "EPOCH_SECONDS", "as_double", "chain_epoch_of", "chain_time",
+    "id_number", "lifetime_value", "pair_key", "utc_date", "utc_hour",
+]

@@ -615,7 +615,7 @@ def deal_region_totals_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Regional deal totals kept current over the deal stream, open day and
     late rows included."""
     out = scratch_path(spark, "deal_region_totals_stream")
-    run = jobs._Runner(f"{out}/data", f"{out}/checkpoint", DRAIN, _state_partitions(spark))
+    run = jobs.ReportRunner(f"{out}/data", f"{out}/checkpoint", DRAIN, _state_partitions(spark))
     deals = readers.deals(spark, data_dir, streaming=True)
     jobs.deal_region_streams(deals, _bridges(spark, data_dir), run)
     wait_all(list(run.queries.values()), drain=True)

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from dealscope.functions.columns import utc_date
-from dealscope.operators.allocation import NO_REGION, allocated, join_locations
+from dealscope.operators.allocation import allocated, join_locations, split_count
 from dealscope.operators.metrics import (DAY, LABELS_AND_CLIENTS, SEVEN_DAYS,
                                          deal_metrics, window_counts, window_means)
 from dealscope.plans import deals as deal_plans
@@ -26,7 +26,10 @@ from dealscope.streaming.reports import start_append, start_snapshot, wait_all
 HOUR = "1 hour"
 
 
-class _Runner:
+class ReportRunner:
+    """Starts a job's reports, one query and checkpoint folder per report,
+    and remembers where each writes and in which form."""
+
     def __init__(self, out: str, checkpoints: str, trigger: dict | None,
                  partitions: int | None = None):
         self.out = out.rstrip("/")
@@ -48,7 +51,7 @@ class _Runner:
             df, name, f"{self.out}/{name}", f"{self.checkpoints}/{name}", shape,
             single_file=single_file, trigger=self.trigger, partitions=self.partitions)
 
-    def paths(self) -> dict[str, tuple[str, str]]:
+    def paths(self) -> dict:
         """Report name -> (output folder, kind: json, csv or snapshot)."""
         return {name: (f"{self.out}/{name}", self.kinds[name]) for name in self.queries}
 
@@ -63,7 +66,7 @@ def _csv_rows(df: DataFrame) -> DataFrame:
 
 
 def deal_stream_reports(deals: DataFrame, names: DataFrame, bridges: DataFrame,
-                        run: _Runner) -> None:
+                        run: ReportRunner) -> None:
     """All deal reports over a deal stream."""
     verified = {"verifiedDeal": "verified_deal"}
 
@@ -101,7 +104,7 @@ def deal_stream_reports(deals: DataFrame, names: DataFrame, bridges: DataFrame,
     deal_region_streams(deals, bridges, run)
 
 
-def deal_region_streams(deals: DataFrame, bridges: DataFrame, run: _Runner) -> None:
+def deal_region_streams(deals: DataFrame, bridges: DataFrame, run: ReportRunner) -> None:
     """Regional deal splits as streaming state; totals rewritten each batch."""
     timed = deals.where(F.col("messageTime").isNotNull())
     joined = join_locations(timed, bridges, "provider")
@@ -114,7 +117,8 @@ def deal_region_streams(deals: DataFrame, bridges: DataFrame, run: _Runner) -> N
     run.snapshot("deal_region_totals", splits, shape=regions.deal_totals)
 
 
-def power_stream_reports(power: DataFrame, run: _Runner, with_regions: DataFrame | None = None,
+def power_stream_reports(power: DataFrame, run: ReportRunner,
+                         with_regions: DataFrame | None = None,
                          hourly_and_weekly: bool = False) -> None:
     """Daily power means (JSON and CSV) and the latest power snapshot."""
     daily = window_means(power, "timestamp", DAY, ["miner"], power_plans.POWER_MEANS)
@@ -128,9 +132,7 @@ def power_stream_reports(power: DataFrame, run: _Runner, with_regions: DataFrame
         active = regions.active_power(power).where(F.col("timestamp").isNotNull())
         joined = join_locations(active.withColumn("date", utc_date("timestamp")),
                                 with_regions, "miner")
-        joined = joined.withColumn(
-            "split_count", F.when(F.col("region") == NO_REGION, F.lit(1.0)).otherwise(
-                F.try_divide(F.lit(1.0), F.col("num_regions").cast("double"))))
+        joined = joined.withColumn("split_count", split_count())
         averages = joined.groupBy("bridge", "miner", "date", "region", "split_count").agg(
             F.avg("rawBytePower").alias("avg_raw_byte_power"),
             F.avg("qualityAdjPower").alias("avg_quality_adj_power"),
@@ -140,9 +142,9 @@ def power_stream_reports(power: DataFrame, run: _Runner, with_regions: DataFrame
 
 
 def deals_job(spark: SparkSession, feeds: str, out: str, checkpoints: str,
-              trigger: dict | None = None, partitions: int | None = None) -> dict[str, tuple[str, str]]:
+              trigger: dict | None = None, partitions: int | None = None) -> dict:
     """Every deal report and the latest asks, from the deal and ask feeds."""
-    run = _Runner(out, checkpoints, trigger, partitions)
+    run = ReportRunner(out, checkpoints, trigger, partitions)
     deals = readers.deals(spark, feeds, streaming=True)
     names = read_feed(spark, feeds, "client_names")
     bridges = readers.newest_bridge_rows(spark, feeds)
@@ -155,10 +157,10 @@ def deals_job(spark: SparkSession, feeds: str, out: str, checkpoints: str,
 
 def production_job(spark: SparkSession, feeds: str, out: str, checkpoints: str,
                    trigger: dict | None = None,
-                   partitions: int | None = None) -> dict[str, tuple[str, str]]:
+                   partitions: int | None = None) -> dict:
     """Power, provider info, DHT, address IPs and both geolocation feeds:
     archives, daily reports and latest snapshots."""
-    run = _Runner(out, checkpoints, trigger, partitions)
+    run = ReportRunner(out, checkpoints, trigger, partitions)
     power = readers.dated_feed(spark, feeds, "power_samples", streaming=True)
     power_stream_reports(power, run)
     info = readers.dated_feed(spark, feeds, "provider_info", streaming=True)
@@ -185,10 +187,10 @@ def production_job(spark: SparkSession, feeds: str, out: str, checkpoints: str,
 
 
 def staging_job(spark: SparkSession, feeds: str, out: str, checkpoints: str,
-                trigger: dict | None = None, partitions: int | None = None) -> dict[str, tuple[str, str]]:
+                trigger: dict | None = None, partitions: int | None = None) -> dict:
     """Base and regional reports for power and deals, against separate
     staging folders (``out`` and ``checkpoints`` name them)."""
-    run = _Runner(out, checkpoints, trigger, partitions)
+    run = ReportRunner(out, checkpoints, trigger, partitions)
     bridges = readers.newest_bridge_rows(spark, feeds)
     power = readers.dated_feed(spark, feeds, "power_samples", streaming=True)
     power_stream_reports(power, run, with_regions=bridges)
@@ -202,9 +204,9 @@ def staging_job(spark: SparkSession, feeds: str, out: str, checkpoints: str,
 
 def power_only_job(spark: SparkSession, feeds: str, out: str, checkpoints: str,
                    trigger: dict | None = None,
-                   partitions: int | None = None) -> dict[str, tuple[str, str]]:
+                   partitions: int | None = None) -> dict:
     """Only the base power reports: daily means with CSV, latest power."""
-    run = _Runner(out, checkpoints, trigger, partitions)
+    run = ReportRunner(out, checkpoints, trigger, partitions)
     power = readers.dated_feed(spark, feeds, "power_samples", streaming=True)
     power_stream_reports(power, run)
     wait_all(list(run.queries.values()), drain=bool(trigger and trigger.get("availableNow")))

@@ -7,6 +7,8 @@ import os
 import time
 import uuid
 
+import pytest
+
 from pyspark.sql import functions as F
 
 from dealscope.operators.metrics import window_means
@@ -96,3 +98,26 @@ def test_restart_resumes_without_repeating_windows(spark):
     assert days == [1, 2, 3]
     assert sorted(r.mean for r in rows) == [10.0, 20.0, 30.0]
     assert spark.read.schema(schema).json(out).where(F.col("date").isNull()).count() == 0
+
+
+def test_staging_job_regional_snapshots_equal_batch_reports(spark, tiny):
+    from dealscope import queries
+    from dealscope.sinks.files import read_snapshot
+    from dealscope.streaming import jobs
+    root = scratch_path(spark, "staging")
+    outputs = jobs.staging_job(spark, tiny, f"{root}/out", f"{root}/ck",
+                               {"availableNow": True}, partitions=4)
+    for name in ("deal_region_totals", "power_region_totals"):
+        streamed = read_snapshot(spark, outputs[name][0])
+        batch = getattr(queries, name)(spark, tiny)
+        key = ["bridge", "date", "region"]
+        got = {tuple(str(r[k]) for k in key): r for r in streamed.collect()}
+        want = {tuple(str(r[k]) for k in key): r for r in batch.collect()}
+        assert got.keys() == want.keys(), name
+        for k, w in want.items():
+            for c in batch.columns[3:]:
+                g = got[k][c]
+                if isinstance(w[c], float):
+                    assert g == pytest.approx(w[c], rel=1e-9), (name, k, c)
+                else:
+                    assert g == w[c], (name, k, c)
