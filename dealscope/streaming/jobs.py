@@ -45,11 +45,13 @@ class ReportRunner:
             df, name, f"{self.out}/{name}", f"{self.checkpoints}/{name}",
             partition_by, fmt, self.trigger, self.partitions)
 
-    def snapshot(self, name: str, df: DataFrame, shape=None, single_file=False):
+    def snapshot(self, name: str, df: DataFrame, shape=None, single_file=False,
+                 partition_by=()):
         self.kinds[name] = "snapshot"
         self.queries[name] = start_snapshot(
             df, name, f"{self.out}/{name}", f"{self.checkpoints}/{name}", shape,
-            single_file=single_file, trigger=self.trigger, partitions=self.partitions)
+            single_file=single_file, trigger=self.trigger, partitions=self.partitions,
+            partition_by=partition_by)
 
     def paths(self) -> dict:
         """Report name -> (output folder, kind: json, csv or snapshot)."""
@@ -114,7 +116,8 @@ def deal_region_streams(deals: DataFrame, bridges: DataFrame, run: ReportRunner)
         F.sum("lifetime_value").alias("sum_lifetime_value"),
         F.sum(allocated("piece_size_double")).alias("piece_size"),
         F.sum(allocated("lifetime_value")).alias("lifetime_value"))
-    run.snapshot("deal_region_totals", splits, shape=regions.deal_totals)
+    run.snapshot("deal_region_totals", splits, shape=regions.deal_totals,
+                 partition_by=["bridge"])
 
 
 def power_stream_reports(power: DataFrame, run: ReportRunner,
@@ -138,7 +141,8 @@ def power_stream_reports(power: DataFrame, run: ReportRunner,
             F.avg("qualityAdjPower").alias("avg_quality_adj_power"),
             F.avg(allocated("rawBytePower")).alias("raw_byte_power"),
             F.avg(allocated("qualityAdjPower")).alias("quality_adj_power"))
-        run.snapshot("power_region_totals", averages, shape=regions.power_totals)
+        run.snapshot("power_region_totals", averages, shape=regions.power_totals,
+                     partition_by=["bridge"])
 
 
 def deals_job(spark: SparkSession, feeds: str, out: str, checkpoints: str,

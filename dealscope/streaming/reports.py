@@ -68,15 +68,17 @@ def start_snapshot(df: DataFrame, name: str, path: str, checkpoint: str,
                    shape: Callable[[DataFrame], DataFrame] | None = None,
                    fmt: str = "json", output_mode: str = "complete",
                    single_file: bool = False, trigger: dict | None = None,
-                   partitions: int | None = None) -> StreamingQuery:
+                   partitions: int | None = None,
+                   partition_by: Sequence[str] = ()) -> StreamingQuery:
     """Keep the newest snapshot under ``path`` equal to the whole current result.
 
     After every micro-batch the complete state (optionally reshaped by
     ``shape``, e.g. a second rollup) is written as a version folder named by
     the batch id (batch ids keep growing across restarts), and the
     version this run wrote before is removed. Readers take the newest
-    complete version (``sinks.files.read_snapshot``). The state itself lives
-    in the checkpoint, so a restart continues from it.
+    complete version (``sinks.files.read_snapshot``); ``partition_by`` gives
+    each value (e.g. each bridge kind) its own folder inside a version. The
+    state itself lives in the checkpoint, so a restart continues from it.
     """
     written: list[str] = []
 
@@ -89,7 +91,7 @@ def start_snapshot(df: DataFrame, name: str, path: str, checkpoint: str,
             return  # this batch was written before a restart
         # A folder left by a run that failed mid-write holds no committed
         # files (only _temporary), so adding the batch to it is safe.
-        out.write.mode("append").format(fmt).save(version)
+        out.write.mode("append").format(fmt).partitionBy(*partition_by).save(version)
         for old in written:
             remove_own_folder(batch.sparkSession, old)
         written[:] = [version]
