@@ -8,5 +8,5 @@ WITH w AS (
 )
 SELECT window_start, count(*) AS count, sum(size) AS sum_piece_size, sum(value) AS sum_lifetime_value
 FROM w
-WHERE window_start + INTERVAL 1 HOUR <= (SELECT max(messageTime)::TIMESTAMP - INTERVAL 1 MINUTE FROM deals)
+WHERE window_start + INTERVAL 1 HOUR <= (SELECT make_timestamp(epoch_us(max(messageTime))) - INTERVAL 1 MINUTE FROM deals)
 GROUP BY window_start

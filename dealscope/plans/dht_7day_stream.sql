@@ -5,5 +5,5 @@ WITH w AS (
 )
 SELECT window_start, window_start + INTERVAL 7 DAY AS window_end, miner, count(*) AS count
 FROM w
-WHERE window_start + INTERVAL 7 DAY <= (SELECT max("timestamp")::TIMESTAMP - INTERVAL 1 MINUTE FROM dht_addrs)
+WHERE window_start + INTERVAL 7 DAY <= (SELECT make_timestamp(epoch_us(max("timestamp"))) - INTERVAL 1 MINUTE FROM dht_addrs)
 GROUP BY window_start, miner

@@ -11,7 +11,7 @@ WITH d AS (
     SELECT window_start, provider, count(*) AS count, sum(size) AS sum_piece_size, sum(value) AS sum_lifetime_value
     FROM w GROUP BY 1, 2
 ), cutoff AS (
-    SELECT max(messageTime)::TIMESTAMP - INTERVAL 1 MINUTE AS t FROM deals
+    SELECT make_timestamp(epoch_us(max(messageTime))) - INTERVAL 1 MINUTE AS t FROM deals
 )
 SELECT * FROM m
 WHERE window_start = (SELECT max(window_start) FROM m WHERE window_start + INTERVAL 7 DAY <= (SELECT t FROM cutoff))
