@@ -617,7 +617,7 @@ def deal_region_totals_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     out = scratch_path(spark, "deal_region_totals_stream")
     run = jobs.ReportRunner(f"{out}/data", f"{out}/checkpoint", DRAIN, _state_partitions(spark))
     deals = readers.deals(spark, data_dir, streaming=True)
-    jobs.deal_region_streams(deals, _bridges(spark, data_dir), run)
+    jobs.deal_region_streams(deals, _bridges(spark, data_dir), run, appends=False)
     wait_all(list(run.queries.values()), drain=True)
     return read_snapshot(spark, f"{out}/data/deal_region_totals").select(
         "bridge", F.col("date").cast("date").alias("date"), "region",

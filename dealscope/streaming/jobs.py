@@ -15,8 +15,9 @@ from pyspark.sql.streaming import StreamingQuery
 
 from dealscope.functions.columns import utc_date
 from dealscope.operators.allocation import allocated, join_locations, split_count
-from dealscope.operators.metrics import (DAY, LABELS_AND_CLIENTS, SEVEN_DAYS,
-                                         deal_metrics, window_counts, window_means)
+from dealscope.operators.metrics import (DAY, DISTINCT_COLUMNS, LABELS_AND_CLIENTS,
+                                         SEVEN_DAYS, approx_distinct, deal_metrics,
+                                         window_counts, window_means)
 from dealscope.plans import deals as deal_plans
 from dealscope.plans import network, power as power_plans, regions
 from dealscope.sources import readers
@@ -106,10 +107,32 @@ def deal_stream_reports(deals: DataFrame, names: DataFrame, bridges: DataFrame,
     deal_region_streams(deals, bridges, run)
 
 
-def deal_region_streams(deals: DataFrame, bridges: DataFrame, run: ReportRunner) -> None:
-    """Regional deal splits as streaming state; totals rewritten each batch."""
+def deal_region_streams(deals: DataFrame, bridges: DataFrame, run: ReportRunner,
+                        appends: bool = True) -> None:
+    """Regional deal splits as streaming state with totals rewritten each
+    batch (open day and late rows included); with ``appends``, closed days'
+    splits and statistics are also appended as they close."""
     timed = deals.where(F.col("messageTime").isNotNull())
     joined = join_locations(timed, bridges, "provider")
+    if appends:
+        day = F.window("messageTime", DAY).alias("window")
+        split_rows = joined.groupBy(day, "bridge", "provider", "region").agg(
+            F.count(F.lit(1)).alias("count"),
+            F.sum("piece_size_double").alias("sum_piece_size"),
+            F.sum("lifetime_value").alias("sum_lifetime_value"),
+            F.sum(allocated("piece_size_double")).alias("piece_size"),
+            F.sum(allocated("lifetime_value")).alias("lifetime_value"))
+        run.append("deal_region_splits", split_rows.select(
+            "bridge", "provider", utc_date("window.start").alias("date"), "region", "count",
+            "sum_piece_size", "sum_lifetime_value", "piece_size", "lifetime_value"),
+            ["region", "date"])
+        stats = joined.groupBy(day, "bridge", "region").agg(
+            F.count(F.lit(1)).alias("count"), F.min("price").alias("min_price"),
+            F.max("price").alias("max_price"), F.avg("price").alias("avg_price"),
+            *[approx_distinct(c).alias(name) for name, c in DISTINCT_COLUMNS.items()])
+        run.append("deal_region_stats", stats.select(
+            "bridge", utc_date("window.start").alias("date"), "region", "count", "min_price",
+            "max_price", "avg_price", *DISTINCT_COLUMNS))
     splits = joined.groupBy("bridge", "provider", "date", "region").agg(
         F.count(F.lit(1)).alias("count"),
         F.sum("piece_size_double").alias("sum_piece_size"),
@@ -136,11 +159,17 @@ def power_stream_reports(power: DataFrame, run: ReportRunner,
         joined = join_locations(active.withColumn("date", utc_date("timestamp")),
                                 with_regions, "miner")
         joined = joined.withColumn("split_count", split_count())
-        averages = joined.groupBy("bridge", "miner", "date", "region", "split_count").agg(
-            F.avg("rawBytePower").alias("avg_raw_byte_power"),
-            F.avg("qualityAdjPower").alias("avg_quality_adj_power"),
-            F.avg(allocated("rawBytePower")).alias("raw_byte_power"),
-            F.avg(allocated("qualityAdjPower")).alias("quality_adj_power"))
+        means = [F.avg("rawBytePower").alias("avg_raw_byte_power"),
+                 F.avg("qualityAdjPower").alias("avg_quality_adj_power"),
+                 F.avg(allocated("rawBytePower")).alias("raw_byte_power"),
+                 F.avg(allocated("qualityAdjPower")).alias("quality_adj_power")]
+        closed = joined.groupBy(F.window("timestamp", DAY).alias("window"), "bridge", "miner",
+                                "region", "split_count").agg(*means)
+        run.append("power_region_averages", closed.select(
+            "bridge", "miner", utc_date("window.start").alias("date"), "region", "split_count",
+            "avg_raw_byte_power", "avg_quality_adj_power", "raw_byte_power",
+            "quality_adj_power"), ["date"])
+        averages = joined.groupBy("bridge", "miner", "date", "region", "split_count").agg(*means)
         run.snapshot("power_region_totals", averages, shape=regions.power_totals,
                      partition_by=["bridge"])
 

@@ -121,3 +121,21 @@ def test_staging_job_regional_snapshots_equal_batch_reports(spark, tiny):
                     assert g == pytest.approx(w[c], rel=1e-9), (name, k, c)
                 else:
                     assert g == w[c], (name, k, c)
+
+
+def test_regional_appends_equal_batch_reports_on_closed_days(spark, tiny):
+    from dealscope import queries
+    from dealscope.streaming import jobs
+    root = scratch_path(spark, "staging-appends")
+    outputs = jobs.staging_job(spark, tiny, f"{root}/out", f"{root}/ck",
+                               {"availableNow": True}, partitions=4)
+    newest = queries.read_deals_feed(spark, tiny).agg(F.max("messageTime")).first()[0]
+    closed_before = (newest - dt.timedelta(minutes=1)).date()
+    streamed = spark.read.json(outputs["deal_region_splits"][0])
+    batch = queries.deal_region_splits(spark, tiny).where(F.col("date") < F.lit(closed_before))
+    key = ["bridge", "provider", "date", "region"]
+    got = {tuple(str(r[k]) for k in key): r["count"] for r in streamed.collect()}
+    want = {tuple(str(r[k]) for k in key): r["count"] for r in batch.collect()}
+    # The table arrives as one file, so no row is late: every closed day
+    # equals the batch report.
+    assert got == want
