@@ -101,3 +101,11 @@ def partition_index(daily_by_client_name: DataFrame) -> DataFrame:
                  .agg(F.array_sort(F.collect_list("date")).alias("dates"))
                  .select(F.lit(None).cast("string").alias("client_name"), "dates"))
     return per_name.unionByName(all_dates).orderBy(F.col("client_name").asc_nulls_first())
+
+
+def regional_report_documents(report: DataFrame) -> DataFrame:
+    """One JSON array per bridge kind of its regional report rows, sorted by
+    (date, region); the rows of one kind are a dimension-sized table."""
+    rows = F.array_sort(F.collect_list(F.struct(*[c for c in report.columns if c != "bridge"])))
+    return (report.groupBy("bridge").agg(rows.alias("rows"))
+            .select("bridge", F.to_json("rows").alias("document")))

@@ -695,6 +695,8 @@ def publish_feeds_job(spark: SparkSession, data_dir: str) -> DataFrame:
         "window_documents": window_documents(spark, data_dir),
         "row_list_documents": row_list_documents(spark, data_dir),
         "partition_index": partition_index(spark, data_dir),
+        "regional_deal_report": publish.regional_report_documents(
+            regional_deal_report(spark, data_dir)),
     }
     written = {}
     for name, df in feeds.items():

@@ -84,3 +84,33 @@ def test_row_list_documents(spark, sf001):
         doc = docs[f"bridge_{r.bridge}"]
         assert doc["epoch"] == r.version
         assert len(doc["rows"]) == snap.where(F.col("bridge") == r.bridge).count()
+
+
+def test_regional_report_from_separate_parts_equals_one_pass(spark, sf001):
+    from dealscope.plans import regions
+    deals = readers.deals(spark, sf001)
+    bridges = readers.newest_bridge_rows(spark, sf001)
+    joined = regions.regional_report(regions.deal_stats(deals, bridges),
+                                     regions.deal_totals(regions.deal_splits(deals, bridges)))
+    one_pass = regions.deal_report(deals, bridges)
+    a = {(r.bridge, r.date, r.region): r for r in joined.collect()}
+    b = {(r.bridge, r.date, r.region): r for r in one_pass.collect()}
+    assert a.keys() == b.keys()
+    for k in a:
+        for c in one_pass.columns[3:]:
+            if isinstance(a[k][c], float):
+                assert a[k][c] == pytest.approx(b[k][c], rel=1e-9)
+            else:
+                assert a[k][c] == b[k][c]
+
+
+def test_regional_report_documents_are_sorted_arrays(spark, sf001):
+    from dealscope.plans import publish
+    report = queries.regional_deal_report(spark, sf001)
+    docs = {r.bridge: json.loads(r.document) for r in
+            publish.regional_report_documents(report).collect()}
+    assert set(docs) == {r.bridge for r in report.select("bridge").distinct().collect()}
+    for bridge, rows in docs.items():
+        keys = [(row["date"], row["region"]) for row in rows]
+        assert keys == sorted(keys)
+        assert len(rows) == report.where(F.col("bridge") == bridge).count()
