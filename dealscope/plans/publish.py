@@ -83,12 +83,20 @@ def daily_csv_rows(daily_by_provider_verified: DataFrame) -> DataFrame:
     return rows.where(F.date_format("date", "yyyy-MM-dd").startswith("2"))
 
 
+def series_by_key(rows: DataFrame, keys: list[str], order: str,
+                  fields: list[str]) -> DataFrame:
+    """One time-ordered series per value of ``keys``: the list of
+    (``order``, ``fields``...) structs sorted by ``order``. A series holds one
+    element per distinct ``order`` value of its key (a day or an hour of a
+    report), so its size is bounded by the time span, not by fact rows."""
+    point = F.struct(order, *fields)
+    return rows.groupBy(*keys).agg(F.array_sort(F.collect_list(point)).alias("series"))
+
+
 def client_name_series(daily_by_client_name: DataFrame) -> DataFrame:
-    """Per client name, its daily (date, count, size) series in date order.
-    Each series holds one element per day, so it is bounded by the span."""
-    point = F.struct("date", "count", "sum_piece_size")
-    return (daily_by_client_name.groupBy("client_name")
-            .agg(F.array_sort(F.collect_list(point)).alias("series")))
+    """Per client name, its daily (date, count, size) series in date order."""
+    return series_by_key(daily_by_client_name, ["client_name"], "date",
+                         ["count", "sum_piece_size"])
 
 
 def partition_index(daily_by_client_name: DataFrame) -> DataFrame:

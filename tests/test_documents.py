@@ -114,3 +114,15 @@ def test_regional_report_documents_are_sorted_arrays(spark, sf001):
         keys = [(row["date"], row["region"]) for row in rows]
         assert keys == sorted(keys)
         assert len(rows) == report.where(F.col("bridge") == bridge).count()
+
+
+def test_series_by_name_and_day(spark, sf001):
+    from dealscope.plans import publish
+    hourly = queries.deals_hourly_by_client_name(spark, sf001)
+    series = publish.series_by_key(hourly, ["client_name", "date"], "window_start", ["count"])
+    rows = series.collect()
+    assert len(rows) == hourly.select("client_name", "date").distinct().count()
+    for r in rows:
+        starts = [p.window_start for p in r.series]
+        assert starts == sorted(starts)
+    assert sum(p["count"] for r in rows for p in r.series) == hourly.agg(F.sum("count")).first()[0]
