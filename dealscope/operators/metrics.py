@@ -108,35 +108,33 @@ def deal_metrics(deals: DataFrame, duration: str, keys: Sequence[str] = (),
     return out.select(*window_columns(), *hour, *keys, *VALUE_METRICS, *distinct)
 
 
-def sliding_deal_metrics(deals: DataFrame, keys: Sequence[str] = (),
-                         distinct: Sequence[str] = LABELS_AND_CLIENTS,
-                         days: int = 7, time_col: str = "messageTime") -> DataFrame:
-    """Deal metrics over ``days``-day windows starting at every UTC midnight.
-
-    Pre-aggregates per (day, keys), then spreads each day's partial result to
-    the ``days`` windows that hold it and merges. Batch only; streams use
-    ``deal_metrics`` with a sliding window.
-    """
-    day = F.window(time_col, DAY).start
+def partial_deal_metrics(deals: DataFrame, group: Sequence, distinct: Sequence[str],
+                         time_col: str = "messageTime") -> DataFrame:
+    """Mergeable deal metrics per ``group``: counts and sums with their
+    non-NULL counts, extremes, and HyperLogLog sketches for ``distinct``."""
     sketches = [F.hll_sketch_agg(sketch_input(DISTINCT_COLUMNS[d])).alias(d) for d in distinct]
-    daily = (deals.where(F.col(time_col).isNotNull())
-             .groupBy(day.alias("day"), *keys)
-             .agg(F.count(F.lit(1)).alias("count"),
-                  F.sum("piece_size_double").alias("s_size"),
-                  F.count("piece_size_double").alias("n_size"),
-                  F.min("piece_size_double").alias("min_piece_size"),
-                  F.max("piece_size_double").alias("max_piece_size"),
-                  F.sum("price").alias("s_price"),
-                  F.count("price").alias("n_price"),
-                  F.min("price").alias("min_price"),
-                  F.max("price").alias("max_price"),
-                  F.sum("lifetime_value").alias("s_value"),
-                  F.count("lifetime_value").alias("n_value"),
-                  F.min("lifetime_value").alias("min_lifetime_value"),
-                  F.max("lifetime_value").alias("max_lifetime_value"),
-                  *sketches))
-    spread = _spread_to_windows(daily, days)
-    merged = spread.groupBy("window_start", *keys).agg(
+    return (deals.where(F.col(time_col).isNotNull()).groupBy(*group)
+            .agg(F.count(F.lit(1)).alias("count"),
+                 F.sum("piece_size_double").alias("s_size"),
+                 F.count("piece_size_double").alias("n_size"),
+                 F.min("piece_size_double").alias("min_piece_size"),
+                 F.max("piece_size_double").alias("max_piece_size"),
+                 F.sum("price").alias("s_price"),
+                 F.count("price").alias("n_price"),
+                 F.min("price").alias("min_price"),
+                 F.max("price").alias("max_price"),
+                 F.sum("lifetime_value").alias("s_value"),
+                 F.count("lifetime_value").alias("n_value"),
+                 F.min("lifetime_value").alias("min_lifetime_value"),
+                 F.max("lifetime_value").alias("max_lifetime_value"),
+                 *sketches))
+
+
+def merge_deal_metrics(partials: DataFrame, group: Sequence, distinct: Sequence[str],
+                       exact: dict[str, Column] | None = None) -> DataFrame:
+    """Combine ``partial_deal_metrics`` rows per ``group`` into the final
+    metric columns; ``exact`` adds distinct counts computed directly."""
+    merged = partials.groupBy(*group).agg(
         F.sum("count").alias("count"),
         F.sum("s_size").alias("s_size"), F.sum("n_size").alias("n_size"),
         F.min("min_piece_size").alias("min_piece_size"),
@@ -146,21 +144,34 @@ def sliding_deal_metrics(deals: DataFrame, keys: Sequence[str] = (),
         F.sum("s_value").alias("s_value"), F.sum("n_value").alias("n_value"),
         F.min("min_lifetime_value").alias("min_lifetime_value"),
         F.max("max_lifetime_value").alias("max_lifetime_value"),
-        *[F.hll_sketch_estimate(F.hll_union_agg(d)).alias(d) for d in distinct])
+        *[F.hll_sketch_estimate(F.hll_union_agg(d)).alias(d) for d in distinct],
+        *[c.alias(name) for name, c in (exact or {}).items()])
+    return merged.withColumns({
+        "sum_piece_size": F.col("s_size"),
+        "avg_piece_size": F.col("s_size") / F.col("n_size"),
+        "avg_price": F.col("s_price") / F.col("n_price"),
+        "sum_lifetime_value": F.col("s_value"),
+        "avg_lifetime_value": F.col("s_value") / F.col("n_value"),
+    })
+
+
+def sliding_deal_metrics(deals: DataFrame, keys: Sequence[str] = (),
+                         distinct: Sequence[str] = LABELS_AND_CLIENTS,
+                         days: int = 7, time_col: str = "messageTime") -> DataFrame:
+    """Deal metrics over ``days``-day windows starting at every UTC midnight.
+
+    Pre-aggregates per (day, keys), then spreads each day's partial result to
+    the ``days`` windows that hold it and merges. Batch only; streams use
+    ``deal_metrics`` with a sliding window.
+    """
+    day = F.window(time_col, DAY).start.alias("day")
+    daily = partial_deal_metrics(deals, [day, *keys], distinct, time_col)
+    merged = merge_deal_metrics(_spread_to_windows(daily, days), ["window_start", *keys],
+                                distinct)
     return merged.select(
         "window_start",
         (F.col("window_start") + F.expr(f"INTERVAL {days} DAYS")).alias("window_end"),
-        utc_date("window_start").alias("date"), *keys,
-        "count",
-        F.when(F.col("n_size") > 0, F.col("s_size")).alias("sum_piece_size"),
-        (F.col("s_size") / F.col("n_size")).alias("avg_piece_size"),
-        "min_piece_size", "max_piece_size",
-        (F.col("s_price") / F.col("n_price")).alias("avg_price"),
-        "min_price", "max_price",
-        F.when(F.col("n_value") > 0, F.col("s_value")).alias("sum_lifetime_value"),
-        (F.col("s_value") / F.col("n_value")).alias("avg_lifetime_value"),
-        "min_lifetime_value", "max_lifetime_value",
-        *distinct)
+        utc_date("window_start").alias("date"), *keys, *VALUE_METRICS, *distinct)
 
 
 def _spread_to_windows(daily: DataFrame, days: int) -> DataFrame:

@@ -11,11 +11,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from dealscope.functions.columns import utc_date
+from dealscope.functions.columns import utc_date, utc_hour
 from dealscope.operators.joins import broadcast_if_small
 from dealscope.operators.metrics import (DAY, FOUR_DISTINCT, LABELS_AND_CLIENTS,
-                                         SEVEN_DAYS, deal_metrics,
-                                         sliding_deal_metrics)
+                                         SEVEN_DAYS, VALUE_METRICS, deal_metrics,
+                                         merge_deal_metrics, partial_deal_metrics,
+                                         sliding_deal_metrics, window_columns)
 from dealscope.operators.shaping import (last_n_rows, newest_closed_window_start,
                                          rows_of_window)
 
@@ -99,13 +100,32 @@ def with_client_names(deals: DataFrame, names: DataFrame) -> DataFrame:
     return deals.join(right, deals["client"] == right["_address"], "inner").drop("_address")
 
 
+def by_client_name(deals: DataFrame, names: DataFrame, duration: str,
+                   with_hour: bool = False) -> DataFrame:
+    """Deal metrics per window and client name.
+
+    Deals are first reduced to one mergeable partial result per (window,
+    client); only those rows meet the name list (an address under k names
+    yields k rows), and the partials merge per (window, name). Distinct
+    clients are counted exactly, since the client is part of every partial.
+    """
+    sketched = ("approx_labels", "approx_providers", "approx_pairs")
+    partials = partial_deal_metrics(
+        deals, [F.window("messageTime", duration).alias("window"), "client"], sketched)
+    named = with_client_names(partials, names)
+    merged = merge_deal_metrics(named, ["window", "client_name"], sketched,
+                                exact={"approx_clients": F.count_distinct("client")})
+    hour = [utc_hour(F.col("window.start")).alias("hour")] if with_hour else []
+    return merged.select(*window_columns(), *hour, "client_name", *VALUE_METRICS,
+                         *FOUR_DISTINCT)
+
+
 def daily_by_client_name(deals: DataFrame, names: DataFrame) -> DataFrame:
-    return deal_metrics(with_client_names(deals, names), DAY, ["client_name"], FOUR_DISTINCT)
+    return by_client_name(deals, names, DAY)
 
 
 def hourly_by_client_name(deals: DataFrame, names: DataFrame) -> DataFrame:
-    return deal_metrics(with_client_names(deals, names), HOUR, ["client_name"],
-                        FOUR_DISTINCT, with_hour=True)
+    return by_client_name(deals, names, HOUR, with_hour=True)
 
 
 def samples(deals: DataFrame) -> DataFrame:
