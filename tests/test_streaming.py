@@ -139,3 +139,25 @@ def test_regional_appends_equal_batch_reports_on_closed_days(spark, tiny):
     # The table arrives as one file, so no row is late: every closed day
     # equals the batch report.
     assert got == want
+
+
+def test_production_job_latest_snapshots_equal_batch_reports(spark, tiny):
+    from dealscope import queries
+    from dealscope.sinks.files import read_snapshot
+    from dealscope.streaming import jobs
+    root = scratch_path(spark, "production")
+    outputs = jobs.production_job(spark, tiny, f"{root}/out", f"{root}/ck",
+                                  {"availableNow": True}, partitions=4)
+    for name, key in (("latest_power", "miner"), ("latest_geolite2", "ip"),
+                      ("latest_baidu", "ip"), ("latest_dht_addrs", "miner")):
+        streamed = {r[key]: (r["epoch"], r["timestamp"]) for r in
+                    read_snapshot(spark, outputs[name][0]).collect()}
+        batch = {r[key]: (r["epoch"], str(r["timestamp"])) for r in
+                 getattr(queries, name)(spark, tiny).collect()}
+        assert set(streamed) == set(batch), name
+        for k, (epoch, _) in batch.items():
+            assert streamed[k][0] == epoch, (name, k)
+    counts = {r.feed: r["count"] for r in
+              read_snapshot(spark, outputs["feed_record_counts"][0]).collect()}
+    batch_counts = {r.feed: r["count"] for r in queries.feed_record_counts(spark, tiny).collect()}
+    assert counts == {k: batch_counts[k] for k in counts}
