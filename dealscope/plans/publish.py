@@ -3,6 +3,8 @@ lists, CSV exports and the partition index."""
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -14,6 +16,7 @@ def _feed_doc(name: str, doc: DataFrame) -> DataFrame:
     return doc.select(F.lit(name).alias("feed"), "document")
 
 
+
 def publishable_miners(df: DataFrame) -> DataFrame:
     """Rows keyed by a provider ID: NULL keys and IDs not starting 'f0' drop."""
     return df.where(F.col("miner").startswith("f0"))
@@ -21,21 +24,23 @@ def publishable_miners(df: DataFrame) -> DataFrame:
 
 def latest_state_documents(published_at: Column, power: DataFrame, asks: DataFrame,
                            info: DataFrame, dht: DataFrame, geolite2: DataFrame,
-                           baidu: DataFrame) -> DataFrame:
+                           baidu: DataFrame, shards: int = 1) -> DataFrame:
     """One document per feed: {date, <name>: {key: record}}. Inputs are the
     latest-state tables. Records omit NULL fields except quotes; raw geo
-    answers are embedded as parsed JSON."""
+    answers are embedded as parsed JSON. ``shards`` > 1 splits each feed's
+    document by a hash of its key (one row per feed and shard)."""
     header = {"date": published_at}
+    document = partial(keyed_document, shards=shards)
     geo = geolite2.withColumn("geolite2", F.try_parse_json("geolite2"))
     bd = baidu.withColumn("baidu", F.try_parse_json("baidu"))
     docs = [
-        _feed_doc("power", keyed_document(publishable_miners(power), "miner", "miners", header)),
-        _feed_doc("asks", keyed_document(publishable_miners(asks), "miner", "miners", header,
-                                         keep_nulls=True)),
-        _feed_doc("info", keyed_document(publishable_miners(info), "miner", "miners", header)),
-        _feed_doc("dht", keyed_document(publishable_miners(dht), "miner", "miners", header)),
-        _feed_doc("geolite2", keyed_document(geo, "ip", "ipsGeoLite2", header)),
-        _feed_doc("baidu", keyed_document(bd, "ip", "ipsBaidu", header)),
+        _feed_doc("power", document(publishable_miners(power), "miner", "miners", header)),
+        _feed_doc("asks", document(publishable_miners(asks), "miner", "miners", header,
+                                   keep_nulls=True)),
+        _feed_doc("info", document(publishable_miners(info), "miner", "miners", header)),
+        _feed_doc("dht", document(publishable_miners(dht), "miner", "miners", header)),
+        _feed_doc("geolite2", document(geo, "ip", "ipsGeoLite2", header)),
+        _feed_doc("baidu", document(bd, "ip", "ipsBaidu", header)),
     ]
     out = docs[0]
     for d in docs[1:]:

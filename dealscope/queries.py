@@ -493,13 +493,13 @@ def _published_at(spark, data_dir):
 
 
 def latest_state_documents(spark: SparkSession, data_dir: str,
-                           published_at=None) -> DataFrame:
+                           published_at=None, shards: int = 1) -> DataFrame:
     """Latest-state JSON documents, one per feed."""
     at = F.lit(published_at) if published_at is not None else _published_at(spark, data_dir)
     return publish.latest_state_documents(
         at, latest_power(spark, data_dir), latest_asks(spark, data_dir),
         latest_provider_info(spark, data_dir), latest_dht_addrs(spark, data_dir),
-        latest_geolite2(spark, data_dir), latest_baidu(spark, data_dir))
+        latest_geolite2(spark, data_dir), latest_baidu(spark, data_dir), shards=shards)
 
 
 def window_documents(spark: SparkSession, data_dir: str, as_of=None) -> DataFrame:

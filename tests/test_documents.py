@@ -126,3 +126,16 @@ def test_series_by_name_and_day(spark, sf001):
         starts = [p.window_start for p in r.series]
         assert starts == sorted(starts)
     assert sum(p["count"] for r in rows for p in r.series) == hourly.agg(F.sum("count")).first()[0]
+
+
+def test_sharded_documents_hold_the_same_keys(spark, sf001):
+    whole = queries.latest_state_documents(spark, sf001).collect()
+    sharded = queries.latest_state_documents(spark, sf001, shards=3).collect()
+    names = {"power": "miners", "asks": "miners", "info": "miners", "dht": "miners",
+             "geolite2": "ipsGeoLite2", "baidu": "ipsBaidu"}
+    for feed, name in names.items():
+        keys = set(json.loads(next(r.document for r in whole if r.feed == feed))[name])
+        parts = [json.loads(r.document)[name] for r in sharded if r.feed == feed]
+        assert 1 <= len(parts) <= 3
+        merged = [k for p in parts for k in p]
+        assert len(merged) == len(set(merged)) and set(merged) == keys
