@@ -24,7 +24,8 @@ from pyspark.sql import functions as F
 from dealscope.llm.shared import row_key, saved
 
 BLOCK = 4096
-WHITE_SPACE = r"[\x20\x09-\x0D]+"
+#: Runs of white space other than a single space, which most words have between them.
+WHITE_SPACE = r"\x20[\x20\x09-\x0D]+|[\x09-\x0D][\x20\x09-\x0D]*"
 
 
 def normalised(text: Column) -> Column:
@@ -49,7 +50,8 @@ def in_order(distinct: DataFrame, *columns: str) -> DataFrame:
 def identities(docs: DataFrame, text: str) -> DataFrame:
     """Replace the text of each row by ``size`` (in blocks) and ``name``, its identity."""
     spark = docs.sparkSession
-    found = blocks(normalised(F.col(text)))
+    docs = docs.withColumn(text, normalised(F.col(text)))
+    found = blocks(F.col(text))
     distinct = docs.select(F.explode(found).alias("block")).distinct()
     for seed in count():
         keyed = in_order(distinct, "block").select(F.xxhash64(F.lit(seed), "block").alias("key"), "name")
@@ -57,7 +59,7 @@ def identities(docs: DataFrame, text: str) -> DataFrame:
         if names.count() == names.select("key").distinct().count():
             break
     kept = [c for c in docs.columns if c != text]
-    rows = saved(docs.select(*kept, F.sha2(normalised(F.col(text)), 256).alias("text_sha256"),
+    rows = saved(docs.select(*kept, F.sha2(text, 256).alias("text_sha256"),
                              F.transform(found, lambda b: F.xxhash64(F.lit(seed), b)).alias("keys"))
                  .withColumn("row", F.monotonically_increasing_id()), "block-keys")
     parts = saved(rows.select("row", F.size("keys").alias("size"), F.posexplode("keys").alias("at", "key"))
