@@ -67,11 +67,14 @@ def joined(spans: Column) -> Column:
     return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
 
 
+def count_kind(spans: Column, kind: str) -> Column:
+    return F.size(F.filter(spans, lambda s: s["kind"] == kind)).cast("long")
+
+
 def document_secrets(spark: SparkSession, folder: str) -> DataFrame:
     """Where documents hold credentials."""
     docs = table(spark, folder, "documents").select("doc_id", secrets.secret_spans(F.col("text")).alias("found"))
-    counts = (F.size(F.filter("found", lambda s, k=kind: s["kind"] == k)).cast("long").alias(f"n_{kind}")
-              for kind in ("assign", "access", "hex"))
+    counts = (count_kind(F.col("found"), kind).alias(f"n_{kind}") for kind in ("assign", "access", "hex"))
     known = F.filter("found", lambda s: s["kind"] != "novel")
     return docs.select("doc_id", *counts, F.sha2(joined(known), 256).alias("base_sha256"),
                        joined(F.col("found")).alias("spans"))
