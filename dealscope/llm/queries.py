@@ -9,8 +9,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dealscope.llm import (bpe, embeddings, exact_dedup, html_text, language, packing, secrets, simhash,
-                           url_filter)
+from dealscope.llm import (bpe, embeddings, exact_dedup, html_text, language, packing, repeats, secrets,
+                           simhash, url_filter)
 from dealscope.llm.shared import tokenizer_file
 
 #: Which hosts and paths are allowed or blocked before the character model judges.
@@ -89,3 +89,8 @@ def page_texts(spark: SparkSession, folder: str) -> DataFrame:
     """Main text of every web page."""
     return (html_text.extracted(table(spark, folder, "pages"))
             .withColumn("n_chars", F.length("text").cast("long")))
+
+
+def documents_without_repeats(spark: SparkSession, folder: str) -> DataFrame:
+    """Documents less all 200-byte strings that occur more than once."""
+    return repeats.without_repeats(table(spark, folder, "documents"))
