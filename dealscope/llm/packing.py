@@ -14,7 +14,7 @@ null keys are packed like any others; an empty table gives no pieces.
 
 from __future__ import annotations
 
-import re
+import json
 import zlib
 from collections.abc import Iterator
 from functools import lru_cache
@@ -22,56 +22,36 @@ from functools import lru_cache
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import tiktoken
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
 
+from dealscope.llm.bpe import byte_letters
 from dealscope.llm.shared import saved
 
 #: Length classes that patterns are made of; a class is a range of token counts.
 CLASSES = 256
 #: Pieces ranked by one task at a time.
 RANKED_PIECES = 20_000
-REMEMBERED_CHUNKS = 600_000
 #: Share by which the linear program may miss its optimum.
 TOLERANCE = 1e-3
-#: A space that ends a run of white space starts the next word; any other one
-#: makes a text's parts depend on each other.
-LOOSE_SPACE = re.compile(r" (?!\S)")
+#: How byte-level tokenizers split a text before merging.
+WORDS = (r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
 
 
-class ByteTokens(dict):
-    """Token ids of texts by a byte-level tokenizer that splits at spaces.
+@lru_cache(maxsize=2)
+def tokens(content: str) -> tiktoken.Encoding:
+    """A byte-level tokenizer's JSON file as an encoder that is fast on long texts.
 
-    Parts that start with their only space are encoded apart, and remembered.
+    Its ids rank the merges, which is all that the encoder needs.
     """
-
-    def __init__(self, content: str):
-        super().__init__()
-        self.tokenizer = Tokenizer.from_str(content)
-        self.tokenizer.no_truncation()
-        self.tokenizer.no_padding()
-        self.special = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
-
-    def whole(self, text: str) -> bytes:
-        return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
-
-    def __missing__(self, part: str) -> bytes:
-        self[part] = found = self.whole(" " + part)
-        return found
-
-    def encode(self, text: str) -> bytes:
-        if LOOSE_SPACE.search(text) or any(s in text for s in self.special):
-            return self.whole(text)
-        if len(self) > REMEMBERED_CHUNKS:
-            self.clear()
-        first, *rest = text.split(" ")
-        return self.whole(first) + b"".join([self[part] for part in rest])
-
-
-@lru_cache(maxsize=2)
-def tokens(content: str) -> ByteTokens:
-    return ByteTokens(content)
+    spec = json.loads(content)
+    byte = {letter: b for b, letter in byte_letters().items()}
+    ranks = {bytes(map(byte.__getitem__, token)): i for token, i in spec["model"]["vocab"].items()}
+    special = {t["content"]: t["id"] for t in spec["added_tokens"]}
+    for token in special:
+        ranks.pop(token.encode(), None)
+    return tiktoken.Encoding("byte-level", pat_str=WORDS, mergeable_ranks=ranks, special_tokens=special)
 
 
 def cut(spark: SparkSession, text: Column, tokenizer: str, length: int, end_id: int) -> Column:
@@ -84,7 +64,8 @@ def cut(spark: SparkSession, text: Column, tokenizer: str, length: int, end_id:
     def pieces(texts: pa.Array) -> pa.Array:
         encoder, offsets, rows = tokens(content.value), [0], []
         for text in texts:
-            ids = memoryview(encoder.encode(text.as_py() or "") + end)
+            ids = memoryview(
+                encoder.encode_to_numpy(text.as_py() or "", allowed_special="all").tobytes() + end)
             total = len(ids) // 4
             for start in range(0, total, length):
                 piece = ids[4 * start:4 * (start + length)]
