@@ -2,12 +2,12 @@
 
 A string of ``length`` bytes that occurs twice contains the same shorter strings
 in both places, and so the same anchor: the one of them whose checksum is
-smallest. Starts with a common anchor form a run. Runs are compared by anchor:
-where all runs of a repeated anchor are equal, every start in them repeats;
-where they differ, which happens at the ends of a repeat, the strings at each of
-their starts are compared on their own. No suffix has to be sorted, and nothing
-but checksums and positions is gathered from the corpus. Two strings count as
-equal if both their own and their anchors' 64-bit checksums agree.
+smallest. Starts with a common anchor form a run. Runs are compared by anchor: in
+equal ones every start repeats. Where runs of an anchor differ, which happens at
+the ends of a repeat, one of each kind is sent with its text, and the strings at
+all of its starts are compared. No suffix has to be sorted, and mostly checksums
+and positions are gathered from the corpus. Two strings count as equal if both
+their own and their anchors' 64-bit checksums agree.
 
 Null texts are empty. Texts shorter than ``length`` stay whole. Rows that repeat
 key and text are occurrences of their own, so that both lose what they share.
@@ -16,12 +16,14 @@ key and text are occurrences of their own, so that both lose what they share.
 from __future__ import annotations
 
 import hashlib
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from dealscope.llm.groups import in_units, whole_units
 from dealscope.llm.shared import row_key, saved
 
 #: Length of anchors, as a share of the strings that are compared.
@@ -91,6 +93,26 @@ def lists(found: list[np.ndarray], names: list[str]) -> pa.Array:
     return pa.ListArray.from_arrays(offsets, pa.StructArray.from_arrays(map(pa.array, columns), names))
 
 
+def repeated_starts(table: pa.Table, length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Row, start and size of the parts of runs whose strings occur twice in a unit."""
+    column = lambda name: table[name].to_numpy()
+    unit, size = column("unit"), column("size")
+    content = np.frombuffer(b"".join(table["text"].to_pylist()), "u1")
+    owner = np.repeat(np.arange(len(size)), size)
+    within = np.arange(len(owner)) - np.repeat(np.cumsum(size) - size, size)
+    at = within + np.repeat(np.cumsum(size - 1 + length) - (size - 1 + length), size)
+    sums = Checksums(content).at(at, at + length)
+    order = np.lexsort((sums, unit[owner]))
+    same = (sums[order][1:] == sums[order][:-1]) & (unit[owner[order]][1:] == unit[owner[order]][:-1])
+    twice = np.zeros(len(order), bool)
+    twice[order[1:][same]] = twice[order[:-1][same]] = True
+    found = np.flatnonzero(twice)
+    first = np.flatnonzero((np.diff(found, prepend=-2) != 1) | (np.diff(owner[found], prepend=-1) != 0))
+    begin = found[first]
+    return (column("row")[owner[begin]], column("start")[owner[begin]] + within[begin],
+            np.diff(first, append=len(found)))
+
+
 def without_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text", length: int = 200) -> DataFrame:
     """What is left of each document's bytes, and how many were removed in how many runs."""
     docs = docs.select(F.col(key).alias("doc_id"), F.col(text).alias("text"),
@@ -100,17 +122,18 @@ def without_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text", le
     def all_runs(texts: pa.Array) -> pa.Array:
         return lists([runs(as_bytes(t), length) for t in texts], ["anchor", "sum", "start", "size"])
 
-    @F.arrow_udf("array<struct<anchor:bigint,sum:bigint,start:bigint>>")
-    def strings(texts: pa.Array, uneven: pa.Array) -> pa.Array:
+    @F.arrow_udf("array<binary>")
+    def cut(texts: pa.Array, parts: pa.Array) -> pa.Array:
         found = []
-        for value, parts in zip(texts, uneven, strict=True):
-            content, tables = as_bytes(value), [np.zeros((3, 0), "i8")]
-            for anchor, start, size in ((p["anchor"], p["start"], p["size"]) for p in parts.as_py()):
-                at = np.arange(size)
-                sums = Checksums(content[start:start + size - 1 + length]).at(at, at + length)
-                tables.append(np.stack([np.full(size, anchor), sums.view("i8"), at + start]))
-            found.append(np.concatenate(tables, axis=1))
-        return lists(found, ["anchor", "sum", "start"])
+        for value, part in zip(texts, parts, strict=True):
+            content = (value.as_py() or "").encode()
+            found.append([content[p["start"]:p["start"] + p["size"] - 1 + length] for p in part.as_py()])
+        return pa.array(found, pa.list_(pa.binary()))
+
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for table in whole_units(batches):
+            yield pa.RecordBatch.from_arrays(
+                [*map(pa.array, repeated_starts(table, length))], ["row", "start", "size"])
 
     @F.arrow_udf("struct<n_removed:bigint,n_spans:bigint,kept_sha256:string>")
     def removed(texts: pa.Array, repeats: pa.Array) -> pa.Array:
@@ -130,16 +153,21 @@ def without_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text", le
             ["n_removed", "n_spans", "kept_sha256"])
 
     found = docs.select("row", F.explode(all_runs("text")).alias("r")).select("row", "r.*")
-    anchors = (found.groupBy("anchor").agg(F.count("*").alias("n"), (F.min("sum") == F.max("sum")).alias("even"))
-               .where("n > 1").select("anchor", "even"))
-    shared = saved(found.drop("sum").join(anchors, "anchor"), "repeated-anchors")
-    uneven = (shared.where("not even").groupBy("row")
-              .agg(F.collect_set(F.struct("anchor", "start", "size")).alias("parts")))
-    single = saved(docs.join(uneven, "row").select("row", F.explode(strings("text", "parts")).alias("s"))
-                   .select("row", "s.*"), "strings")
-    twice = single.groupBy("anchor", "sum").count().where("count > 1").drop("count")
-    again = single.join(twice, ["anchor", "sum"]).select("row", "start", F.lit(1).cast("long").alias("size"))
-    repeats = (shared.where("even").select("row", "start", "size").union(again)
+    anchors = saved(found.groupBy("anchor").agg(F.count("*").alias("n"), (F.min("sum") == F.max("sum")).alias("even"))
+                    .where("n > 1").select("anchor", "even"), "anchors")
+    shared = saved(found.join(anchors, "anchor"), "repeated-anchors")
+    place = F.struct("row", "start", "size")
+    kinds = saved(shared.where("not even").groupBy("anchor", "sum")
+                  .agg(F.count("*").alias("n"), F.min(place).alias("first")), "uneven-runs")
+    parts = (kinds.select("anchor", "first.*").groupBy("row")
+             .agg(F.collect_list(F.struct("anchor", "start", "size")).alias("parts")))
+    texts = docs.join(parts, "row")
+    sent = texts.select("row", F.explode(F.arrays_zip("parts", cut("text", "parts").alias("text"))).alias("p")).select(
+        "row", "p.parts.*", "p.text")
+    ends = in_units(sent, "anchor", "row").mapInArrow(compare, "row long, start long, size long")
+    whole = shared.where("not even").join(kinds.where("n > 1").select("anchor", "sum"), ["anchor", "sum"])
+    repeats = (shared.where("even").select("row", "start", "size")
+               .union(whole.select("row", "start", "size")).union(ends)
                .groupBy("row").agg(F.collect_set(F.struct("start", "size")).alias("repeats")))
     return (docs.join(repeats, "row", "left")
             .select("doc_id", F.octet_length(F.coalesce("text", F.lit(""))).cast("long").alias("n_bytes"),
