@@ -21,9 +21,13 @@ def _col(c: str | Column) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+# Plain and scientific decimal numbers; casting alone also takes 'NaN' or '1d'.
+_DECIMAL = r"^\s*[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?\s*$"
+
+
 def as_double(c: str | Column) -> Column:
-    """Numeric text as a double; NULL when the text is not a number."""
-    return _col(c).try_cast("double")
+    """Numeric text as a double; NULL when the text is not a decimal number."""
+    return F.when(_col(c).rlike(_DECIMAL), _col(c).try_cast("double"))
 
 
 def utc_date(ts: str | Column) -> Column:
@@ -72,4 +76,4 @@ def chain_epoch_of(ts: str | Column) -> Column:
 
 def id_number(miner: str | Column) -> Column:
     """Numeric part of a provider ID ('f0' + digits) as a long, NULL if not numeric."""
-    return F.substring(_col(miner), 3, 1 << 20).try_cast("long")
+    return F.substring(_col(miner), 3, (1 << 31) - 1).try_cast("long")

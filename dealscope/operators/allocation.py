@@ -17,7 +17,6 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from dealscope.operators.joins import broadcast_if_small
 
 # Bridge kinds: provider location, country/state/province, and their
 # synthetic counterparts inferred from funding wallets.
@@ -46,12 +45,11 @@ def join_locations(facts: DataFrame, bridge_rows: DataFrame, provider_col: str,
 
     Adds ``bridge``, ``region`` ('none' when unmatched or NULL) and
     ``num_regions``. The bridge side holds one row per (provider, location),
-    a dimension; it is broadcast when its size check passes.
+    a dimension.
     """
     right = (bridge_rows.select(
         F.col("bridge").alias("_bridge"), F.col("miner").alias("_miner"),
         F.col("region").alias("_region"), F.col("numRegions").alias("num_regions")))
-    right = broadcast_if_small(right)
     tagged = tag_bridge_kinds(facts, kinds)
     joined = tagged.join(
         right,

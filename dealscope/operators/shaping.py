@@ -7,6 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from dealscope.session import scratch_path
+
 
 def last_n_rows(df: DataFrame, order: Sequence[str], n: int) -> DataFrame:
     """The last ``n`` rows in ascending ``order`` (NULLs first), returned
@@ -54,9 +56,10 @@ def numbered(df: DataFrame, order: Sequence[Column], name: str = "position",
              partitions: int | None = None) -> DataFrame:
     """Number rows from 1 in ``order`` without gathering them in one task.
 
-    Rows are range-partitioned and sorted; each partition numbers its own
-    rows in the same stage, and a running total of partition sizes (one row
-    per partition, so safe to broadcast) gives every partition its offset.
+    Rows are range-partitioned, sorted and written once to the scratch folder,
+    numbered within their partition; a running total of partition sizes (one row
+    per partition, so safe to broadcast) gives every partition its offset. Both
+    steps read the same files, so they agree on where each partition ends.
     """
     n = partitions or df.sparkSession.sparkContext.defaultParallelism
     part = F.spark_partition_id()
@@ -64,6 +67,9 @@ def numbered(df: DataFrame, order: Sequence[Column], name: str = "position",
               .withColumn("_part", part)
               .withColumn("_local", F.monotonically_increasing_id()
                           - F.shiftleft(part.cast("long"), 33) + 1))
+    path = scratch_path(df.sparkSession, "numbered")
+    ranged.write.parquet(path)
+    ranged = df.sparkSession.read.schema(ranged.schema).parquet(path)
     sizes = ranged.groupBy("_part").agg(F.count(F.lit(1)).alias("_size"))
     before = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
     offsets = sizes.select("_part", F.coalesce(F.sum("_size").over(before), F.lit(0))

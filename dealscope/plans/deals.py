@@ -12,7 +12,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from dealscope.functions.columns import utc_date, utc_hour
-from dealscope.operators.joins import broadcast_if_small
 from dealscope.operators.metrics import (DAY, FOUR_DISTINCT, LABELS_AND_CLIENTS,
                                          SEVEN_DAYS, VALUE_METRICS, deal_metrics,
                                          merge_deal_metrics, partial_deal_metrics,
@@ -94,9 +93,9 @@ def daily_by_pair_verified(deals: DataFrame) -> DataFrame:
 def with_client_names(deals: DataFrame, names: DataFrame) -> DataFrame:
     """Inner join on client = address: unnamed clients drop out, and an
     address listed under k names yields k rows. The name list is a hand-kept
-    dimension, broadcast when its size check passes."""
-    right = broadcast_if_small(names.select(
-        F.col("clientName").alias("client_name"), F.col("address").alias("_address")))
+    dimension."""
+    right = names.select(F.col("clientName").alias("client_name"),
+                         F.col("address").alias("_address"))
     return deals.join(right, deals["client"] == right["_address"], "inner").drop("_address")
 
 

@@ -69,11 +69,11 @@ def providers_in_id_order(power: DataFrame) -> DataFrame:
 def claims_with_event_time(claims: DataFrame) -> DataFrame:
     """Claims with the time their height starts and its UTC date; a height
     before chain genesis fails the job."""
-    checked = F.when(F.col("height") < 0,
-                     F.raise_error(F.lit("power claim height before chain genesis"))
-                     ).otherwise(F.col("height"))
-    timed = claims.withColumn("height", checked).withColumn(
-        "event_time", chain_time("height"))
+    # A filter is kept whatever columns are read later, so even a count fails.
+    valid = F.when(F.col("height") < 0,
+                   F.raise_error(F.lit("power claim height before chain genesis"))
+                   .cast("boolean")).otherwise(True)
+    timed = claims.where(valid).withColumn("event_time", chain_time("height"))
     return timed.select("height", "miner_id", "raw_byte_power", "quality_adj_power",
                         "event_time", utc_date("event_time").alias("date"))
 

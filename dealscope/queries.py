@@ -13,13 +13,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from dealscope.functions.columns import chain_time
 from dealscope.plans import deals as deal_plans
 from dealscope.plans import network, publish, regions
 from dealscope.plans import power as power_plans
 from dealscope.session import scratch_path
-from dealscope.sinks.files import (VERSION_KEY, new_version, publish_changes,
+from dealscope.sinks.files import (CSV_READ, VERSION_KEY, folder_key, new_version, publish_changes,
                                    read_published, read_snapshot, snapshot_versions,
-                                   write_csv, write_partitioned, write_snapshot,
+                                   write_archive, write_csv, write_partitioned, write_snapshot,
                                    write_version)
 from dealscope.sources import readers
 from dealscope.sources.feeds import read_feed
@@ -99,7 +100,8 @@ def read_power_claims(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def claims_with_event_time(spark: SparkSession, data_dir: str) -> DataFrame:
     """Power claims with their chain time and UTC date; fails before genesis."""
-    return power_plans.claims_with_event_time(_feed(spark, data_dir, "power_claims"))
+    claims = readers.power_claims(spark, data_dir).withColumnRenamed("miner", "miner_id")
+    return power_plans.claims_with_event_time(claims)
 
 
 # --- deal metrics -----------------------------------------------------------
@@ -304,13 +306,15 @@ def power_claim_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def power_history_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Backfilled daily power, written as one power-feed folder per boundary
-    epoch (``boundary=<epoch>``) and read back."""
+    """Backfilled daily power, written with the power feed's columns in one
+    folder per boundary epoch (``boundary=<epoch>``) and read back."""
     rows = power_plans.history_backfill(readers.power_claims(spark, data_dir, with_line=True))
     out = scratch_path(spark, "power_history_backfill")
-    write_partitioned(rows.withColumn("boundary", F.col("epoch")), out, ["boundary"])
-    back = spark.read.schema(rows.schema).json(out)
-    return back.select(*rows.columns)
+    feed = rows.select("epoch", "timestamp", "miner", F.col("raw_byte_power").alias("rawBytePower"),
+                       F.col("quality_adj_power").alias("qualityAdjPower"))
+    write_partitioned(feed.withColumn("boundary", F.col("epoch")), out, ["boundary"])
+    back = spark.read.schema(feed.schema).json(out).select(*feed.columns)
+    return back.toDF(*rows.columns)
 
 
 def provider_daily_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -415,23 +419,25 @@ def provider_location_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def build_location_bridge(spark: SparkSession, data_dir: str,
-                          version: int | None = None) -> DataFrame:
-    """Provider-to-country bridge, written once as version ``version``
-    (default: the newest address scan epoch) and read back."""
+                          version: int | None = None, root: str | None = None) -> DataFrame:
+    """Provider-to-country bridge, written once under ``root`` (default: a new
+    scratch folder) as version ``version`` (default: the newest address scan
+    epoch) and read back."""
     ips = _feed(spark, data_dir, "multiaddr_ips")
     bridge = network.location_bridge(ips, _feed(spark, data_dir, "geolite2_lookups"))
     if version is None:
         version = ips.agg(F.max("epoch")).first()[0] or 0
-    root = scratch_path(spark, "location_bridge")
-    path = write_version(bridge, root, version, "region")
-    return spark.read.schema(bridge.schema).json(path)
+    root = root or scratch_path(spark, "location_bridge")
+    write_version(bridge.withColumnRenamed("num_regions", "numRegions"), root, version, "region")
+    return readers.read_latest_snapshot(spark, root, "region").select(
+        "miner", "region", F.col("numRegions").alias("num_regions"))
 
 
 def archive_ip_lookups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every geolocation answer, archived by (ip, date) and read back."""
     rows = network.ip_lookup_archive_rows(_feed(spark, data_dir, "geolite2_lookups"),
                                           _feed(spark, data_dir, "baidu_lookups"))
-    out = write_partitioned(rows, scratch_path(spark, "ip_archive"), ["ip", "date"])
+    out = write_archive(rows, scratch_path(spark, "ip_archive"), ["ip", "date"])
     return spark.read.schema(rows.schema).json(out).select(*rows.columns)
 
 
@@ -440,7 +446,7 @@ def archive_raw_deals(spark: SparkSession, data_dir: str,
     """Enriched raw deals archived by (date, provider) — or (date, hour),
     (date, client) — and read back."""
     rows = _raw_deal_rows(spark, data_dir, with_hour="hour" in partition_by)
-    out = write_partitioned(rows, scratch_path(spark, "deal_archive"), list(partition_by))
+    out = write_archive(rows, scratch_path(spark, "deal_archive"), list(partition_by))
     back = spark.read.schema(rows.schema).json(out)
     return back.select(*[c for c in rows.columns if c != "hour"])
 
@@ -457,9 +463,11 @@ def read_report_partitions(spark: SparkSession, data_dir: str, date_from=None,
     """Archive raw deals by (date, provider), then read them back with key
     columns recovered from folder names; a date range prunes folders."""
     rows = _raw_deal_rows(spark, data_dir)
-    out = write_partitioned(rows, scratch_path(spark, "report_partitions"),
-                            ["date", "provider"])
-    return readers.read_results(spark, out, "json", date_from, date_to, schema=rows.schema)
+    keyed = rows.withColumn("by_provider", folder_key(rows, "provider"))
+    out = write_partitioned(keyed, scratch_path(spark, "report_partitions"),
+                            ["date", "by_provider"])
+    found = readers.read_results(spark, out, "json", date_from, date_to, schema=rows.schema)
+    return found.select(*rows.columns)
 
 
 def archive_replay_selection(spark: SparkSession, data_dir: str,
@@ -541,21 +549,22 @@ def deals_daily_csv_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily provider metrics as one CSV file with one header, read back."""
     rows = publish.daily_csv_rows(deals_daily_by_provider_verified(spark, data_dir))
     path = write_csv(rows, scratch_path(spark, "deals_daily_csv"), single_file=True)
-    return spark.read.schema(rows.schema).option("header", "true").csv(path)
+    return spark.read.schema(rows.schema).options(**CSV_READ).csv(path)
 
 
 def power_daily_csv_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily provider power as one CSV file with one header, read back."""
     rows = power_plans.daily_csv_rows(power_daily(spark, data_dir))
     path = write_csv(rows, scratch_path(spark, "power_daily_csv"), single_file=True)
-    return spark.read.schema(rows.schema).option("header", "true").csv(path)
+    return spark.read.schema(rows.schema).options(**CSV_READ).csv(path)
 
 
-def client_name_series_export(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per-name daily series, one folder per client name (only names present
-    in the run are rewritten), read back."""
+def client_name_series_export(spark: SparkSession, data_dir: str,
+                              root: str | None = None) -> DataFrame:
+    """Per-name daily series, one folder per client name, read back. Under a
+    lasting ``root`` only names whose series changed are written again."""
     series = publish.client_name_series(deals_daily_by_client_name(spark, data_dir))
-    root = scratch_path(spark, "client_series")
+    root = root or scratch_path(spark, "client_series")
     publish_changes(series, root, "client_name")
     return read_published(spark, root, "client_name", series.schema).select(
         "client_name", "series")
@@ -619,7 +628,10 @@ def deal_region_totals_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     deals = readers.deals(spark, data_dir, streaming=True)
     jobs.deal_region_streams(deals, _bridges(spark, data_dir), run, appends=False)
     wait_all(list(run.queries.values()), drain=True)
-    return read_snapshot(spark, f"{out}/data/deal_region_totals").select(
+    # Without a schema a column of NULLs would be missing.
+    schema = ("bridge string, date date, region string, deals long, providers long, "
+              "piece_size double, lifetime_value double")
+    return read_snapshot(spark, f"{out}/data/deal_region_totals", schema=schema).select(
         "bridge", F.col("date").cast("date").alias("date"), "region",
         F.col("deals").cast("long").alias("deals"),
         F.col("providers").cast("long").alias("providers"),
@@ -679,17 +691,23 @@ def multiaddr_ip_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Combine and resolve addresses, keep new or changed rows, and write them
     once as a new address-IP feed version named by its epoch; read back."""
     delta = multiaddr_ips_delta(spark, data_dir)
+    computed = scratch_path(spark, "multiaddr_ips_delta")
+    delta.write.parquet(computed)
+    delta = spark.read.schema(delta.schema).parquet(computed)
     version = delta.agg(F.max("epoch")).first()[0] or 0
+    feed = delta.select("epoch", chain_time("epoch").alias("timestamp"), "miner", "maddr",
+                        F.col("peer_id").alias("peerId"), "ip", "chain", "dht")
     root = scratch_path(spark, "multiaddr_ips_versions")
-    path = write_version(delta, root, version, "multiaddr_ips")
-    return spark.read.schema(delta.schema).json(path)
+    path = write_version(feed, root, version, "multiaddr_ips")
+    return (spark.read.schema(feed.schema).json(path).withColumnRenamed("peerId", "peer_id")
+            .select(*delta.columns))
 
 
-def publish_feeds_job(spark: SparkSession, data_dir: str) -> DataFrame:
+def publish_feeds_job(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Write every published document and CSV feed under one folder: each
     document as a new complete snapshot version, each CSV as one new file,
     and per-client series only for names whose series changed."""
-    root = scratch_path(spark, "published")
+    root = root or scratch_path(spark, "published")
     feeds = {
         "latest_state_documents": latest_state_documents(spark, data_dir),
         "window_documents": window_documents(spark, data_dir),

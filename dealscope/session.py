@@ -57,8 +57,7 @@ def checkpoint_root(spark: SparkSession) -> str:
             "(HDFS, S3, ...) visible to every executor")
     folder = tempfile.mkdtemp(prefix="dealscope-checkpoints-")
     spark.sparkContext.setCheckpointDir(folder)
-    spark.conf.set("spark.checkpoint.dir", folder)
-    return folder
+    return spark.sparkContext.getCheckpointDir().rstrip("/")
 
 
 def scratch_path(spark: SparkSession, name: str) -> str:

@@ -21,6 +21,16 @@ from pyspark.sql import types as T
 from dealscope.sources.feeds import _hadoop_path, path_exists
 
 
+# Text files keep whole timestamps; Spark's default format cuts them to milliseconds.
+MICROSECONDS = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
+
+# CSV keeps spaces around values. An empty field is NULL and a quoted empty one
+# is empty text, so no value may be taken for NULL when reading.
+CSV_TEXT = {"header": "true", "ignoreLeadingWhiteSpace": "false",
+            "ignoreTrailingWhiteSpace": "false"}
+CSV_READ = {**CSV_TEXT, "nullValue": "\0"}
+
+
 def write_partitioned(df: DataFrame, path: str, partition_by: Sequence[str],
                       fmt: str = "json", mode: str = "append") -> str:
     """Write ``df`` under ``path`` with one folder per value of
@@ -29,7 +39,7 @@ def write_partitioned(df: DataFrame, path: str, partition_by: Sequence[str],
     if mode not in ("append", "errorifexists"):
         raise ValueError("partitioned writes only add files")
     (df.hint("rebalance", *partition_by).write.format(fmt).mode(mode)
-     .partitionBy(*partition_by).save(path))
+     .option("timestampFormat", MICROSECONDS).partitionBy(*partition_by).save(path))
     return path
 
 
@@ -38,7 +48,8 @@ def write_csv(df: DataFrame, path: str, single_file: bool = False) -> str:
     (already aggregated) rows to one writer task after the upstream work has
     run in parallel."""
     out = df.repartition(1) if single_file else df
-    out.write.mode("errorifexists").option("header", "true").csv(path)
+    (out.write.mode("errorifexists").options(**CSV_TEXT)
+     .option("timestampFormat", MICROSECONDS).csv(path))
     return path
 
 
@@ -102,7 +113,7 @@ def publish_changes(df: DataFrame, root: str, key: str, fmt: str = "json") -> st
             same = term if same is None else same & term
         changed = df.join(old, same, "left_anti")
     path = f"{root.rstrip('/')}/{VERSION_KEY}={new_version()}"
-    keyed = changed.withColumn(f"by_{key}", folder_key(key))
+    keyed = changed.withColumn(f"by_{key}", folder_key(changed, key))
     write_partitioned(keyed, path, [f"by_{key}"], fmt, mode="errorifexists")
     return path
 
@@ -150,19 +161,23 @@ DEAL_SAMPLE_LAYOUTS = (
 )
 
 
-# Folder names are limited to 255 bytes; longer text keys (free-text labels
-# run to kilobytes) are named by their SHA-256 digest instead.
-MAX_FOLDER_KEY_BYTES = 100
+def folder_key(df: DataFrame, c: str):
+    """A partition value that fits in a folder name, whose limit is 255 bytes.
 
-
-def folder_key(c: str):
-    """A partition value that always fits in a folder name: short text as is,
-    long text as its digest. The rows keep the full value."""
+    Text of any length is named by its first characters and a digest, which
+    also keeps '' and NULL apart; other values are named as they are. The rows
+    keep the full value."""
     col = F.col(c)
-    if c not in ("label", "client", "provider"):
+    if not isinstance(df.schema[c].dataType, T.StringType):
         return col
-    return F.when(F.octet_length(col) <= MAX_FOLDER_KEY_BYTES, col).otherwise(
-        F.concat(F.lit("sha256-"), F.sha2(col, 256)))
+    return F.concat(F.substring(F.regexp_replace(col, r"[^\w.-]", "_"), 1, 40), F.lit("-"),
+                    F.substring(F.sha2(col, 256), 1, 32))
+
+
+def write_archive(df: DataFrame, path: str, keys: Sequence[str], fmt: str = "json") -> str:
+    """Write rows with all their columns, in a folder ``by_<key>`` per key."""
+    keyed = df.select("*", *[folder_key(df, c).alias(f"by_{c}") for c in keys])
+    return write_partitioned(keyed, path, [f"by_{c}" for c in keys], fmt)
 
 
 def write_layouts(df: DataFrame, root: str, layouts=DEAL_SAMPLE_LAYOUTS,
@@ -172,7 +187,5 @@ def write_layouts(df: DataFrame, root: str, layouts=DEAL_SAMPLE_LAYOUTS,
     paths = []
     for layout in layouts:
         path = f"{root.rstrip('/')}/{'_'.join(layout)}"
-        keyed = df.select("*", *[folder_key(c).alias(f"by_{c}") for c in layout])
-        write_partitioned(keyed, path, [f"by_{c}" for c in layout], fmt)
-        paths.append(path)
+        paths.append(write_archive(df, path, layout, fmt))
     return paths
