@@ -34,6 +34,8 @@ SHARED = 6.0
 #: Vectors that pass a filter on average.
 FILTER_ROWS = 60
 BLOCKS = 2
+#: Filters of few directions depend on each other, and miss the same pairs.
+LEAST_DIRECTIONS = 40
 
 
 def code(total: int, dimensions: int, similarity: float) -> tuple[np.ndarray, float]:
@@ -46,7 +48,7 @@ def code(total: int, dimensions: int, similarity: float) -> tuple[np.ndarray, fl
     above = threshold + rng.exponential(1 / (threshold * dimensions), 100_000)
     other = similarity * above + np.sqrt(1 - similarity ** 2) * rng.standard_normal(100_000) / np.sqrt(dimensions)
     filters = SHARED / (share * max((other > threshold).mean(), 1e-3))
-    each = int(np.ceil(filters ** (1 / BLOCKS)))
+    each = max(LEAST_DIRECTIONS, int(np.ceil(filters ** (1 / BLOCKS))))
     directions = rng.standard_normal((BLOCKS, each, -(-dimensions // BLOCKS)))
     return directions / np.linalg.norm(directions, axis=2, keepdims=True) / np.sqrt(BLOCKS), threshold
 
