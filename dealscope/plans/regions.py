@@ -10,13 +10,14 @@ allocated size and value add up to the total.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from dealscope.functions.columns import utc_date
 from dealscope.operators.metrics import sketch_input
-from dealscope.operators.allocation import (BRIDGE_KINDS, allocated, join_locations,
+from dealscope.operators.allocation import (BRIDGE_KINDS, NO_REGION, allocated, join_locations,
                                             split_count)
+from dealscope.session import checkpoint_root
 
 ORDER = ("bridge", "date", "region")
 
@@ -163,3 +164,86 @@ def daily_overview(deal_tot: DataFrame, power_tot: DataFrame) -> DataFrame:
     p = power_tot.select(*ORDER, "miners", "split_count", "raw_byte_power",
                          "quality_adj_power")
     return d.join(p, list(ORDER), "full_outer")
+
+
+def regions_above(hierarchy: DataFrame) -> DataFrame:
+    """Per (bridge, code): ``reached``, the set of the code itself and every
+    code above it. ``hierarchy`` holds one version per bridge.
+
+    Each step joins the known paths with themselves, so paths double in length
+    until none is new; loops and several parents only repeat known pairs.
+    """
+    checkpoint_root(hierarchy.sparkSession)
+    paths = (hierarchy.where("code IS NOT NULL AND parent IS NOT NULL")
+             .select("bridge", "code", F.col("parent").alias("above")).distinct().checkpoint())
+    known, found = -1, paths.count()
+    while found > known:
+        onward = paths.select("bridge", F.col("code").alias("above"), F.col("above").alias("next"))
+        longer = paths.join(onward, ["bridge", "above"]).select(
+            "bridge", "code", F.col("next").alias("above"))
+        paths = paths.union(longer).distinct().checkpoint()
+        known, found = found, paths.count()
+    above = paths.groupBy("bridge", "code").agg(F.collect_set("above").alias("above"))
+    return above.select("bridge", "code",
+                        F.array_union(F.array("code"), F.col("above")).alias("reached"))
+
+
+def hierarchy_totals(splits: DataFrame, hierarchy: DataFrame) -> DataFrame:
+    """Per (bridge, date, code): providers and allocated size and value of a
+    location and everything below it. Synthetic bridges use the hierarchy of
+    the bridge they stand in for; unlisted locations count for themselves."""
+    above = regions_above(hierarchy).select(F.col("bridge").alias("_kind"),
+                                            F.col("code").alias("_code"), "reached")
+    kind = F.regexp_replace(splits["bridge"], "^syn_", "")
+    joined = splits.join(above, (kind == above["_kind"]) & (splits["region"] == above["_code"]),
+                         "left")
+    spread = joined.withColumn("code", F.explode(F.coalesce("reached", F.array("region"))))
+    amounts = [F.sum(c).alias(c) for c in ("piece_size", "lifetime_value")]
+    return (spread.groupBy("bridge", "date", "code", "provider").agg(*amounts)
+            .groupBy("bridge", "date", "code").agg(F.count("provider").alias("providers"), *amounts))
+
+
+def restated_totals(deals: DataFrame, bridges: DataFrame) -> DataFrame:
+    """Per (bridge, version, date, region): deal totals with that version's
+    locations, and the allocated size under the bridge's version before.
+
+    Providers listed in a version meet its rows by provider. The others fall
+    into 'none'; they are summed per day and set of versions that lack them,
+    and only these sums are repeated for each version.
+    """
+    days = _provider_days(deals)
+    versions = bridges.select("bridge", "version").distinct()
+    version = F.struct("bridge", "version")
+    located = bridges.select("bridge", "version", F.col("miner").alias("provider"),
+                             F.coalesce("region", F.lit(NO_REGION)).alias("region"),
+                             F.col("numRegions").alias("num_regions"))
+    listed = (days.join(located, "provider")
+              .groupBy("bridge", "version", "date", "region", "provider")
+              .agg(F.sum("n").alias("deals"), F.sum(allocated("size")).alias("piece_size"))
+              .withColumn("providers", F.lit(1)).drop("provider"))
+
+    known = (bridges.where("miner IS NOT NULL").groupBy(F.col("miner").alias("provider"))
+             .agg(F.collect_set(version).alias("known")))
+    every = versions.agg(F.sort_array(F.collect_list(version))).scalar()
+    lacking = F.when(F.col("known").isNull(), every).otherwise(F.array_except(every, F.col("known")))
+    unlisted = (days.join(known, "provider", "left").groupBy("date", lacking.alias("lacking"))
+                .agg(F.sum("n").alias("deals"), F.count("provider").alias("providers"),
+                     F.sum("size").alias("piece_size"))
+                .withColumn("in", F.explode("lacking"))
+                .select("in.*", "date", F.lit(NO_REGION).alias("region"), "deals", "providers",
+                        "piece_size"))
+
+    keys = ["bridge", "version", "date", "region"]
+    sums = ("deals", "providers", "piece_size")
+    totals = listed.unionByName(unlisted).groupBy(*keys).agg(*[F.sum(c).alias(c) for c in sums])
+    following = versions.select("bridge", "version", F.lead("version").over(
+        Window.partitionBy("bridge").orderBy("version")).alias("next"))
+    both = totals.join(following, ["bridge", "version"]).withColumn("as", F.explode(F.array(
+        F.struct(F.col("version").alias("v"), *sums, F.lit(None).cast("double").alias("before")),
+        F.struct(F.col("next").alias("v"), *[F.lit(None).cast("long").alias(c) for c in sums[:2]],
+                 F.lit(None).cast("double").alias("piece_size"),
+                 F.col("piece_size").alias("before")))))
+    return (both.where("as.v IS NOT NULL")
+            .groupBy("bridge", F.col("as.v").alias("version"), "date", "region")
+            .agg(*[F.max(f"as.{c}").alias(c) for c in sums],
+                 F.max("as.before").alias("previous_piece_size")))

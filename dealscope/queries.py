@@ -14,8 +14,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dealscope.functions.columns import chain_time
+from dealscope.operators.allocation import latest_bridges
 from dealscope.plans import deals as deal_plans
-from dealscope.plans import network, publish, regions
+from dealscope.plans import network, publish, regions, storage
 from dealscope.plans import power as power_plans
 from dealscope.session import scratch_path
 from dealscope.sinks.files import (CSV_READ, VERSION_KEY, folder_key, new_version, publish_changes,
@@ -486,6 +487,37 @@ def archive_replay_selection(spark: SparkSession, data_dir: str,
     return scans.orderBy("epoch", "feed")
 
 
+# --- storage and restated history -----------------------------------------------
+
+def active_storage_daily(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Data under active deals on each UTC day, past and still to come, by
+    verified flag."""
+    return storage.active_daily(_feed(spark, data_dir, "deals"))
+
+
+def client_storage_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How each client spreads its data over pieces, providers and places."""
+    places = readers.newest_bridge_rows(spark, data_dir).where("bridge = 'csp'")
+    return storage.client_audit(_feed(spark, data_dir, "deals"),
+                                _feed(spark, data_dir, "client_names"), places)
+
+
+def deal_hierarchy_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily regional deal totals summed up the region hierarchy."""
+    hierarchy = latest_bridges(_feed(spark, data_dir, "region_hierarchy"))
+    return regions.hierarchy_totals(deal_region_splits(spark, data_dir), hierarchy)
+
+
+def region_version_restatement(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Regional deal totals under every bridge version, beside the version
+    before. Each version is first written to its own folder and read back."""
+    bridges = _feed(spark, data_dir, "region_bridges")
+    path = write_partitioned(bridges, scratch_path(spark, "bridge_versions"),
+                             ["bridge", "version"])
+    versions = spark.read.schema(bridges.schema).json(path)
+    return regions.restated_totals(_deals(spark, data_dir), versions)
+
+
 # --- published feeds ----------------------------------------------------------
 
 def _published_at(spark, data_dir):

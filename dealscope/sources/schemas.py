@@ -142,6 +142,35 @@ POWER_CLAIMS = T.StructType([
     T.StructField("quality_adj_power", T.DoubleType()),
 ])
 
+# Places of providers, versioned like the bridges.
+PROVIDER_LOCATIONS = T.StructType([
+    T.StructField("bridge", T.StringType()),
+    T.StructField("version", T.LongType()),
+    T.StructField("miner", T.StringType()),
+    T.StructField("region", T.StringType()),
+    T.StructField("country", T.StringType()),
+    T.StructField("stateProvince", T.StringType()),
+    T.StructField("city", T.StringType()),
+    T.StructField("long", T.FloatType()),
+    T.StructField("lat", T.FloatType()),
+])
+
+# Location codes and the codes above them, versioned like the bridges.
+REGION_HIERARCHY = T.StructType([
+    T.StructField("bridge", T.StringType()),
+    T.StructField("version", T.LongType()),
+    T.StructField("code", T.StringType()),
+    T.StructField("name", T.StringType()),
+    T.StructField("parent", T.StringType()),
+])
+
+WALLET_TRANSFERS = T.StructType([
+    T.StructField("height", T.LongType()),
+    T.StructField("fromAddress", T.StringType()),
+    T.StructField("toAddress", T.StringType()),
+    T.StructField("amount", T.LongType()),
+])
+
 # Feed name -> (schema, event-time column used for date stamps and watermarks).
 FEEDS = {
     "deals": (DEALS, "messageTime"),
@@ -155,4 +184,7 @@ FEEDS = {
     "client_names": (CLIENT_NAMES, None),
     "region_bridges": (REGION_BRIDGES, None),
     "power_claims": (POWER_CLAIMS, None),
+    "provider_locations": (PROVIDER_LOCATIONS, None),
+    "region_hierarchy": (REGION_HIERARCHY, None),
+    "wallet_transfers": (WALLET_TRANSFERS, None),
 }
