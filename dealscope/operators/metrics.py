@@ -185,10 +185,11 @@ def _spread_to_windows(daily: DataFrame, days: int) -> DataFrame:
 
 
 def window_means(df: DataFrame, time_col: str, duration: str, keys: Sequence[str],
-                 values: dict[str, str]) -> DataFrame:
-    """Plain means of ``values`` (output name -> column) per window and keys."""
+                 values: dict[str, str], slide: str | None = None) -> DataFrame:
+    """Plain means of ``values`` (output name -> column) per window and keys.
+    ``slide`` makes overlapping windows, as ``deal_metrics`` does on streams."""
     out = (df.where(F.col(time_col).isNotNull())
-           .groupBy(F.window(time_col, duration).alias("window"), *keys)
+           .groupBy(F.window(time_col, duration, slide or duration).alias("window"), *keys)
            .agg(*[F.avg(c).alias(name) for name, c in values.items()]))
     return out.select(*window_columns(), *keys, *values)
 

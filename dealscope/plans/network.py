@@ -3,7 +3,7 @@ addresses resolved to IPs, and IP locations."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from dealscope.functions.addresses import dns_answer, dns_host, literal_ip
@@ -196,7 +196,7 @@ def _located_ips(ips: DataFrame, geo: DataFrame, how: str) -> DataFrame:
     # The latest sightings hold exactly the distinct (miner, ip) pairs seen,
     # so a hash distinct replaces the newest-row selection here.
     addresses = ips.select("miner", "ip").distinct()
-    places = latest_by_key(geo, ["ip"], ["country", "city"])
+    places = latest_by_key(geo, ["ip"], ["continent", "country", "subdiv1", "city", "long", "lat"])
     return addresses.join(places, "ip", how)
 
 
@@ -209,6 +209,34 @@ def location_bridge(ips: DataFrame, geo: DataFrame) -> DataFrame:
     return pairs.join(counts, "miner").select("miner", "region", "num_regions")
 
 
+def country_and_province() -> Column:
+    """Region code such as 'US-CA', or 'DE' where no province is known."""
+    return F.concat_ws("-", "country", "subdiv1")
+
+
+def provider_locations(ips: DataFrame, geo: DataFrame, region: Column) -> DataFrame:
+    """Distinct places of each provider's latest IPs, with the code that
+    ``region`` makes of them and the provider's number of distinct codes."""
+    places = (_located_ips(ips, geo, "inner").where(F.col("country").isNotNull())
+              .select("miner", region.alias("region"), "country",
+                      F.col("subdiv1").alias("state_province"), "city", "long", "lat").distinct())
+    codes = F.collect_set("region").over(Window.partitionBy("miner"))
+    return places.withColumn("num_regions", F.size(codes).cast("short"))
+
+
+def location_hierarchy(geo: DataFrame, region: Column) -> DataFrame:
+    """Codes of all located continents, countries and regions with the code
+    above each. Continents are written 'continent:NA', because some share
+    their two letters with a country."""
+    places = geo.where(F.col("country").isNotNull())
+    continent = F.concat(F.lit("continent:"), F.col("continent"))
+    steps = F.array(F.struct(continent.alias("code"), F.lit(None).cast("string").alias("parent")),
+                    F.struct(F.col("country").alias("code"), continent.alias("parent")),
+                    F.struct(region.alias("code"), F.col("country").alias("parent")))
+    return (places.select(F.explode(steps).alias("step")).select("step.*")
+            .where("code IS NOT NULL AND NOT code <=> parent").distinct())
+
+
 def location_profile(ips: DataFrame, geo: DataFrame) -> DataFrame:
     """Per provider: distinct IPs, how many are located, and the sorted
     distinct countries and cities where they are."""

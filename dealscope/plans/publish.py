@@ -82,6 +82,46 @@ def row_list_documents(published_at: Column, power_totals: DataFrame,
     return power.unionByName(ips).unionByName(snap)
 
 
+# Document names of the location tables and hierarchies, per bridge kind.
+PROVIDER_PLACES = {"region": "miner-locations-latest",
+                   "csp": "provider-country-state-province-locations-latest"}
+SYNTHETIC_PLACES = {"syn_region": "synthetic-locations-latest",
+                    "syn_csp": "synthetic-country-state-province-locations-latest"}
+HIERARCHIES = {"region": "region-hierarchy-latest",
+               "csp": "country-state-province-hierarchy-latest"}
+
+
+def location_documents(published_at: Column, locations: DataFrame,
+                       hierarchy: DataFrame) -> DataFrame:
+    """Row-list documents of the provider places and the region hierarchy, one
+    per bridge kind. Both inputs hold the newest version of each kind."""
+    def documents(rows, names, list_name, sort_cols):
+        name = F.create_map(*[F.lit(x) for pair in names.items() for x in pair])[F.col("bridge")]
+        named = rows.withColumn("_title", name).where("_title IS NOT NULL").drop("bridge")
+        header = {"date": published_at, "epoch": F.col("version")}
+        return row_list_document(named, sort_cols, header, ["_title", "version"],
+                                 list_name).select(F.col("_title").alias("name"), "document")
+    return (documents(locations, PROVIDER_PLACES, "minerLocations", ["miner", "region"])
+            .unionByName(documents(locations, SYNTHETIC_PLACES, "providerLocations",
+                                   ["miner", "region"]))
+            .unionByName(documents(hierarchy, HIERARCHIES, "regionHierarchy", ["code"])))
+
+
+def hourly_series(totals: DataFrame, by_verified: DataFrame, by_name: DataFrame) -> DataFrame:
+    """One document per (series, client name, date): that date's hours with all
+    metrics of the hourly report it comes from, in time order."""
+    def part(series, rows):
+        return rows.drop("hour", "window_end").withColumn("series", F.lit(series))
+    reports = (part("hourly-totals", totals)
+               .unionByName(part("hourly-totals-verified", by_verified), allowMissingColumns=True)
+               .unionByName(part("named-clients", by_name), allowMissingColumns=True))
+    first = ["window_start", "verified_deal"]
+    keys = ["series", "client_name", "date"]
+    metrics = [c for c in reports.columns if c not in first + keys]
+    return reports.groupBy(*keys).agg(
+        F.sort_array(F.collect_list(F.struct(*first, *metrics))).alias("hours"))
+
+
 def daily_csv_rows(daily_by_provider_verified: DataFrame) -> DataFrame:
     """Daily provider metrics without the window, dates starting with '2'."""
     rows = daily_by_provider_verified.drop("window_start", "window_end")

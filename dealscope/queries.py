@@ -10,11 +10,13 @@ return what they wrote, read back.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dealscope.functions.columns import chain_time
-from dealscope.operators.allocation import latest_bridges
+from dealscope.operators.allocation import BRIDGE_KINDS, join_locations, latest_bridges
 from dealscope.plans import deals as deal_plans
 from dealscope.plans import network, publish, regions, storage
 from dealscope.plans import power as power_plans
@@ -434,6 +436,58 @@ def build_location_bridge(spark: SparkSession, data_dir: str,
         "miner", "region", F.col("numRegions").alias("num_regions"))
 
 
+def build_provider_locations(spark: SparkSession, data_dir: str, version: int | None = None,
+                             root: str | None = None, region: Column | None = None) -> DataFrame:
+    """Places of providers from their latest IPs, as one version under ``root``
+    holding the bridge for regional reports, the location table and the region
+    hierarchy. ``region`` makes the region code from continent, country,
+    subdiv1 and city (default: country and province). Returns the locations."""
+    region = network.country_and_province() if region is None else region
+    ips, geo = _feed(spark, data_dir, "multiaddr_ips"), _feed(spark, data_dir, "geolite2_lookups")
+    if version is None:
+        version = ips.agg(F.max("epoch")).first()[0] or 0
+    root = root or scratch_path(spark, "provider_locations")
+    found = network.provider_locations(ips, geo, region)
+    path = write_version(found, root, version, "locations")
+    locations = spark.read.schema(found.schema).json(path)
+    bridge = locations.select("miner", "region", F.col("num_regions").alias("numRegions"))
+    write_version(bridge.distinct(), root, version, "region")
+    write_version(network.location_hierarchy(geo, region), root, version, "hierarchy")
+    return locations
+
+
+def archive_feeds(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """Store provider feeds by date and provider, deals of named clients by
+    client and date, and deals and power of every bridge kind by region and
+    date, all unaggregated. Returns the rows stored per archive and folder."""
+    root = root or scratch_path(spark, "feed_archives")
+    deals = _deals(spark, data_dir).where(F.col("messageTime").isNotNull())
+    bridges = readers.newest_bridge_rows(spark, data_dir)
+    power = readers.dated_feed(spark, data_dir, "power_samples")
+    feeds = {"power": power, "asks": read_asks_feed(spark, data_dir),
+             "info": read_provider_info_feed(spark, data_dir),
+             "dht_addrs": read_dht_feed(spark, data_dir),
+             "multiaddrs_ips": read_multiaddr_ips_feed(spark, data_dir)}
+    archives = [(name, rows, ["date", "miner"]) for name, rows in feeds.items()]
+    names = _feed(spark, data_dir, "client_names")
+    archives.append(("deals_client_name", deal_plans.with_client_names(deals, names),
+                     ["client_name", "date"]))
+    for kind in BRIDGE_KINDS:
+        of_kind = bridges.where(F.col("bridge") == kind)
+        for name, rows, provider in (("deals", deals, "provider"),
+                                     ("power", regions.active_power(power), "miner")):
+            archives.append((f"{name}_{kind}", join_locations(rows, of_kind, provider, [kind]),
+                             ["region", "date"]))
+    counts = []
+    for name, rows, keys in archives:
+        path = write_archive(rows, f"{root}/{name}", keys)
+        key = next(k for k in keys if k != "date")
+        counts.append(spark.read.schema(rows.schema).json(path)
+                      .groupBy("date", F.col(key).alias("key")).agg(F.count(F.lit(1)).alias("records"))
+                      .select(F.lit(name).alias("archive"), "date", "key", "records"))
+    return reduce(DataFrame.unionByName, counts)
+
+
 def archive_ip_lookups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every geolocation answer, archived by (ip, date) and read back."""
     rows = network.ip_lookup_archive_rows(_feed(spark, data_dir, "geolite2_lookups"),
@@ -577,6 +631,38 @@ def row_list_documents(spark: SparkSession, data_dir: str, published_at=None) ->
                                       readers.bridge_snapshot(spark, data_dir))
 
 
+def location_documents(spark: SparkSession, data_dir: str, published_at=None) -> DataFrame:
+    """JSON row lists of provider places and region hierarchies. They are dated
+    by their newest version unless ``published_at`` is given."""
+    locations = latest_bridges(_feed(spark, data_dir, "provider_locations"))
+    hierarchy = latest_bridges(_feed(spark, data_dir, "region_hierarchy"))
+    if published_at is None:
+        versions = locations.select("version").union(hierarchy.select("version"))
+        at = versions.agg(chain_time(F.max("version"))).scalar()
+    else:
+        at = F.lit(published_at)
+    return publish.location_documents(at, locations, hierarchy)
+
+
+def hourly_series_export(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """Hourly deal series, one file per date: in total, by verified flag and
+    per named client, with a sorted list of dates beside them. Under a lasting
+    ``root`` only dates whose content changed are written again."""
+    root = root or scratch_path(spark, "hourly_series")
+    series = publish.hourly_series(
+        deals_hourly(spark, data_dir), deals_hourly_by_verified(spark, data_dir),
+        deals_hourly_by_client_name(spark, data_dir))
+    keys = ["series", "client_name", "date"]
+    named = series.withColumn("document", F.to_json(F.struct(*keys)))
+    publish_changes(named, f"{root}/documents", "document")
+    published = read_published(spark, f"{root}/documents", "document", named.schema)
+    write_snapshot(published.groupBy("series", "client_name").agg(
+        F.sort_array(F.collect_set("date")).alias("dates")), f"{root}/dates")
+    hour = ("window_start", "verified_deal", "count", "sum_piece_size")
+    return published.select(*keys, F.transform(
+        "hours", lambda h: F.struct(*[h[c].alias(c) for c in hour])).alias("hours"))
+
+
 def deals_daily_csv_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily provider metrics as one CSV file with one header, read back."""
     rows = publish.daily_csv_rows(deals_daily_by_provider_verified(spark, data_dir))
@@ -652,6 +738,34 @@ def latest_power_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_snapshot(spark, f"{out}/data", "parquet")
 
 
+def power_windows_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hourly and 7-day mean provider power, appended as windows close."""
+    out = scratch_path(spark, "power_windows_stream")
+    run = jobs.ReportRunner(f"{out}/data", f"{out}/checkpoint", DRAIN, _state_partitions(spark))
+    jobs.power_window_streams(
+        readers.dated_feed(spark, data_dir, "power_samples", streaming=True), run)
+    wait_all(list(run.queries.values()), drain=True)
+    columns = ("window_start timestamp, window_end timestamp, miner string, "
+               "avg_raw_byte_power double, avg_quality_adj_power double")
+    hourly, weekly = [
+        spark.read.schema(columns).json(f"{out}/data/{name}")
+        .select(F.lit(report).alias("report"), "window_start", "window_end", "miner",
+                "avg_raw_byte_power", "avg_quality_adj_power")
+        for name, report in (("power_hourly", "hourly"), ("power_7day", "7day"))]
+    return hourly.unionByName(weekly)
+
+
+def feed_health_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Record count and newest time per feed and day, kept current as all
+    feeds stream in."""
+    out = scratch_path(spark, "feed_health_stream")
+    q = start_snapshot(jobs.feed_health(spark, data_dir), "feed_health", f"{out}/data",
+                       f"{out}/checkpoint", fmt="parquet", trigger=DRAIN,
+                       partitions=_state_partitions(spark))
+    wait_all([q], drain=True)
+    return read_snapshot(spark, f"{out}/data", "parquet")
+
+
 def deal_region_totals_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Regional deal totals kept current over the deal stream, open day and
     late rows included."""
@@ -744,6 +858,7 @@ def publish_feeds_job(spark: SparkSession, data_dir: str, root: str | None = Non
         "latest_state_documents": latest_state_documents(spark, data_dir),
         "window_documents": window_documents(spark, data_dir),
         "row_list_documents": row_list_documents(spark, data_dir),
+        "location_documents": location_documents(spark, data_dir),
         "partition_index": partition_index(spark, data_dir),
         "regional_deal_report": publish.regional_report_documents(
             regional_deal_report(spark, data_dir)),

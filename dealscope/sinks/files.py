@@ -138,12 +138,23 @@ def read_published(spark: SparkSession, root: str, key: str, schema, fmt: str =
 def write_version(df: DataFrame, root: str, version: int, name: str,
                   fmt: str = "json") -> str:
     """Write ``<root>/<version>/<name>-<version>`` once; a complete existing
-    version is left untouched. A version left incomplete by a failed run
-    (no ``_SUCCESS``; the committer only publishes files at job commit) is
-    written again."""
-    path = f"{root.rstrip('/')}/{version}/{name}-{version}.{fmt}"
-    if not is_complete(df.sparkSession, path):
-        df.write.mode("append").format(fmt).save(path)
+    version is left untouched.
+
+    Rows are written beside it and take its name when complete, so a failed
+    run leaves no part of a version. A folder without ``_SUCCESS`` that already
+    has the name is renamed, not mixed with the new rows."""
+    spark, folder = df.sparkSession, f"{root.rstrip('/')}/{version}"
+    path = f"{folder}/{name}-{version}.{fmt}"
+    if is_complete(spark, path):
+        return path
+    run = uuid.uuid4().hex[:8]
+    df.write.mode("errorifexists").format(fmt).save(f"{folder}/_written-{name}-{run}")
+    written, fs = _hadoop_path(spark, f"{folder}/_written-{name}-{run}")
+    target, _ = _hadoop_path(spark, path)
+    if fs.exists(target):
+        fs.rename(target, _hadoop_path(spark, f"{folder}/_incomplete-{name}-{run}")[0])
+    if not fs.rename(written, target):
+        raise OSError(f"cannot name the finished version {path}")
     return path
 
 

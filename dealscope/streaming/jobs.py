@@ -9,6 +9,8 @@ new bridge version takes effect on the next start.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -20,8 +22,10 @@ from dealscope.operators.metrics import (DAY, DISTINCT_COLUMNS, LABELS_AND_CLIEN
                                          window_counts, window_means)
 from dealscope.plans import deals as deal_plans
 from dealscope.plans import network, power as power_plans, regions
+from dealscope.sinks.files import folder_key
 from dealscope.sources import readers
 from dealscope.sources.feeds import read_feed
+from dealscope.sources.schemas import FEEDS
 from dealscope.streaming.reports import start_append, start_snapshot, wait_all
 
 HOUR = "1 hour"
@@ -144,16 +148,12 @@ def deal_region_streams(deals: DataFrame, bridges: DataFrame, run: ReportRunner,
 
 
 def power_stream_reports(power: DataFrame, run: ReportRunner,
-                         with_regions: DataFrame | None = None,
-                         hourly_and_weekly: bool = False) -> None:
+                         with_regions: DataFrame | None = None) -> None:
     """Daily power means (JSON and CSV) and the latest power snapshot."""
     daily = window_means(power, "timestamp", DAY, ["miner"], power_plans.POWER_MEANS)
     run.append("power_daily", daily, ["date", "miner"])
     run.append("power_daily_csv", _csv_rows(daily), fmt="csv")
     run.snapshot("latest_power", power_plans.latest(power))
-    if hourly_and_weekly:
-        run.append("power_hourly", window_means(power, "timestamp", HOUR, ["miner"],
-                                                power_plans.POWER_MEANS), ["date", "miner"])
     if with_regions is not None:
         active = regions.active_power(power).where(F.col("timestamp").isNotNull())
         joined = join_locations(active.withColumn("date", utc_date("timestamp")),
@@ -174,6 +174,28 @@ def power_stream_reports(power: DataFrame, run: ReportRunner,
                      partition_by=["bridge"])
 
 
+def power_window_streams(power: DataFrame, run: ReportRunner) -> None:
+    """Hourly and 7-day power means, each window appended once when it closes,
+    in a folder per provider and first day of the window."""
+    for name, duration, slide in (("power_hourly", HOUR, None), ("power_7day", SEVEN_DAYS, DAY)):
+        rows = window_means(power, "timestamp", duration, ["miner"], power_plans.POWER_MEANS,
+                            slide)
+        run.append(name, rows.withColumn("by_miner", folder_key(rows, "miner")),
+                   ["date", "by_miner"])
+
+
+def feed_health(spark: SparkSession, feeds: str) -> DataFrame:
+    """Running record count and newest event time per observation feed and UTC
+    date, over all feeds as one stream. Rows without a time, such as unreadable
+    lines, count under a NULL date; no watermark, so late rows count too."""
+    timed = [read_feed(spark, feeds, name, streaming=True, watermark=False)
+             .select(F.lit(name).alias("feed"), F.col(time_column).alias("time"))
+             for name, (_, time_column) in FEEDS.items() if time_column]
+    return (reduce(DataFrame.unionByName, timed)
+            .groupBy("feed", utc_date("time").alias("date"))
+            .agg(F.count(F.lit(1)).alias("records"), F.max("time").alias("newest_time")))
+
+
 def deals_job(spark: SparkSession, feeds: str, out: str, checkpoints: str,
               trigger: dict | None = None, partitions: int | None = None) -> dict:
     """Every deal report and the latest asks, from the deal and ask feeds."""
@@ -184,6 +206,7 @@ def deals_job(spark: SparkSession, feeds: str, out: str, checkpoints: str,
     deal_stream_reports(deals, names, bridges, run)
     asks = readers.asks(spark, feeds, streaming=True)
     run.snapshot("latest_asks", network.latest_asks(asks), single_file=True)
+    run.snapshot("feed_record_counts", _running_count(asks, "asks"))
     wait_all(list(run.queries.values()), drain=bool(trigger and trigger.get("availableNow")))
     return run.paths()
 
@@ -196,6 +219,7 @@ def production_job(spark: SparkSession, feeds: str, out: str, checkpoints: str,
     run = ReportRunner(out, checkpoints, trigger, partitions)
     power = readers.dated_feed(spark, feeds, "power_samples", streaming=True)
     power_stream_reports(power, run)
+    power_window_streams(power, run)
     info = readers.dated_feed(spark, feeds, "provider_info", streaming=True)
     run.snapshot("latest_provider_info", network.latest_provider_info(info))
     dht = readers.dated_feed(spark, feeds, "dht_addrs", streaming=True)

@@ -15,7 +15,7 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from dealscope.sinks.files import VERSION_KEY, is_complete
+from dealscope.sinks.files import MICROSECONDS, VERSION_KEY, new_version
 from dealscope.sources.feeds import _hadoop_path
 
 ONE_MINUTE = {"processingTime": "1 minute"}
@@ -55,6 +55,7 @@ def start_append(df: DataFrame, name: str, path: str, checkpoint: str,
         df = df.repartition(*partition_by)
     writer = (df.writeStream.queryName(name).outputMode("append").format(fmt)
               .option("path", path).option("checkpointLocation", checkpoint)
+              .option("timestampFormat", MICROSECONDS)
               .trigger(**(trigger or ONE_MINUTE)))
     if partition_by:
         writer = writer.partitionBy(*partition_by)
@@ -73,9 +74,10 @@ def start_snapshot(df: DataFrame, name: str, path: str, checkpoint: str,
     """Keep the newest snapshot under ``path`` equal to the whole current result.
 
     After every micro-batch the complete state (optionally reshaped by
-    ``shape``, e.g. a second rollup) is written as a version folder named by
-    the batch id (batch ids keep growing across restarts), and the
-    version this run wrote before is removed. Readers take the newest
+    ``shape``, e.g. a second rollup) is written as a new version folder named
+    by the time, and the version this run wrote before is removed. A batch
+    repeated after a restart makes a newer version with the same rows; a
+    version that a failed run left incomplete is never read. Readers take the newest
     complete version (``sinks.files.read_snapshot``); ``partition_by`` gives
     each value (e.g. each bridge kind) its own folder inside a version. The
     state itself lives in the checkpoint, so a restart continues from it.
@@ -86,12 +88,9 @@ def start_snapshot(df: DataFrame, name: str, path: str, checkpoint: str,
         out = shape(batch) if shape else batch
         if single_file:
             out = out.repartition(1)
-        version = f"{path.rstrip('/')}/{VERSION_KEY}={batch_id:015d}"
-        if is_complete(batch.sparkSession, version):
-            return  # this batch was written before a restart
-        # A folder left by a run that failed mid-write holds no committed
-        # files (only _temporary), so adding the batch to it is safe.
-        out.write.mode("append").format(fmt).partitionBy(*partition_by).save(version)
+        version = f"{path.rstrip('/')}/{VERSION_KEY}={new_version()}"
+        (out.write.mode("errorifexists").format(fmt).option("timestampFormat", MICROSECONDS)
+         .partitionBy(*partition_by).save(version))
         for old in written:
             remove_own_folder(batch.sparkSession, old)
         written[:] = [version]
