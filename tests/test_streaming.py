@@ -161,3 +161,29 @@ def test_production_job_latest_snapshots_equal_batch_reports(spark, tiny):
               read_snapshot(spark, outputs["feed_record_counts"][0]).collect()}
     batch_counts = {r.feed: r["count"] for r in queries.feed_record_counts(spark, tiny).collect()}
     assert counts == {k: batch_counts[k] for k in counts}
+
+
+def test_restarted_snapshot_counts_every_record_once(spark):
+    from dealscope.sinks.files import read_snapshot
+    from dealscope.sources.schemas import FEEDS
+    from dealscope.streaming import jobs
+    root = scratch_path(spark, "health-restart")
+    feeds = os.path.join(root, "feeds")
+    for name, (_, time_column) in FEEDS.items():
+        if time_column:
+            os.makedirs(os.path.join(feeds, name))
+
+    def run():
+        q = start_snapshot(jobs.feed_health(spark, feeds), f"h_{uuid.uuid4().hex[:8]}",
+                           f"{root}/out", f"{root}/ck", fmt="parquet",
+                           trigger={"availableNow": True}, partitions=2)
+        q.awaitTermination()
+        rows = read_snapshot(spark, f"{root}/out", "parquet").collect()
+        return {(r.feed, r.date.day): r.records for r in rows}
+
+    folder = os.path.join(feeds, "power_samples")
+    _land(folder, 0, [("a", _t(1, 10, 0), 10.0), ("a", _t(3, 10, 0), 20.0)])
+    assert run() == {("power_samples", 1): 1, ("power_samples", 3): 1}
+    # The second file also holds a late row.
+    _land(folder, 1, [("a", _t(1, 11, 0), 30.0), ("b", _t(4, 10, 0), 40.0)])
+    assert run() == {("power_samples", 1): 2, ("power_samples", 3): 1, ("power_samples", 4): 1}
