@@ -17,10 +17,12 @@ from pyspark.sql import functions as F
 
 from dealscope.functions.columns import chain_time
 from dealscope.operators.allocation import BRIDGE_KINDS, join_locations, latest_bridges
+from dealscope.operators.latest import latest_by_key
 from dealscope.plans import deals as deal_plans
-from dealscope.plans import network, publish, regions, storage
+from dealscope.plans import funding, network, publish, regions, storage
 from dealscope.plans import power as power_plans
-from dealscope.session import scratch_path
+from dealscope.operators.latest import latest_by_key
+from dealscope.session import saved, scratch_path
 from dealscope.sinks.files import (CSV_READ, VERSION_KEY, folder_key, new_version, publish_changes,
                                    read_published, read_snapshot, snapshot_versions,
                                    write_archive, write_csv, write_partitioned, write_snapshot,
@@ -456,6 +458,29 @@ def build_provider_locations(spark: SparkSession, data_dir: str, version: int |
     return locations
 
 
+def synthetic_locations_from_funding(spark: SparkSession, data_dir: str, version: int | None = None,
+                                     root: str | None = None) -> DataFrame:
+    """Synthetic bridges: known provider locations, and for other providers the
+    most common one of those that their nearest funder also funded.
+
+    Each bridge is written under ``root`` (default: a new scratch folder) as
+    version ``version`` (default: the newest of the known bridges) and read back."""
+    bridges = latest_bridges(_feed(spark, data_dir, "region_bridges").where(
+        F.col("bridge").isin(*funding.INFERRED)))
+    owners = latest_by_key(_feed(spark, data_dir, "provider_info"), ["miner"], ["owner"])
+    found = saved(funding.inferred_locations(owners, bridges, _feed(spark, data_dir, "wallet_transfers")),
+                  "inferred_locations")
+    if version is None:
+        version = bridges.agg(F.max("version")).first()[0] or 0
+    root = root or scratch_path(spark, "synthetic_bridges")
+    rows = found.withColumnRenamed("num_regions", "numRegions")
+    written = [
+        spark.read.schema(rows.schema).json(write_version(
+            rows.where(F.col("bridge") == name), root, version, name))
+        for name in funding.INFERRED.values()]
+    return reduce(DataFrame.union, written).withColumnRenamed("numRegions", "num_regions")
+
+
 def archive_feeds(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Store provider feeds by date and provider, deals of named clients by
     client and date, and deals and power of every bridge kind by region and
