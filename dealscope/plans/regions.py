@@ -10,7 +10,7 @@ allocated size and value add up to the total.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from dealscope.functions.columns import utc_date
@@ -22,27 +22,39 @@ from dealscope.session import checkpoint_root
 ORDER = ("bridge", "date", "region")
 
 
-def _provider_days(deals: DataFrame) -> DataFrame:
-    return (deals.where(F.col("messageTime").isNotNull())
-            .groupBy("provider", F.col("date"))
-            .agg(F.count(F.lit(1)).alias("n"),
-                 F.sum("piece_size_double").alias("size"),
-                 F.sum("lifetime_value").alias("value")))
+def day_sums() -> list[Column]:
+    """What a provider's deals of a day add to its locations' totals."""
+    return [F.count(F.lit(1)).alias("n"), F.sum("piece_size_double").alias("size"),
+            F.sum("lifetime_value").alias("value")]
 
 
-def deal_splits(deals: DataFrame, bridges: DataFrame) -> DataFrame:
-    """Per (bridge, provider, date, region): joined deal rows, whole sums of
-    size and value, and the allocated sums. ``bridges`` holds the newest
-    version of each kind (``latest_bridges``)."""
-    joined = join_locations(_provider_days(deals), bridges, "provider", BRIDGE_KINDS)
-    out = joined.groupBy("bridge", "provider", "date", "region").agg(
+def day_statistics() -> list[Column]:
+    """What a provider's deals of a day add to its locations' statistics."""
+    return [F.min("price").alias("min_price"), F.max("price").alias("max_price"),
+            F.sum("price").alias("s_price"), F.count("price").alias("n_price"),
+            F.hll_sketch_agg(sketch_input("label")).alias("labels"),
+            F.hll_sketch_agg(sketch_input("client")).alias("clients"),
+            F.hll_sketch_agg(sketch_input("client_provider")).alias("pairs")]
+
+
+def located_splits(days: DataFrame, bridges: DataFrame, day: str | Column = "date") -> DataFrame:
+    """Provider-days (``day_sums``) shared across the providers' locations."""
+    joined = join_locations(days, bridges, "provider", BRIDGE_KINDS)
+    return joined.groupBy("bridge", "provider", day, "region").agg(
         F.sum("n").alias("count"),
         F.sum("size").alias("sum_piece_size"),
         F.sum("value").alias("sum_lifetime_value"),
         F.sum(allocated("size")).alias("piece_size"),
         F.sum(allocated("value")).alias("lifetime_value"))
-    return out.select("bridge", "provider", "date", "region", "count", "sum_piece_size",
-                      "sum_lifetime_value", "piece_size", "lifetime_value")
+
+
+def deal_splits(deals: DataFrame, bridges: DataFrame) -> DataFrame:
+    """Per (bridge, provider, date, region): joined deal rows, whole sums of
+    size and value, and the allocated sums. ``bridges`` holds the newest
+    version of each kind (``latest_bridges``)."""
+    days = (deals.where(F.col("messageTime").isNotNull())
+            .groupBy("provider", "date").agg(*day_sums()))
+    return located_splits(days, bridges)
 
 
 def deal_totals(splits: DataFrame) -> DataFrame:
@@ -60,24 +72,16 @@ def _deal_location_days(deals: DataFrame, bridges: DataFrame) -> DataFrame:
     """Provider-day partial aggregates of deals (counts, sums, price range,
     distinct-value sketches), joined to every bridge kind's locations."""
     per_day = (deals.where(F.col("messageTime").isNotNull())
-               .groupBy("provider", "date")
-               .agg(F.count(F.lit(1)).alias("n"),
-                    F.sum("piece_size_double").alias("size"),
-                    F.sum("lifetime_value").alias("value"),
-                    F.min("price").alias("min_price"), F.max("price").alias("max_price"),
-                    F.sum("price").alias("s_price"), F.count("price").alias("n_price"),
-                    F.hll_sketch_agg(sketch_input("label")).alias("labels"),
-                    F.hll_sketch_agg(sketch_input("client")).alias("clients"),
-                    F.hll_sketch_agg(sketch_input("client_provider")).alias("pairs")))
+               .groupBy("provider", "date").agg(*day_sums(), *day_statistics()))
     return join_locations(per_day, bridges, "provider", BRIDGE_KINDS)
 
 
-def _stat_aggs() -> list:
+def location_statistics(providers: Column) -> list[Column]:
     return [
         F.min("min_price").alias("min_price"), F.max("max_price").alias("max_price"),
         (F.sum("s_price") / F.sum("n_price")).alias("avg_price"),
         F.hll_sketch_estimate(F.hll_union_agg("labels")).alias("approx_labels"),
-        F.count_distinct("provider").alias("approx_providers"),
+        providers.alias("approx_providers"),
         F.hll_sketch_estimate(F.hll_union_agg("clients")).alias("approx_clients"),
         F.hll_sketch_estimate(F.hll_union_agg("pairs")).alias("approx_pairs"),
     ]
@@ -88,7 +92,7 @@ def deal_stats(deals: DataFrame, bridges: DataFrame) -> DataFrame:
     approximate distinct labels, providers, clients and pairs. Nothing is
     weighted by the location count."""
     joined = _deal_location_days(deals, bridges)
-    return joined.groupBy(*ORDER).agg(F.sum("n").alias("count"), *_stat_aggs())
+    return joined.groupBy(*ORDER).agg(F.sum("n").alias("count"), *location_statistics(F.count_distinct("provider")))
 
 
 def regional_report(stats: DataFrame, totals: DataFrame) -> DataFrame:
@@ -112,7 +116,7 @@ def deal_report(deals: DataFrame, bridges: DataFrame) -> DataFrame:
         F.count_distinct("provider").alias("providers"),
         F.sum(allocated("size")).alias("piece_size"),
         F.sum(allocated("value")).alias("lifetime_value"),
-        *_stat_aggs())
+        *location_statistics(F.count_distinct("provider")))
     return out.select(*ORDER, "count", "providers", "piece_size", "lifetime_value",
                       "min_price", "max_price", "avg_price", "approx_labels",
                       "approx_providers", "approx_clients", "approx_pairs").orderBy(*ORDER)
@@ -123,27 +127,32 @@ def active_power(power: DataFrame) -> DataFrame:
     return power.where((F.col("rawBytePower") > 0) | (F.col("qualityAdjPower") > 0))
 
 
-def power_averages(power: DataFrame, bridges: DataFrame) -> DataFrame:
-    """Per (bridge, miner, date, region, split_count): mean powers of active
-    samples, whole and shared by the provider's location count."""
-    per_day = (active_power(power).where(F.col("timestamp").isNotNull())
-               .groupBy("miner", utc_date("timestamp").alias("date"))
-               .agg(F.sum("rawBytePower").alias("s_raw"), F.count("rawBytePower").alias("n_raw"),
-                    F.sum("qualityAdjPower").alias("s_qa"),
-                    F.count("qualityAdjPower").alias("n_qa")))
-    joined = join_locations(per_day, bridges, "miner", BRIDGE_KINDS).withColumn(
+def power_day_sums() -> list[Column]:
+    return [F.sum("rawBytePower").alias("s_raw"), F.count("rawBytePower").alias("n_raw"),
+            F.sum("qualityAdjPower").alias("s_qa"), F.count("qualityAdjPower").alias("n_qa")]
+
+
+def located_averages(days: DataFrame, bridges: DataFrame, day: str | Column = "date") -> DataFrame:
+    """Provider-days (``power_day_sums``) as means, shared across the locations."""
+    joined = join_locations(days, bridges, "miner", BRIDGE_KINDS).withColumn(
         "split_count", split_count())
-    grouped = joined.groupBy("bridge", "miner", "date", "region", "split_count").agg(
+    grouped = joined.groupBy("bridge", "miner", day, "region", "split_count").agg(
         (F.sum("s_raw") / F.sum("n_raw")).alias("avg_raw_byte_power"),
         (F.sum("s_qa") / F.sum("n_qa")).alias("avg_quality_adj_power"),
-        F.max(F.when(F.col("region") == "none", F.lit(1)).otherwise(F.col("num_regions")))
+        F.max(F.when(F.col("region") == NO_REGION, F.lit(1)).otherwise(F.col("num_regions")))
         .alias("_divisor"))
     share = F.when(F.col("split_count").isNotNull(), F.col("_divisor").cast("double"))
-    return grouped.select(
-        "bridge", "miner", "date", "region", "split_count", "avg_raw_byte_power",
-        "avg_quality_adj_power",
-        F.try_divide(F.col("avg_raw_byte_power"), share).alias("raw_byte_power"),
-        F.try_divide(F.col("avg_quality_adj_power"), share).alias("quality_adj_power"))
+    return grouped.withColumns({
+        "raw_byte_power": F.try_divide(F.col("avg_raw_byte_power"), share),
+        "quality_adj_power": F.try_divide(F.col("avg_quality_adj_power"), share)}).drop("_divisor")
+
+
+def power_averages(power: DataFrame, bridges: DataFrame) -> DataFrame:
+    """Per (bridge, miner, date, region, split_count): mean powers of active
+    samples, whole and shared by the provider's location count."""
+    days = (active_power(power).where(F.col("timestamp").isNotNull())
+            .groupBy("miner", utc_date("timestamp").alias("date")).agg(*power_day_sums()))
+    return located_averages(days, bridges)
 
 
 def power_totals(averages: DataFrame) -> DataFrame:
@@ -211,7 +220,8 @@ def restated_totals(deals: DataFrame, bridges: DataFrame) -> DataFrame:
     into 'none'; they are summed per day and set of versions that lack them,
     and only these sums are repeated for each version.
     """
-    days = _provider_days(deals)
+    days = (deals.where(F.col("messageTime").isNotNull())
+            .groupBy("provider", "date").agg(*day_sums()))
     versions = bridges.select("bridge", "version").distinct()
     version = F.struct("bridge", "version")
     located = bridges.select("bridge", "version", F.col("miner").alias("provider"),

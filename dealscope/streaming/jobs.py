@@ -11,12 +11,12 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from dealscope.functions.columns import utc_date
-from dealscope.operators.allocation import allocated, join_locations, split_count
+from dealscope.operators.allocation import join_locations
 from dealscope.operators.metrics import (DAY, DISTINCT_COLUMNS, LABELS_AND_CLIENTS,
                                          SEVEN_DAYS, approx_distinct, deal_metrics,
                                          window_counts, window_means)
@@ -44,11 +44,11 @@ class ReportRunner:
         self.queries: dict[str, StreamingQuery] = {}
         self.kinds: dict[str, str] = {}
 
-    def append(self, name: str, df: DataFrame, partition_by=(), fmt="json"):
+    def append(self, name: str, df: DataFrame, partition_by=(), fmt="json", wide=False):
         self.kinds[name] = fmt
         self.queries[name] = start_append(
             df, name, f"{self.out}/{name}", f"{self.checkpoints}/{name}",
-            partition_by, fmt, self.trigger, self.partitions)
+            partition_by, fmt, self.trigger, self.partitions, wide)
 
     def snapshot(self, name: str, df: DataFrame, shape=None, single_file=False,
                  partition_by=()):
@@ -93,15 +93,15 @@ def deal_stream_reports(deals: DataFrame, names: DataFrame, bridges: DataFrame,
     run.append("deals_daily_by_provider_verified", by_pv, ["date", "provider"])
     run.append("deals_daily_by_provider_verified_csv", _csv_rows(by_pv), fmt="csv")
     seven = deal_metrics(deals, SEVEN_DAYS, ["provider"], LABELS_AND_CLIENTS, slide=DAY)
-    run.append("deals_7day_by_provider", seven, ["window_start"])
+    run.append("deals_7day_by_provider", seven, ["window_start"], wide=True)
     run.append("deals_daily_by_client", m(DAY, ["client"]), ["date", "client"])
     run.append("deals_daily_by_client_verified", m(DAY, ["client", "verifiedDeal"]),
                ["date", "client"])
     run.append("deals_hourly_by_pair_verified",
-               m(HOUR, ["client_provider", "verifiedDeal"], with_hour=True), ["date", "hour"])
-    run.append("deals_daily_by_pair", m(DAY, ["client_provider"]), ["date"])
+               m(HOUR, ["client_provider", "verifiedDeal"], with_hour=True), ["date", "hour"], wide=True)
+    run.append("deals_daily_by_pair", m(DAY, ["client_provider"]), ["date"], wide=True)
     run.append("deals_daily_by_pair_verified", m(DAY, ["client_provider", "verifiedDeal"]),
-               ["date"])
+               ["date"], wide=True)
     named = deal_plans.with_client_names(deals, names)
     run.append("deals_daily_by_client_name", deal_metrics(named, DAY, ["client_name"]),
                ["client_name", "date"])
@@ -113,40 +113,34 @@ def deal_stream_reports(deals: DataFrame, names: DataFrame, bridges: DataFrame,
 
 def deal_region_streams(deals: DataFrame, bridges: DataFrame, run: ReportRunner,
                         appends: bool = True) -> None:
-    """Regional deal splits as streaming state with totals rewritten each
-    batch (open day and late rows included); with ``appends``, closed days'
-    splits and statistics are also appended as they close."""
+    """Regional deal totals rewritten each batch (open day and late rows
+    included); with ``appends``, closed days' splits and statistics are also
+    appended as they close. The state holds sums per provider and day; only
+    these meet the bridges."""
     timed = deals.where(F.col("messageTime").isNotNull())
-    joined = join_locations(timed, bridges, "provider")
     if appends:
-        day = F.window("messageTime", DAY).alias("window")
-        split_rows = joined.groupBy(day, "bridge", "provider", "region").agg(
-            F.count(F.lit(1)).alias("count"),
-            F.sum("piece_size_double").alias("sum_piece_size"),
-            F.sum("lifetime_value").alias("sum_lifetime_value"),
-            F.sum(allocated("piece_size_double")).alias("piece_size"),
-            F.sum(allocated("lifetime_value")).alias("lifetime_value"))
-        run.append("deal_region_splits", split_rows.select(
+        closed = timed.groupBy(F.window("messageTime", DAY).alias("window"), "provider")
+        splits = regions.located_splits(closed.agg(*regions.day_sums()), bridges, same_day())
+        run.append("deal_region_splits", splits.select(
             "bridge", "provider", utc_date("window.start").alias("date"), "region", "count",
             "sum_piece_size", "sum_lifetime_value", "piece_size", "lifetime_value"),
             ["region", "date"])
-        stats = joined.groupBy(day, "bridge", "region").agg(
-            F.count(F.lit(1)).alias("count"), F.min("price").alias("min_price"),
-            F.max("price").alias("max_price"), F.avg("price").alias("avg_price"),
-            *[approx_distinct(c).alias(name) for name, c in DISTINCT_COLUMNS.items()])
+        days = closed.agg(*regions.day_sums(), *regions.day_statistics())
+        stats = join_locations(days, bridges, "provider").groupBy(same_day(), "bridge", "region").agg(
+            F.sum("n").alias("count"), *regions.location_statistics(approx_distinct("provider")))
         run.append("deal_region_stats", stats.select(
             "bridge", utc_date("window.start").alias("date"), "region", "count", "min_price",
             "max_price", "avg_price", *DISTINCT_COLUMNS))
-    splits = joined.groupBy("bridge", "provider", "date", "region").agg(
-        F.count(F.lit(1)).alias("count"),
-        F.sum("piece_size_double").alias("sum_piece_size"),
-        F.sum("lifetime_value").alias("sum_lifetime_value"),
-        F.sum(allocated("piece_size_double")).alias("piece_size"),
-        F.sum(allocated("lifetime_value")).alias("lifetime_value"))
-    run.snapshot("deal_region_totals", splits, shape=regions.deal_totals,
+    run.snapshot("deal_region_totals", timed.groupBy("provider", "date").agg(*regions.day_sums()),
+                 shape=lambda days: regions.deal_totals(regions.located_splits(days, bridges)),
                  partition_by=["bridge"])
 
 
+def same_day() -> Column:
+    """The day window of rows that are already summed by day windows."""
+    return F.window(F.window_time("window"), DAY).alias("window")
+
+
 def power_stream_reports(power: DataFrame, run: ReportRunner,
                          with_regions: DataFrame | None = None) -> None:
     """Daily power means (JSON and CSV) and the latest power snapshot."""
@@ -156,21 +150,17 @@ def power_stream_reports(power: DataFrame, run: ReportRunner,
     run.snapshot("latest_power", power_plans.latest(power))
     if with_regions is not None:
         active = regions.active_power(power).where(F.col("timestamp").isNotNull())
-        joined = join_locations(active.withColumn("date", utc_date("timestamp")),
-                                with_regions, "miner")
-        joined = joined.withColumn("split_count", split_count())
-        means = [F.avg("rawBytePower").alias("avg_raw_byte_power"),
-                 F.avg("qualityAdjPower").alias("avg_quality_adj_power"),
-                 F.avg(allocated("rawBytePower")).alias("raw_byte_power"),
-                 F.avg(allocated("qualityAdjPower")).alias("quality_adj_power")]
-        closed = joined.groupBy(F.window("timestamp", DAY).alias("window"), "bridge", "miner",
-                                "region", "split_count").agg(*means)
-        run.append("power_region_averages", closed.select(
+        closed = active.groupBy(F.window("timestamp", DAY).alias("window"), "miner")
+        averages = regions.located_averages(closed.agg(*regions.power_day_sums()), with_regions,
+                                            same_day())
+        run.append("power_region_averages", averages.select(
             "bridge", "miner", utc_date("window.start").alias("date"), "region", "split_count",
             "avg_raw_byte_power", "avg_quality_adj_power", "raw_byte_power",
             "quality_adj_power"), ["date"])
-        averages = joined.groupBy("bridge", "miner", "date", "region", "split_count").agg(*means)
-        run.snapshot("power_region_totals", averages, shape=regions.power_totals,
+        days = active.groupBy("miner", utc_date("timestamp").alias("date"))
+        run.snapshot("power_region_totals", days.agg(*regions.power_day_sums()),
+                     shape=lambda sums: regions.power_totals(
+                         regions.located_averages(sums, with_regions)),
                      partition_by=["bridge"])
 
 
@@ -228,7 +218,7 @@ def production_job(spark: SparkSession, feeds: str, out: str, checkpoints: str,
     seven = (dht.groupBy(F.window("timestamp", SEVEN_DAYS, DAY).alias("window"), "miner")
              .count().select(F.col("window.start").alias("window_start"),
                              F.col("window.end").alias("window_end"), "miner", "count"))
-    run.append("dht_counts_7day", seven, ["window_start"])
+    run.append("dht_counts_7day", seven, ["window_start"], wide=True)
     ips = readers.dated_feed(spark, feeds, "multiaddr_ips", streaming=True)
     run.snapshot("latest_multiaddr_ips", network.latest_multiaddr_ips(ips))
     geo = readers.dated_feed(spark, feeds, "geolite2_lookups", streaming=True)

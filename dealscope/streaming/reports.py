@@ -44,14 +44,17 @@ def state_partitions(df: DataFrame, n: int | None):
 
 def start_append(df: DataFrame, name: str, path: str, checkpoint: str,
                  partition_by: Sequence[str] = (), fmt: str = "json",
-                 trigger: dict | None = None, partitions: int | None = None) -> StreamingQuery:
+                 trigger: dict | None = None, partitions: int | None = None,
+                 wide: bool = False) -> StreamingQuery:
     """Append each window once, when the watermark closes it.
 
     With ``partition_by``, rows are first grouped by those columns so each
     output folder gets one file per micro-batch instead of one per state
     partition; the rows are already aggregated, so this shuffle is small.
+    Folders of ``wide`` reports hold a row for each of very many keys: there,
+    every state partition writes its own rows, and no task a whole folder.
     """
-    if partition_by:
+    if partition_by and not wide:
         df = df.repartition(*partition_by)
     writer = (df.writeStream.queryName(name).outputMode("append").format(fmt)
               .option("path", path).option("checkpointLocation", checkpoint)
