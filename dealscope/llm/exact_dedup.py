@@ -21,7 +21,8 @@ from itertools import count
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from dealscope.llm.shared import row_key, saved
+from dealscope.llm.shared import row_key
+from dealscope.session import saved
 
 BLOCK = 4096
 #: Runs of white space other than a single space, which most words have between them.

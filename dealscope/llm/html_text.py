@@ -90,7 +90,8 @@ def main_blocks(page: str) -> list[str]:
         if name in INLINE:
             if name == "br":
                 line.append(" ")
-            if name in EMPTY or not marked_aside(name, content, within) and kind == "open":
+            # Others are only followed beside the text, to find the end of what holds them.
+            if name in EMPTY or kind == "open" and not aside and not marked_aside(name, content, within):
                 continue
         elif not aside:
             end_block()

@@ -24,7 +24,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from dealscope.llm.groups import in_units, whole_units
-from dealscope.llm.shared import row_key, saved
+from dealscope.llm.shared import row_key
+from dealscope.session import saved
 
 #: Length of anchors, as a share of the strings that are compared.
 ANCHOR = 0.36

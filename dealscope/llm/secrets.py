@@ -28,7 +28,8 @@ SENSITIVE = ("passw", "secret", "token", "api_key", "apikey", "credential", "pri
 SENSITIVE_WORD = re.compile("|".join(SENSITIVE), re.IGNORECASE | re.ASCII)
 #: Characters after a sensitive word in which a candidate may start.
 REACH = 48
-CANDIDATE = re.compile(r"(?<![A-Za-z0-9+/_=-])(?=[^\s\d]*\d)(?=[\d+/_=-]*[A-Za-z])[A-Za-z0-9+/_=-]{16,}")
+CANDIDATE = re.compile(r"(?<![A-Za-z0-9+/_=-])[A-Za-z0-9+/_=-]{16,}")
+DIGIT, LETTER = re.compile("[0-9]"), re.compile("[A-Za-z]")
 #: Text around a candidate that may explain it.
 AROUND = 2000
 #: Share of a candidate's length that random base-64 text needs, less some tolerance.
@@ -64,14 +65,27 @@ def marginal_bytes(text: str, start: int, end: int) -> int:
 
 
 def novel_spans(text: str, known: list[tuple[int, int, int]]) -> list[tuple[int, int, int]]:
-    spans, done = [], 0
+    """Spans of novel strings after sensitive words, found in one pass over the text."""
+    known = sorted(known)
+    spans, passed, at = [], 0, 0
+    candidate = None
     for word in SENSITIVE_WORD.finditer(text):
-        at = max(done, word.end())
-        while (m := CANDIDATE.search(text, at)) and m.start() <= word.end() + REACH:
-            at = done = m.end()
-            if not any(a < m.end() and m.start() < b for a, _, b in known) \
-                    and marginal_bytes(text, *m.span()) >= NOVEL * len(m[0]):
-                spans.append((m.start(), 3, m.end()))
+        at = max(at, word.end())
+        while True:
+            if candidate is None or candidate.start() < at:
+                candidate = CANDIDATE.search(text, at)
+                if candidate is None:
+                    return spans
+            start, end = candidate.span()
+            if start > word.end() + REACH:
+                break
+            at = end
+            while passed < len(known) and known[passed][2] <= start:
+                passed += 1
+            free = passed == len(known) or known[passed][0] >= end
+            mixed = DIGIT.search(candidate[0]) and LETTER.search(candidate[0])
+            if free and mixed and marginal_bytes(text, start, end) >= NOVEL * (end - start):
+                spans.append((start, 3, end))
     return spans
 
 

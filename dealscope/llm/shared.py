@@ -1,4 +1,4 @@
-"""What several corpus operators need: intermediate tables and file contents."""
+"""What several corpus operators need: keys of documents and file contents."""
 
 from __future__ import annotations
 
@@ -8,17 +8,6 @@ from pathlib import Path
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from dealscope.session import scratch_path
-
-
-def saved(df: DataFrame, name: str) -> DataFrame:
-    """Write a table to the shared checkpoint folder and read it back.
-
-    This cuts lineage: later steps read the files, also after losing executors.
-    """
-    path = scratch_path(df.sparkSession, name)
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:

@@ -26,7 +26,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from dealscope.llm.groups import Forest, close_pairs, components, in_units, whole_units
-from dealscope.llm.shared import row_key, saved
+from dealscope.llm.shared import row_key
+from dealscope.session import saved
 
 BITS = 64
 SEED = 42
