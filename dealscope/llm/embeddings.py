@@ -1,16 +1,17 @@
 """Near-duplicate vectors by spherical-cap filters.
 
-Filters are unit directions from a random product code: the dimensions are dealt
-to blocks, each block has its own random directions, and a filter joins one of
-each. A vector passes the filters whose direction lies within a cap around it.
-They are found by list decoding: block by block, only prefixes that can still
+Filters are unit directions from random product codes: the dimensions are rotated
+and dealt to blocks, each block has its own random directions, and a filter joins
+one of each. A vector passes the filters whose direction lies within a cap around
+it. They are found by list decoding: block by block, only prefixes that can still
 exceed the threshold go on. Vectors meet in the filters that they share, and
 pairs are verified in double precision.
 
 The cap is the smaller the more vectors there are, so that the vectors of a
-filter stay about as many; the number of filters follows from the cap, so that
-two vectors at the threshold share ``SHARED`` filters on average and are missed
-with a chance of about exp(-SHARED).
+filter stay about as many. Filters of one code depend on each other, so there are
+``CODES`` codes, each dealing the dimensions anew, and their size is found by
+trial: it grows until random pairs at the threshold share no filter with a chance
+of ``MISSED`` at most. The rotation makes this hold wherever the vectors' weight lies.
 
 Vectors that are null or zero, or have null or non-finite components, have no
 link; so have those whose number of dimensions differs from each other. Equal
@@ -20,6 +21,7 @@ vectors are compared once and then count for all their rows.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
@@ -29,43 +31,104 @@ from pyspark.sql import functions as F
 from dealscope.llm.groups import Forest, close_pairs, components, in_units, whole_units
 from dealscope.session import saved
 
-#: Filters that two vectors at the threshold share on average.
-SHARED = 6.0
+#: Chance that two vectors at the threshold share no filter.
+MISSED = float(np.exp(-6))
+#: Random pairs on which this chance is measured.
+TRIALS = 4000
 #: Vectors that pass a filter on average.
-FILTER_ROWS = 60
-BLOCKS = 2
-#: Filters of few directions depend on each other, and miss the same pairs.
-LEAST_DIRECTIONS = 40
+FILTER_ROWS = 30
+CODES, BLOCKS = 64, 2
+#: Vectors with fewer dimensions are embedded in so many, where directions are plenty.
+LEAST_DIMENSIONS = 32
 
 
-def code(total: int, dimensions: int, similarity: float) -> tuple[np.ndarray, float]:
-    """Block directions (blocks, directions, block dimensions) and the threshold."""
+@dataclass
+class Filters:
+    rotation: np.ndarray  # (dimensions, rotated dimensions)
+    deals: np.ndarray  # (codes, rotated dimensions): their order before they are cut into blocks
+    directions: np.ndarray  # (codes, blocks, directions, block dimensions)
+    threshold: float
+
+
+def cap(share: float, dimensions: int) -> float:
+    """Cosine that a random direction exceeds with this chance."""
+    angles = np.linspace(0, np.pi, 400_001)
+    below = np.cumsum(np.sin(angles) ** (dimensions - 2))
+    return float(np.cos(np.interp(share, below / below[-1], angles)))
+
+
+def filters_for(total: int, dimensions: int, similarity: float) -> Filters:
+    """Filters for so many vectors, as few as find similar pairs reliably."""
     rng = np.random.default_rng(7)
-    z = np.sort(rng.standard_normal(1_000_000)) / np.sqrt(dimensions)
-    share = min(0.05, FILTER_ROWS / max(total, 1))
-    threshold = float(np.quantile(z, 1 - share)) if share > 1e-4 else float(
-        np.sqrt(2 * np.log(1 / share)) * 0.93 / np.sqrt(dimensions))
-    above = threshold + rng.exponential(1 / (threshold * dimensions), 100_000)
-    other = similarity * above + np.sqrt(1 - similarity ** 2) * rng.standard_normal(100_000) / np.sqrt(dimensions)
-    filters = SHARED / (share * max((other > threshold).mean(), 1e-3))
-    each = max(LEAST_DIRECTIONS, int(np.ceil(filters ** (1 / BLOCKS))))
-    directions = rng.standard_normal((BLOCKS, each, -(-dimensions // BLOCKS)))
-    return directions / np.linalg.norm(directions, axis=2, keepdims=True) / np.sqrt(BLOCKS), threshold
-
-
-def passed(vectors: np.ndarray, directions: np.ndarray, threshold: float) -> tuple[np.ndarray, np.ndarray]:
-    """Row and filter numbers of all filters that the unit vectors exceed."""
-    blocks, each, size = directions.shape
-    padded = np.pad(vectors, ((0, 0), (0, blocks * size - vectors.shape[1])))
-    scores = np.einsum("nbs,bks->bnk", padded.reshape(-1, blocks, size), directions)
-    best = scores.max(axis=2)
-    rows, filters, sums = np.arange(len(vectors)), np.zeros(len(vectors), "i8"), np.zeros(len(vectors))
-    for b in range(blocks):
-        needed = threshold - best[b + 1:].sum(axis=0)[rows]
-        at, chosen = np.nonzero(scores[b][rows] + sums[:, None] > needed[:, None])
-        sums = sums[at] + scores[b][rows[at], chosen]
-        rows, filters = rows[at], filters[at] * each + chosen
-    return rows, filters
+    size = -(-max(dimensions, LEAST_DIMENSIONS) // BLOCKS)
+    rotation = np.linalg.qr(rng.standard_normal((BLOCKS * size, dimensions)))[0].T
+    deals = np.array([rng.permutation(BLOCKS * size) for _ in range(CODES)])
+    threshold = cap(min(0.05, FILTER_ROWS / max(total, 1)), BLOCKS * size)
+    left, side = unit(rng.standard_normal((TRIALS, dimensions))), rng.standard_normal((TRIALS, dimensions))
+    side = unit(side - np.einsum("ij,ij->i", side, left)[:, None] * left)
+    right = unit(similarity * left + np.sqrt(1 - similarity ** 2) * side)
+    each = 4
+    while True:
+        directions = unit(rng.standard_normal((CODES, BLOCKS, each, size))) / np.sqrt(BLOCKS)
+        found = Filters(rotation, deals, directions, threshold)
+        shared = shared_filters(left, right, found)
+        if (shared == 0).mean() <= MISSED:
+            return found
+        # Independent filters would need this mean; dependent ones need more.
+        each = int(np.ceil(each * max(1.1, np.sqrt(-np.log(MISSED) / max(shared.mean(), 0.1)))))
+
+
+def shared_filters(left: np.ndarray, right: np.ndarray, filters: Filters) -> np.ndarray:
+    """Number of filters that both vectors of each pair pass."""
+    counts, step = [], slice_rows(filters)
+    for at in range(0, len(left), step):
+        (a, f), (b, g) = (passed(side[at:at + step], filters) for side in (left, right))
+        most = CODES * filters.directions.shape[2] ** BLOCKS
+        both = np.intersect1d(a * most + f, b * most + g, assume_unique=True) // most
+        counts.append(np.bincount(both, minlength=len(left[at:at + step])))
+    return np.concatenate(counts)
+
+
+def first_shared(passes: np.ndarray, ends: np.ndarray, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    """Least filter that both rows of each pair pass; the filters of row i are passes[ends[i]:ends[i + 1]]."""
+    if not len(left):
+        return np.zeros(0, "i8")
+    most, keys = int(passes.max()) + 1, []
+    for rows in (left, right):
+        sizes = ends[rows + 1] - ends[rows]
+        pair = np.repeat(np.arange(len(rows)), sizes)
+        at = np.arange(len(pair)) + np.repeat(ends[rows] - (np.cumsum(sizes) - sizes), sizes)
+        keys.append(pair * most + passes[at])
+    both = np.intersect1d(*keys, assume_unique=True)
+    return both[np.unique(both // most, return_index=True)[1]] % most
+
+
+def slice_rows(filters: Filters) -> int:
+    """Vectors to decode at once, fewer where there are many directions."""
+    return max(1, 80_000 // max(40, filters.directions.shape[2]))
+
+
+def passed(vectors: np.ndarray, filters: Filters) -> tuple[np.ndarray, np.ndarray]:
+    """Row and filter numbers of all filters that the unit vectors exceed, by row."""
+    turned, found = vectors @ filters.rotation, []
+    for number, (deal, directions) in enumerate(zip(filters.deals, filters.directions, strict=True)):
+        blocks, each, size = directions.shape
+        scores = np.matmul(turned[:, deal].reshape(-1, blocks, size).transpose(1, 0, 2), directions.transpose(0, 2, 1))
+        best = scores.max(axis=2)
+        rows, chosen, sums = np.arange(len(vectors)), np.full(len(vectors), number), np.zeros(len(vectors))
+        for b in range(blocks):
+            needed = filters.threshold - best[b + 1:].sum(axis=0)[rows]
+            at, last = np.nonzero(scores[b][rows] + sums[:, None] > needed[:, None])
+            sums = sums[at] + scores[b][rows[at], last]
+            rows, chosen = rows[at], chosen[at] * each + last
+        found.append((rows, chosen))
+    rows, chosen = map(np.concatenate, zip(*found, strict=True))
+    order = np.argsort(rows, kind="stable")
+    return rows[order], chosen[order]
+
+
+def unit(vectors: np.ndarray) -> np.ndarray:
+    return vectors / np.maximum(np.linalg.norm(vectors, axis=-1, keepdims=True), 1e-300)
 
 
 def unit_vectors(column: pa.Array, dimensions: int) -> np.ndarray:
@@ -106,12 +169,13 @@ def linked(distinct: DataFrame, total: int, dimensions: int, similarity: float)
     Rows (node, other, links): ``other`` is a node linked to this one or null, and
     the sum of ``links`` is the number of rows whose vectors are similar.
     """
-    directions, threshold = code(total, dimensions, similarity)
+    filters = filters_for(total, dimensions, similarity)
+    step = slice_rows(filters)
 
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for whole in batches:
-            for batch in (whole.slice(i, 2000) for i in range(0, whole.num_rows, 2000)):
-                row, passes = passed(unit_vectors(batch["v"], dimensions), directions, threshold)
+            for batch in (whole.slice(i, step) for i in range(0, whole.num_rows, step)):
+                row, passes = passed(unit_vectors(batch["v"], dimensions), filters)
                 ends = np.cumsum(np.bincount(row, minlength=batch.num_rows))
                 lists = pa.ListArray.from_arrays(
                     pa.array([0, *ends.tolist()], pa.int32()), pa.array(passes))
@@ -133,9 +197,7 @@ def linked(distinct: DataFrame, total: int, dimensions: int, similarity: float)
             for a, b in close_pairs(table, similar):
                 forest.join(a, b)
                 # A pair that shares several filters counts in the first of them.
-                first = np.array([here[i] == np.intersect1d(passes[ends[i]:ends[i + 1]], passes[ends[j]:ends[j + 1]],
-                                                            assume_unique=True)[0]
-                                  for i, j in zip(a.tolist(), b.tolist(), strict=True)], bool)
+                first = first_shared(passes, ends, a, b) == here[a]
                 np.add.at(links, a[first], copies[b[first]])
                 np.add.at(links, b[first], copies[a[first]])
             root = forest.root
