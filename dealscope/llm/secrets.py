@@ -28,7 +28,10 @@ SENSITIVE = ("passw", "secret", "token", "api_key", "apikey", "credential", "pri
 SENSITIVE_WORD = re.compile("|".join(SENSITIVE), re.IGNORECASE | re.ASCII)
 #: Characters after a sensitive word in which a candidate may start.
 REACH = 48
-CANDIDATE = re.compile(r"(?<![A-Za-z0-9+/_=-])[A-Za-z0-9+/_=-]{16,}")
+#: Shortest candidate, padding included.
+LEAST = 16
+#: A candidate can follow "=" directly, as in NAME=value; it holds "=" only as padding at its end.
+CANDIDATE = re.compile(r"(?<![A-Za-z0-9+/_-])[A-Za-z0-9+/_-]{14,}+(?:=+(?![A-Za-z0-9+/_=-]))?")
 DIGIT, LETTER = re.compile("[0-9]"), re.compile("[A-Za-z]")
 #: Text around a candidate that may explain it.
 AROUND = 2000
@@ -84,7 +87,7 @@ def novel_spans(text: str, known: list[tuple[int, int, int]]) -> list[tuple[int,
                 passed += 1
             free = passed == len(known) or known[passed][0] >= end
             mixed = DIGIT.search(candidate[0]) and LETTER.search(candidate[0])
-            if free and mixed and marginal_bytes(text, start, end) >= NOVEL * (end - start):
+            if free and mixed and end - start >= LEAST and marginal_bytes(text, start, end) >= NOVEL * (end - start):
                 spans.append((start, 3, end))
     return spans
 
