@@ -9,7 +9,8 @@ is the template's own, such as a notice, and no page's main text.
 
 Of the rest, the text in the article (or main part, or body if there is none) is
 taken, without elements whose name, class or role marks them as navigation,
-adverts, forms, comments and the like.
+adverts, forms, comments and the like. An element around the article is never
+left out, whatever its class says, nor is a form around most of the page.
 
 A wrapper is fitted to ``SAMPLE`` pages of a host at most; extraction reads every
 whole page. Null and empty pages have an empty text; repeated rows get equal ones.
@@ -48,6 +49,10 @@ ASIDE_WORDS = frozenset(
     "newsletter notice notices pagination popup promo promoted promotion related replies reply responses search "
     "share sharing sidebar skip social sponsor sponsored subscribe toolbar widget".split())
 MAIN = ("article", "main")
+#: Class names that start so tell what an element has, not what it is.
+STATES = frozenset("has no not with without".split())
+#: Articles whose class starts so are answers to the article.
+ANSWERS = frozenset("comment comments reply replies response responses".split())
 
 
 def pieces(page: str) -> Iterator[tuple[str, str, str]]:
@@ -59,11 +64,57 @@ def pieces(page: str) -> Iterator[tuple[str, str, str]]:
             yield "text", "", m[5]
 
 
+def marks(attributes: str) -> Iterator[list[str]]:
+    """Words of each class, id and role."""
+    if "=" in attributes:
+        for m in MARKS.finditer(attributes):
+            for mark in "".join(filter(None, m.groups())).lower().split():
+                yield re.split(r"[^a-z]+", mark)
+
+
+def answers(name: str, attributes: str) -> bool:
+    return name == "article" and any(words[0] in ANSWERS for words in marks(attributes))
+
+
 def marked_aside(name: str, attributes: str, within: bool) -> bool:
     if name in ASIDE or name == "header" and not within:
         return True
-    return "=" in attributes and any(
-        w in ASIDE_WORDS for m in MARKS.finditer(attributes) for w in re.split(r"[^a-z]+", "".join(filter(None, m.groups())).lower()))
+    if name in MAIN or name in ("html", "body"):
+        return answers(name, attributes)
+    return any(words[0] not in STATES and not ASIDE_WORDS.isdisjoint(words) for words in marks(attributes))
+
+
+def holders(page: list[tuple[str, str, str]]) -> set[int]:
+    """Numbers of the open tags around the first article and most text, and of forms around most text.
+
+    Text in elements that are beside the article by their name does not count.
+    """
+    opened: list[tuple[str, int, int, int, bool]] = []  # name, number, text and articles before, whether beside
+    closed: list[tuple[int, int]] = []  # number, text inside
+    text = articles = 0
+
+    def close(at: int) -> None:
+        closed.extend((number, text - t) for name, number, t, a, _ in opened[at:] if name == "form" or a == 0 < articles)
+        del opened[at:]
+
+    for number, (kind, name, content) in enumerate(page):
+        if kind == "text":
+            if not (opened and opened[-1][4]):
+                text += len(content.strip())
+        elif name in INLINE or name in EMPTY:
+            continue
+        elif kind == "close":
+            at = next((i for i in range(len(opened) - 1, -1, -1) if opened[i][0] == name), None)
+            if at is not None:
+                close(at)
+        elif not content.endswith("/"):
+            if name == "p" and opened and opened[-1][0] == "p":
+                close(len(opened) - 1)
+            beside = bool(opened) and opened[-1][4] or name in ASIDE and name != "form"
+            opened.append((name, number, text, articles, beside))
+            articles += name in MAIN and not answers(name, content)
+    close(0)
+    return {number for number, t in closed if 2 * t > text}
 
 
 def clean(text: str) -> str:
@@ -76,13 +127,15 @@ def main_blocks(page: str) -> list[str]:
     blocks: dict[bool, list[str]] = {True: [], False: []}
     line: list[str] = []
     aside = within = False
+    parts = [*pieces(page)]
+    around = holders(parts)
 
     def end_block() -> None:
         if text := clean("".join(line)):
             blocks[within].append(text)
         line.clear()
 
-    for kind, name, content in pieces(page):
+    for number, (kind, name, content) in enumerate(parts):
         if kind == "text":
             if not aside:
                 line.append(content)
@@ -98,7 +151,8 @@ def main_blocks(page: str) -> list[str]:
         if kind == "open" and name not in EMPTY and not content.endswith("/"):
             if name == "p" and opened and opened[-1][0] == "p":
                 opened.pop()
-            opened.append((name, aside or marked_aside(name, content, within), within or name in MAIN))
+            beside = number not in around and marked_aside(name, content, within)
+            opened.append((name, aside or beside, within or name in MAIN))
         elif kind == "close":
             at = next((i for i in range(len(opened) - 1, -1, -1) if opened[i][0] == name), None)
             if at is not None:
