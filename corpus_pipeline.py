@@ -17,8 +17,14 @@ from dealscope.session import saved
 
 
 def known_language(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Drop documents without any text in a language."""
-    model = language.fit(docs)
+    """Drop documents without any text in a language.
+
+    Where no document names its language there is nothing to learn from, and all
+    documents with a letter stay.
+    """
+    model = language.fit(docs) if "lang" in docs.columns else None
+    if model is None:
+        return docs.where(F.col("text").rlike(language.LETTER))
     found = language.predicted(spark, F.col("text"), model)
     return docs.withColumn("_lang", found["lang"]).where(F.col("_lang") != language.UNKNOWN).drop("_lang")
 

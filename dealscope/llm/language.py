@@ -36,6 +36,8 @@ WEIGHTS = 1 << 16
 REMEMBERED_WORDS = 400_000
 GROUP_WORDS = 1_000_000
 WORD = re.compile(r"[^\W\d_]+")
+#: What WORD is made of, as a pattern for Spark.
+LETTER = r"[\p{L}\p{Nl}\p{No}]"
 
 
 def features(word: str) -> list[int]:
