@@ -35,7 +35,8 @@ CHAIN = 64
 WEIGHTS = 1 << 16
 REMEMBERED_WORDS = 400_000
 GROUP_WORDS = 1_000_000
-WORD = re.compile(r"[^\W\d_]+")
+#: Longer runs of letters, as in scripts without spaces, are read as several words.
+WORD = re.compile(r"[^\W\d_]{1,40}")
 #: What WORD is made of, as a pattern for Spark.
 LETTER = r"[\p{L}\p{Nl}\p{No}]"
 
@@ -43,8 +44,8 @@ LETTER = r"[\p{L}\p{Nl}\p{No}]"
 def features(word: str) -> list[int]:
     """Affixes and n-grams (of 1 to 3 letters, with the word's ends) and the word."""
     ends = f"^{word}$"
-    grams = {ends[i:i + n] for n in (2, 3, 4) for i in range(min(len(ends), 40) - n + 1)}
-    return [zlib.crc32(g.encode()) % WEIGHTS for g in {*grams, *word[:40], "=" + word}]
+    grams = {ends[i:i + n] for n in (2, 3, 4) for i in range(len(ends) - n + 1)}
+    return [zlib.crc32(g.encode()) % WEIGHTS for g in {*grams, *word, "=" + word}]
 
 
 def marginals(scores: np.ndarray, real: np.ndarray, switch: np.ndarray) -> np.ndarray:
