@@ -9,9 +9,10 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dealscope.llm import (bpe, embeddings, exact_dedup, html_text, language, packing, repeats, secrets,
-                           simhash, url_filter)
+from dealscope.llm import (archives, bpe, clusters, embeddings, exact_dedup, html_text, language, packing,
+                           product_codes, repeats, secrets, simhash, url_filter)
 from dealscope.llm.shared import tokenizer_file
+from dealscope.session import saved, scratch_path
 
 #: Which hosts and paths are allowed or blocked before the character model judges.
 URL_RULES = {"com/": "allow", "example.com/en/": "block", "www.example.com/en/": "allow",
@@ -94,3 +95,21 @@ def page_texts(spark: SparkSession, folder: str) -> DataFrame:
 def documents_without_repeats(spark: SparkSession, folder: str) -> DataFrame:
     """Documents less all 200-byte strings that occur more than once."""
     return repeats.without_repeats(table(spark, folder, "documents"))
+
+
+def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
+    """Write every page to web archives and read the records back."""
+    packages = archives.written(table(spark, folder, "pages"), scratch_path(spark, "archives"))
+    found = archives.records(saved(packages, "packages"))
+    return found.select(F.col("key").cast("long").alias("page_id"), "payload_bytes", "payload_digest", "record_type",
+                        F.col("refers_to").cast("long").alias("refers_to"), "url")
+
+
+def vector_codes(spark: SparkSession, folder: str) -> DataFrame:
+    """Every embedding as four bytes that name entries of fitted codebooks."""
+    return product_codes.compressed(table(spark, folder, "embeddings"))
+
+
+def vector_clusters(spark: SparkSession, folder: str) -> DataFrame:
+    """Embeddings in 8 clusters around their means."""
+    return clusters.clustered(table(spark, folder, "embeddings"))
