@@ -47,7 +47,7 @@ def sketch_input(column: str) -> Column:
     return F.concat(F.lit("#"), F.col(column))
 
 
-def _distinct_agg(name: str, keys: Sequence[str]) -> Column:
+def distinct_agg(name: str, keys: Sequence[str]) -> Column:
     source = DISTINCT_COLUMNS[name]
     if source in keys:
         # The column is a group key: it has one value per group.
@@ -103,7 +103,7 @@ def deal_metrics(deals: DataFrame, duration: str, keys: Sequence[str] = (),
     """
     window = F.window(time_col, duration, slide) if slide else F.window(time_col, duration)
     grouped = deals.where(F.col(time_col).isNotNull()).groupBy(window.alias("window"), *keys)
-    out = grouped.agg(*_value_aggs(), *[_distinct_agg(d, keys).alias(d) for d in distinct])
+    out = grouped.agg(*_value_aggs(), *[distinct_agg(d, keys).alias(d) for d in distinct])
     hour = [utc_hour(F.col("window.start")).alias("hour")] if with_hour else []
     return out.select(*window_columns(), *hour, *keys, *VALUE_METRICS, *distinct)
 
@@ -130,23 +130,30 @@ def partial_deal_metrics(deals: DataFrame, group: Sequence, distinct: Sequence[s
                  *sketches))
 
 
+def _combined(sketches: Sequence[str]) -> list[Column]:
+    """Aggregates that make one partial result of many."""
+    sums = ("count", "s_size", "n_size", "s_price", "n_price", "s_value", "n_value")
+    values = ("piece_size", "price", "lifetime_value")
+    return [*[F.sum(c).alias(c) for c in sums],
+            *[F.min(f"min_{c}").alias(f"min_{c}") for c in values],
+            *[F.max(f"max_{c}").alias(f"max_{c}") for c in values],
+            *[F.hll_union_agg(d).alias(d) for d in sketches]]
+
+
+def combine_partials(partials: DataFrame, group: Sequence, sketches: Sequence[str],
+                     more: dict[str, Column] | None = None) -> DataFrame:
+    """``partial_deal_metrics`` rows summed up per ``group``, still mergeable;
+    ``more`` adds further aggregates."""
+    return partials.groupBy(*group).agg(
+        *_combined(sketches), *[c.alias(name) for name, c in (more or {}).items()])
+
+
 def merge_deal_metrics(partials: DataFrame, group: Sequence, distinct: Sequence[str],
                        exact: dict[str, Column] | None = None) -> DataFrame:
     """Combine ``partial_deal_metrics`` rows per ``group`` into the final
     metric columns; ``exact`` adds distinct counts computed directly."""
-    merged = partials.groupBy(*group).agg(
-        F.sum("count").alias("count"),
-        F.sum("s_size").alias("s_size"), F.sum("n_size").alias("n_size"),
-        F.min("min_piece_size").alias("min_piece_size"),
-        F.max("max_piece_size").alias("max_piece_size"),
-        F.sum("s_price").alias("s_price"), F.sum("n_price").alias("n_price"),
-        F.min("min_price").alias("min_price"), F.max("max_price").alias("max_price"),
-        F.sum("s_value").alias("s_value"), F.sum("n_value").alias("n_value"),
-        F.min("min_lifetime_value").alias("min_lifetime_value"),
-        F.max("max_lifetime_value").alias("max_lifetime_value"),
-        *[F.hll_sketch_estimate(F.hll_union_agg(d)).alias(d) for d in distinct],
-        *[c.alias(name) for name, c in (exact or {}).items()])
-    return merged.withColumns({
+    return combine_partials(partials, group, distinct, exact).withColumns({
+        **{d: F.hll_sketch_estimate(d) for d in distinct},
         "sum_piece_size": F.col("s_size"),
         "avg_piece_size": F.col("s_size") / F.col("n_size"),
         "avg_price": F.col("s_price") / F.col("n_price"),
@@ -166,7 +173,7 @@ def sliding_deal_metrics(deals: DataFrame, keys: Sequence[str] = (),
     """
     day = F.window(time_col, DAY).start.alias("day")
     daily = partial_deal_metrics(deals, [day, *keys], distinct, time_col)
-    merged = merge_deal_metrics(_spread_to_windows(daily, days), ["window_start", *keys],
+    merged = merge_deal_metrics(spread_to_windows(daily, days), ["window_start", *keys],
                                 distinct)
     return merged.select(
         "window_start",
@@ -174,7 +181,7 @@ def sliding_deal_metrics(deals: DataFrame, keys: Sequence[str] = (),
         utc_date("window_start").alias("date"), *keys, *VALUE_METRICS, *distinct)
 
 
-def _spread_to_windows(daily: DataFrame, days: int) -> DataFrame:
+def spread_to_windows(daily: DataFrame, days: int) -> DataFrame:
     """Copy each per-day row to the ``days`` windows starting on that day or
     up to ``days - 1`` days before it."""
     offset = F.explode(F.sequence(F.lit(0), F.lit(days - 1))).alias("_offset")
@@ -203,7 +210,7 @@ def sliding_means(df: DataFrame, time_col: str, keys: Sequence[str],
     for name, c in values.items():
         aggs += [F.sum(c).alias(f"s_{name}"), F.count(c).alias(f"n_{name}")]
     daily = df.where(F.col(time_col).isNotNull()).groupBy(day.alias("day"), *keys).agg(*aggs)
-    merged = _spread_to_windows(daily, days).groupBy("window_start", *keys).agg(
+    merged = spread_to_windows(daily, days).groupBy("window_start", *keys).agg(
         *[F.sum(f"{p}_{name}").alias(f"{p}_{name}") for name in values for p in ("s", "n")])
     return merged.select(
         "window_start",
@@ -226,7 +233,7 @@ def sliding_counts(df: DataFrame, time_col: str, keys: Sequence[str],
     day = F.window(time_col, DAY).start
     daily = (df.where(F.col(time_col).isNotNull())
              .groupBy(day.alias("day"), *keys).agg(F.count(F.lit(1)).alias("count")))
-    merged = _spread_to_windows(daily, days).groupBy("window_start", *keys).agg(
+    merged = spread_to_windows(daily, days).groupBy("window_start", *keys).agg(
         F.sum("count").alias("count"))
     return merged.select(
         "window_start",

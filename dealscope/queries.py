@@ -21,7 +21,6 @@ from dealscope.operators.latest import latest_by_key
 from dealscope.plans import deals as deal_plans
 from dealscope.plans import funding, network, publish, regions, storage
 from dealscope.plans import power as power_plans
-from dealscope.operators.latest import latest_by_key
 from dealscope.session import saved, scratch_path
 from dealscope.sinks.files import (CSV_READ, VERSION_KEY, folder_key, new_version, publish_changes,
                                    read_published, read_snapshot, snapshot_versions,
@@ -29,7 +28,7 @@ from dealscope.sinks.files import (CSV_READ, VERSION_KEY, folder_key, new_versio
                                    write_version)
 from dealscope.sources import readers
 from dealscope.sources.feeds import read_feed
-from dealscope.streaming import jobs
+from dealscope.streaming import deal_store, jobs
 from dealscope.streaming.reports import start_append, start_snapshot, wait_all
 
 DRAIN = {"availableNow": True}
@@ -811,6 +810,16 @@ def deal_region_totals_stream(spark: SparkSession, data_dir: str) -> DataFrame:
         "bridge", "date", "region")
 
 
+def deal_reports_store(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """Every deal report from one stored table of partial results. Under a
+    lasting ``root`` only deal files that are new since the last call are read."""
+    root = root or scratch_path(spark, "deal_store")
+    deals = readers.deals(spark, data_dir, streaming=True)
+    wait_all([deal_store.extend(deals, f"{root}/parts", f"{root}/checkpoint", DRAIN)], drain=True)
+    return deal_store.all_reports(deal_store.read(spark, f"{root}/parts"),
+                                  _feed(spark, data_dir, "client_names"))
+
+
 def _job_summary(spark, outputs: dict[str, tuple[str, str]]) -> DataFrame:
     """(report, path, rows) for every output of a job, counted by Spark; a
     snapshot counts its newest complete version."""

@@ -75,16 +75,20 @@ def write_snapshot(df: DataFrame, root: str, fmt: str = "json",
     return path
 
 
-def snapshot_versions(spark: SparkSession, root: str) -> list[str]:
-    """Complete version folders under ``root``, oldest first (folder
-    metadata only)."""
+def complete_folders(spark: SparkSession, root: str, prefix: str) -> list[str]:
+    """Folders under ``root`` whose name starts with ``prefix`` and whose write
+    has finished, in order of their names (folder metadata only)."""
     p, fs = _hadoop_path(spark, root)
     if not fs.exists(p):
         return []
-    names = [s.getPath().getName() for s in fs.listStatus(p) if s.isDirectory()]
-    versions = sorted(n for n in names if n.startswith(f"{VERSION_KEY}="))
-    return [f"{root.rstrip('/')}/{v}" for v in versions
-            if is_complete(spark, f"{root.rstrip('/')}/{v}")]
+    names = sorted(s.getPath().getName() for s in fs.listStatus(p) if s.isDirectory())
+    paths = [f"{root.rstrip('/')}/{n}" for n in names if n.startswith(prefix)]
+    return [path for path in paths if is_complete(spark, path)]
+
+
+def snapshot_versions(spark: SparkSession, root: str) -> list[str]:
+    """Complete version folders under ``root``, oldest first."""
+    return complete_folders(spark, root, f"{VERSION_KEY}=")
 
 
 def read_snapshot(spark: SparkSession, root: str, fmt: str = "json", schema=None) -> DataFrame:
