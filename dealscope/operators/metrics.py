@@ -91,8 +91,7 @@ def window_columns(window: str = "window") -> list[Column]:
 
 def deal_metrics(deals: DataFrame, duration: str, keys: Sequence[str] = (),
                  distinct: Sequence[str] = FOUR_DISTINCT,
-                 with_hour: bool = False, time_col: str = "messageTime",
-                 slide: str | None = None) -> DataFrame:
+                 with_hour: bool = False, time_col: str = "messageTime") -> DataFrame:
     """Deal metrics per event-time window of ``duration`` and ``keys``.
 
     ``deals`` must carry the columns of ``enrich_deals``. Rows without event
@@ -101,8 +100,8 @@ def deal_metrics(deals: DataFrame, duration: str, keys: Sequence[str] = (),
     ``slide`` makes overlapping windows (used on streams; batch reports roll
     sliding windows up with ``sliding_deal_metrics``).
     """
-    window = F.window(time_col, duration, slide) if slide else F.window(time_col, duration)
-    grouped = deals.where(F.col(time_col).isNotNull()).groupBy(window.alias("window"), *keys)
+    grouped = deals.where(F.col(time_col).isNotNull()).groupBy(
+        F.window(time_col, duration).alias("window"), *keys)
     out = grouped.agg(*_value_aggs(), *[distinct_agg(d, keys).alias(d) for d in distinct])
     hour = [utc_hour(F.col("window.start")).alias("hour")] if with_hour else []
     return out.select(*window_columns(), *hour, *keys, *VALUE_METRICS, *distinct)
@@ -169,7 +168,7 @@ def sliding_deal_metrics(deals: DataFrame, keys: Sequence[str] = (),
 
     Pre-aggregates per (day, keys), then spreads each day's partial result to
     the ``days`` windows that hold it and merges. Batch only; streams use
-    ``deal_metrics`` with a sliding window.
+    ``stream_seven_day_metrics``.
     """
     day = F.window(time_col, DAY).start.alias("day")
     daily = partial_deal_metrics(deals, [day, *keys], distinct, time_col)
@@ -192,31 +191,68 @@ def spread_to_windows(daily: DataFrame, days: int) -> DataFrame:
 
 
 def window_means(df: DataFrame, time_col: str, duration: str, keys: Sequence[str],
-                 values: dict[str, str], slide: str | None = None) -> DataFrame:
-    """Plain means of ``values`` (output name -> column) per window and keys.
-    ``slide`` makes overlapping windows, as ``deal_metrics`` does on streams."""
+                 values: dict[str, str]) -> DataFrame:
+    """Plain means of ``values`` (output name -> column) per window and keys."""
     out = (df.where(F.col(time_col).isNotNull())
-           .groupBy(F.window(time_col, duration, slide or duration).alias("window"), *keys)
+           .groupBy(F.window(time_col, duration).alias("window"), *keys)
            .agg(*[F.avg(c).alias(name) for name, c in values.items()]))
     return out.select(*window_columns(), *keys, *values)
 
 
+def _mean_parts(values: dict[str, str]) -> list[Column]:
+    return [f(c).alias(f"{p}_{name}") for name, c in values.items() for p, f in (("s", F.sum), ("n", F.count))]
+
+
+def _merged_means(parts: DataFrame, group: Sequence, values: dict[str, str]) -> DataFrame:
+    merged = parts.groupBy(*group).agg(*[F.sum(f"{p}_{name}").alias(f"{p}_{name}") for name in values for p in "sn"])
+    return merged.withColumns({name: F.col(f"s_{name}") / F.col(f"n_{name}") for name in values})
+
+
 def sliding_means(df: DataFrame, time_col: str, keys: Sequence[str],
                   values: dict[str, str], days: int = 7) -> DataFrame:
     """Means over ``days``-day windows starting at every UTC midnight, rolled
     up from per-day sums and counts."""
-    day = F.window(time_col, DAY).start
-    aggs = []
-    for name, c in values.items():
-        aggs += [F.sum(c).alias(f"s_{name}"), F.count(c).alias(f"n_{name}")]
-    daily = df.where(F.col(time_col).isNotNull()).groupBy(day.alias("day"), *keys).agg(*aggs)
-    merged = spread_to_windows(daily, days).groupBy("window_start", *keys).agg(
-        *[F.sum(f"{p}_{name}").alias(f"{p}_{name}") for name in values for p in ("s", "n")])
+    day = F.window(time_col, DAY).start.alias("day")
+    daily = df.where(F.col(time_col).isNotNull()).groupBy(day, *keys).agg(*_mean_parts(values))
+    merged = _merged_means(spread_to_windows(daily, days), ["window_start", *keys], values)
     return merged.select(
         "window_start",
         (F.col("window_start") + F.expr(f"INTERVAL {days} DAYS")).alias("window_end"),
-        utc_date("window_start").alias("date"), *keys,
-        *[(F.col(f"s_{name}") / F.col(f"n_{name}")).alias(name) for name in values])
+        utc_date("window_start").alias("date"), *keys, *values)
+
+
+# On streams, 7-day windows are merged from closed days: a row becomes part of one
+# sum per day and key, and only finished days meet the seven windows that hold them.
+
+def _closed_days_to_windows() -> Column:
+    return F.window(F.window_time("window"), SEVEN_DAYS, DAY).alias("window")
+
+
+def _days(df: DataFrame, time_col: str, keys: Sequence[str]):
+    return df.where(F.col(time_col).isNotNull()).groupBy(F.window(time_col, DAY).alias("window"), *keys)
+
+
+def stream_seven_day_metrics(deals: DataFrame, keys: Sequence[str],
+                             distinct: Sequence[str] = LABELS_AND_CLIENTS) -> DataFrame:
+    """``sliding_deal_metrics`` of a stream, each window when it closes."""
+    days = partial_deal_metrics(deals, [F.window("messageTime", DAY).alias("window"), *keys], distinct)
+    merged = merge_deal_metrics(days, [_closed_days_to_windows(), *keys], distinct)
+    return merged.select(*window_columns(), *keys, *VALUE_METRICS, *distinct)
+
+
+def stream_seven_day_means(df: DataFrame, time_col: str, keys: Sequence[str],
+                           values: dict[str, str]) -> DataFrame:
+    """``sliding_means`` of a stream, each window when it closes."""
+    days = _days(df, time_col, keys).agg(*_mean_parts(values))
+    return _merged_means(days, [_closed_days_to_windows(), *keys], values).select(
+        *window_columns(), *keys, *values)
+
+
+def stream_seven_day_counts(df: DataFrame, time_col: str, keys: Sequence[str]) -> DataFrame:
+    """``sliding_counts`` of a stream, each window when it closes."""
+    days = _days(df, time_col, keys).agg(F.count(F.lit(1)).alias("count"))
+    return (days.groupBy(_closed_days_to_windows(), *keys).agg(F.sum("count").alias("count"))
+            .select(*window_columns(), *keys, "count"))
 
 
 def window_counts(df: DataFrame, time_col: str, duration: str,

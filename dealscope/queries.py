@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from dealscope.functions.columns import chain_time
 from dealscope.operators.allocation import BRIDGE_KINDS, join_locations, latest_bridges
 from dealscope.operators.latest import latest_by_key
+from dealscope.operators.metrics import stream_seven_day_counts
 from dealscope.plans import deals as deal_plans
 from dealscope.plans import funding, network, publish, regions, storage
 from dealscope.plans import power as power_plans
@@ -743,9 +744,7 @@ def deals_hourly_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 def dht_7day_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sliding 7-day DHT counts appended as windows close."""
     dht = read_feed(spark, data_dir, "dht_addrs", streaming=True)
-    rows = (dht.groupBy(F.window("timestamp", "7 days", "1 day").alias("w"), "miner").count()
-            .select(F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"),
-                    "miner", "count"))
+    rows = stream_seven_day_counts(dht, "timestamp", ["miner"])
     return _drain_append(spark, "dht_7day_stream", rows, ["window_start"],
                          ["window_start", "window_end", "miner", "count"])
 

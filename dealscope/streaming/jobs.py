@@ -13,12 +13,14 @@ from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from dealscope.functions.columns import utc_date
 from dealscope.operators.allocation import join_locations
-from dealscope.operators.metrics import (DAY, DISTINCT_COLUMNS, LABELS_AND_CLIENTS,
-                                         SEVEN_DAYS, approx_distinct, deal_metrics,
+from dealscope.operators.metrics import (DAY, DISTINCT_COLUMNS, SEVEN_DAYS, approx_distinct,
+                                         deal_metrics, stream_seven_day_counts,
+                                         stream_seven_day_means, stream_seven_day_metrics,
                                          window_counts, window_means)
 from dealscope.plans import deals as deal_plans
 from dealscope.plans import network, power as power_plans, regions
@@ -45,6 +47,11 @@ class ReportRunner:
         self.kinds: dict[str, str] = {}
 
     def append(self, name: str, df: DataFrame, partition_by=(), fmt="json", wide=False):
+        """Text keys name folders ``by_<key>`` (see ``folder_key``); the rows keep
+        them as they are, whatever their length or script."""
+        text = [c for c in partition_by if df.schema[c].dataType == T.StringType()]
+        df = df.withColumns({f"by_{c}": folder_key(df, c) for c in text})
+        partition_by = [f"by_{c}" if c in text else c for c in partition_by]
         self.kinds[name] = fmt
         self.queries[name] = start_append(
             df, name, f"{self.out}/{name}", f"{self.checkpoints}/{name}",
@@ -92,8 +99,8 @@ def deal_stream_reports(deals: DataFrame, names: DataFrame, bridges: DataFrame,
     by_pv = m(DAY, ["provider", "verifiedDeal"])
     run.append("deals_daily_by_provider_verified", by_pv, ["date", "provider"])
     run.append("deals_daily_by_provider_verified_csv", _csv_rows(by_pv), fmt="csv")
-    seven = deal_metrics(deals, SEVEN_DAYS, ["provider"], LABELS_AND_CLIENTS, slide=DAY)
-    run.append("deals_7day_by_provider", seven, ["window_start"], wide=True)
+    run.append("deals_7day_by_provider", stream_seven_day_metrics(deals, ["provider"]),
+               ["window_start"], wide=True)
     run.append("deals_daily_by_client", m(DAY, ["client"]), ["date", "client"])
     run.append("deals_daily_by_client_verified", m(DAY, ["client", "verifiedDeal"]),
                ["date", "client"])
@@ -167,11 +174,11 @@ def power_stream_reports(power: DataFrame, run: ReportRunner,
 def power_window_streams(power: DataFrame, run: ReportRunner) -> None:
     """Hourly and 7-day power means, each window appended once when it closes,
     in a folder per provider and first day of the window."""
-    for name, duration, slide in (("power_hourly", HOUR, None), ("power_7day", SEVEN_DAYS, DAY)):
-        rows = window_means(power, "timestamp", duration, ["miner"], power_plans.POWER_MEANS,
-                            slide)
-        run.append(name, rows.withColumn("by_miner", folder_key(rows, "miner")),
-                   ["date", "by_miner"])
+    means = power_plans.POWER_MEANS
+    run.append("power_hourly", window_means(power, "timestamp", HOUR, ["miner"], means),
+               ["date", "miner"])
+    run.append("power_7day", stream_seven_day_means(power, "timestamp", ["miner"], means),
+               ["date", "miner"])
 
 
 def feed_health(spark: SparkSession, feeds: str) -> DataFrame:
@@ -215,10 +222,8 @@ def production_job(spark: SparkSession, feeds: str, out: str, checkpoints: str,
     dht = readers.dated_feed(spark, feeds, "dht_addrs", streaming=True)
     run.snapshot("latest_dht_addrs", network.latest_dht(dht))
     run.append("dht_counts_daily", window_counts(dht, "timestamp", DAY, ["miner"]), ["date"])
-    seven = (dht.groupBy(F.window("timestamp", SEVEN_DAYS, DAY).alias("window"), "miner")
-             .count().select(F.col("window.start").alias("window_start"),
-                             F.col("window.end").alias("window_end"), "miner", "count"))
-    run.append("dht_counts_7day", seven, ["window_start"], wide=True)
+    run.append("dht_counts_7day", stream_seven_day_counts(dht, "timestamp", ["miner"]),
+               ["window_start"], wide=True)
     ips = readers.dated_feed(spark, feeds, "multiaddr_ips", streaming=True)
     run.snapshot("latest_multiaddr_ips", network.latest_multiaddr_ips(ips))
     geo = readers.dated_feed(spark, feeds, "geolite2_lookups", streaming=True)

@@ -11,11 +11,14 @@ import pytest
 
 from pyspark.sql import functions as F
 
-from dealscope.operators.metrics import window_means
+from dealscope.operators.metrics import stream_seven_day_metrics, window_means
 from dealscope.plans import power as power_plans
+from dealscope.plans.deals import seven_day_by_provider
 from dealscope.session import scratch_path
+from dealscope.sources import readers
 from dealscope.sources.feeds import read_feed
-from dealscope.streaming.reports import start_append, start_snapshot
+from dealscope.streaming.jobs import ReportRunner
+from dealscope.streaming.reports import start_append, start_snapshot, wait_all
 
 
 def _t(day, hh, mm, ss=0):
@@ -187,3 +190,32 @@ def test_restarted_snapshot_counts_every_record_once(spark):
     # The second file also holds a late row.
     _land(folder, 1, [("a", _t(1, 11, 0), 30.0), ("b", _t(4, 10, 0), 40.0)])
     assert run() == {("power_samples", 1): 2, ("power_samples", 3): 1, ("power_samples", 4): 1}
+def test_stream_folders_keep_any_client_name(spark):
+    """Made-up names: missing, empty, longer than a folder name may be, and close to each other."""
+    root = scratch_path(spark, "names-test")
+    names = [None, "", "n" * 300, "n" * 301, "a/b=c", "A", "a "]
+    rows = [(name, _t(1, 1, 0), 1) for name in names] + [("z", _t(9, 1, 0), 1)]
+    spark.createDataFrame(rows, "client_name string, messageTime timestamp, n int").write.parquet(f"{root}/in")
+    stream = (spark.readStream.schema("client_name string, messageTime timestamp, n int").parquet(f"{root}/in")
+              .withWatermark("messageTime", "1 minute"))
+    run = ReportRunner(f"{root}/out", f"{root}/checkpoints", {"availableNow": True}, 2)
+    daily = stream.groupBy(F.window("messageTime", "1 day").alias("w"), "client_name").count()
+    run.append("named", daily.select("client_name", F.to_date("w.start").alias("date"), "count"), ["client_name", "date"])
+    wait_all([*run.queries.values()], drain=True)
+    back = spark.read.schema("client_name string, count long").json(f"{root}/out/named").collect()
+    assert sorted((r["client_name"] or "", r["client_name"] is None, r["count"]) for r in back) == sorted(
+        (n or "", n is None, 1) for n in names)
+
+
+def test_seven_day_windows_of_a_stream_equal_the_batch_report(spark, odd):
+    root = scratch_path(spark, "seven-day-test")
+    deals = readers.deals(spark, odd, streaming=True)
+    rows = stream_seven_day_metrics(deals, ["provider"])
+    start_append(rows, "seven_days", f"{root}/out", f"{root}/checkpoint", trigger={"availableNow": True},
+                 partitions=2).awaitTermination()
+    newest = readers.deals(spark, odd).agg(F.max("messageTime")).first()[0]
+    want = seven_day_by_provider(readers.deals(spark, odd)).where(
+        F.col("window_end") <= F.lit(newest - dt.timedelta(minutes=1)))
+    key = ["window_start", "provider", "count", "sum_piece_size", "approx_labels"]
+    found = spark.read.schema(rows.schema).json(f"{root}/out")
+    assert sorted(map(str, found.select(key).collect())) == sorted(map(str, want.select(key).collect()))
