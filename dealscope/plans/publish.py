@@ -3,7 +3,7 @@ lists, CSV exports and the partition index."""
 
 from __future__ import annotations
 
-from functools import partial
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -22,30 +22,26 @@ def publishable_miners(df: DataFrame) -> DataFrame:
     return df.where(F.col("miner").startswith("f0"))
 
 
-def latest_state_documents(published_at: Column, power: DataFrame, asks: DataFrame,
-                           info: DataFrame, dht: DataFrame, geolite2: DataFrame,
-                           baidu: DataFrame, shards: int = 1) -> DataFrame:
-    """One document per feed: {date, <name>: {key: record}}. Inputs are the
-    latest-state tables. Records omit NULL fields except quotes; raw geo
-    answers are embedded as parsed JSON. ``shards`` > 1 splits each feed's
-    document by a hash of its key (one row per feed and shard)."""
-    header = {"date": published_at}
-    document = partial(keyed_document, shards=shards)
+def state_tables(power: DataFrame, asks: DataFrame, info: DataFrame, dht: DataFrame,
+                 geolite2: DataFrame, baidu: DataFrame) -> dict[str, tuple[DataFrame, str, str]]:
+    """Feed -> its publishable latest-state rows, their key and the name of
+    their map. Raw geo answers are parsed JSON."""
     geo = geolite2.withColumn("geolite2", F.try_parse_json("geolite2"))
-    bd = baidu.withColumn("baidu", F.try_parse_json("baidu"))
-    docs = [
-        _feed_doc("power", document(publishable_miners(power), "miner", "miners", header)),
-        _feed_doc("asks", document(publishable_miners(asks), "miner", "miners", header,
-                                   keep_nulls=True)),
-        _feed_doc("info", document(publishable_miners(info), "miner", "miners", header)),
-        _feed_doc("dht", document(publishable_miners(dht), "miner", "miners", header)),
-        _feed_doc("geolite2", document(geo, "ip", "ipsGeoLite2", header)),
-        _feed_doc("baidu", document(bd, "ip", "ipsBaidu", header)),
-    ]
-    out = docs[0]
-    for d in docs[1:]:
-        out = out.unionByName(d)
-    return out
+    return {**{feed: (publishable_miners(rows), "miner", "miners") for feed, rows in (
+                ("power", power), ("asks", asks), ("info", info), ("dht", dht))},
+            "geolite2": (geo, "ip", "ipsGeoLite2"),
+            "baidu": (baidu.withColumn("baidu", F.try_parse_json("baidu")), "ip", "ipsBaidu")}
+
+
+def latest_state_documents(published_at: Column, tables: dict[str, tuple[DataFrame, str, str]],
+                           shards: int = 1) -> DataFrame:
+    """One document per feed: {date, <name>: {key: record}}, from ``state_tables``.
+    Records omit NULL fields except quotes. ``shards`` > 1 splits each feed's
+    document by a hash of its key (one row per feed and shard)."""
+    return reduce(DataFrame.unionByName, [
+        _feed_doc(feed, keyed_document(rows, key, name, {"date": published_at}, shards=shards,
+                                       keep_nulls=feed == "asks"))
+        for feed, (rows, key, name) in tables.items()])
 
 
 def window_document(report: str, newest: DataFrame, key: str, name: str,
@@ -107,21 +103,42 @@ def location_documents(published_at: Column, locations: DataFrame,
             .unionByName(documents(hierarchy, HIERARCHIES, "regionHierarchy", ["code"])))
 
 
-def hourly_series(totals: DataFrame, by_verified: DataFrame, by_name: DataFrame) -> DataFrame:
-    """One document per (series, client name, date): that date's hours with all
-    metrics of the hourly report it comes from, in time order."""
+HOURLY_KEYS = ["series", "client_name", "date"]
+
+
+def hourly_rows(totals: DataFrame, by_verified: DataFrame, by_name: DataFrame) -> DataFrame:
+    """Rows of the hourly reports by (series, client name, date)."""
     def part(series, rows):
         return rows.drop("hour", "window_end").withColumn("series", F.lit(series))
-    reports = (part("hourly-totals", totals)
-               .unionByName(part("hourly-totals-verified", by_verified), allowMissingColumns=True)
-               .unionByName(part("named-clients", by_name), allowMissingColumns=True))
+    return (part("hourly-totals", totals)
+            .unionByName(part("hourly-totals-verified", by_verified), allowMissingColumns=True)
+            .unionByName(part("named-clients", by_name), allowMissingColumns=True))
+
+
+def hourly_series(rows: DataFrame) -> DataFrame:
+    """One document per (series, client name, date): that date's ``hourly_rows``
+    with all their metrics, in time order."""
     first = ["window_start", "verified_deal"]
-    keys = ["series", "client_name", "date"]
-    metrics = [c for c in reports.columns if c not in first + keys]
-    return reports.groupBy(*keys).agg(
+    metrics = [c for c in rows.columns if c not in first + HOURLY_KEYS]
+    return rows.groupBy(*HOURLY_KEYS).agg(
         F.sort_array(F.collect_list(F.struct(*first, *metrics))).alias("hours"))
 
 
+def document_records(source: str, rows: DataFrame, name: str | Column | None = None,
+                     client_name: str | None = None, date: str | None = None,
+                     keep_nulls: bool = False) -> DataFrame:
+    """Rows as JSON records of the documents that ``sinks.documents`` publishes.
+    The columns that tell documents apart stay out of the records."""
+    def key(column, kind):
+        return F.lit(column).cast(kind) if column is None else F.col(column) if isinstance(column, str) else column
+    keys = {c for c in (name, client_name, date) if isinstance(c, str)}
+    fields = [c for c in rows.columns if c not in keys]
+    return rows.select(
+        F.lit(source).alias("source"), key(name, "string").alias("name"),
+        key(client_name, "string").alias("client_name"), key(date, "date").alias("date"),
+        F.to_json(F.struct(*fields), {"ignoreNullFields": str(not keep_nulls).lower()}).alias("record"))
+
+
 def daily_csv_rows(daily_by_provider_verified: DataFrame) -> DataFrame:
     """Daily provider metrics without the window, dates starting with '2'."""
     rows = daily_by_provider_verified.drop("window_start", "window_end")

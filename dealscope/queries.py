@@ -17,12 +17,14 @@ from pyspark.sql import functions as F
 
 from dealscope.functions.columns import chain_time
 from dealscope.operators.allocation import BRIDGE_KINDS, join_locations, latest_bridges
+from dealscope.operators.enrich import enrich_deals
 from dealscope.operators.latest import latest_by_key
 from dealscope.operators.metrics import stream_seven_day_counts
 from dealscope.plans import deals as deal_plans
 from dealscope.plans import funding, network, publish, regions, storage
 from dealscope.plans import power as power_plans
 from dealscope.session import saved, scratch_path
+from dealscope.sinks import documents
 from dealscope.sinks.files import (CSV_READ, VERSION_KEY, folder_key, new_version, publish_changes,
                                    read_published, read_snapshot, snapshot_versions,
                                    write_archive, write_csv, write_partitioned, write_snapshot,
@@ -34,6 +36,7 @@ from dealscope.streaming.reports import start_append, start_snapshot, wait_all
 
 DRAIN = {"availableNow": True}
 DEFAULT_MARK_HEIGHT = 3740000
+DEFAULT_PUBLISHED_EPOCH = 3750000
 DEFAULT_REPLAY_EPOCHS = 23040
 DEFAULT_SERIES_MINER = "f02121"
 
@@ -616,36 +619,40 @@ def latest_state_documents(spark: SparkSession, data_dir: str,
     """Latest-state JSON documents, one per feed."""
     at = F.lit(published_at) if published_at is not None else _published_at(spark, data_dir)
     return publish.latest_state_documents(
-        at, latest_power(spark, data_dir), latest_asks(spark, data_dir),
-        latest_provider_info(spark, data_dir), latest_dht_addrs(spark, data_dir),
-        latest_geolite2(spark, data_dir), latest_baidu(spark, data_dir), shards=shards)
+        at, _state_tables(lambda feed: _feed(spark, data_dir, feed)), shards=shards)
 
 
-def window_documents(spark: SparkSession, data_dir: str, as_of=None) -> DataFrame:
-    """JSON documents of the newest closed window of four reports."""
-    d = _deals(spark, data_dir)
-    p = _power(spark, data_dir)
-    h = _feed(spark, data_dir, "dht_addrs")
+def _state_tables(feed):
+    """Publishable latest-state rows; ``feed`` gives the rows of a feed by its name."""
+    return publish.state_tables(
+        power_plans.latest(feed("power_samples")), network.latest_asks(feed("asks")),
+        network.latest_provider_info(feed("provider_info")), network.latest_dht(feed("dht_addrs")),
+        network.latest_geolite2(feed("geolite2_lookups")), network.latest_baidu(feed("baidu_lookups")))
+
 
+def _newest_windows(spark, data_dir, as_of=None):
+    """Report -> its newest closed window: rows, key, name of the map, days."""
     at = F.lit(as_of) if as_of is not None else None
-    newest = deal_plans.newest_closed_window
-    docs = [
-        publish.window_document(
-            "deals_7day_by_provider",
-            newest(d, "messageTime", 7, deal_plans.seven_day_by_provider, at),
-            "provider", "providers", True),
-        publish.window_document("power_daily", newest(p, "timestamp", 1, power_plans.daily, at),
-                                "miner", "miners", False),
-        publish.window_document("power_7day", newest(p, "timestamp", 7, power_plans.seven_day, at),
-                                "miner", "miners", True),
-        publish.window_document("dht_counts_7day",
-                                newest(h, "timestamp", 7, power_plans.dht_seven_day, at),
-                                "miner", "miners", True, values="count"),
-    ]
-    out = docs[0]
-    for doc in docs[1:]:
-        out = out.unionByName(doc)
-    return out
+
+    def newest(rows, time_column, days, report):
+        return deal_plans.newest_closed_window(rows, time_column, days, report, at)
+
+    deals, power, dht = _deals(spark, data_dir), _power(spark, data_dir), _feed(spark, data_dir, "dht_addrs")
+    return {
+        "deals_7day_by_provider": (newest(deals, "messageTime", 7, deal_plans.seven_day_by_provider),
+                                   "provider", "providers", 7),
+        "power_daily": (newest(power, "timestamp", 1, power_plans.daily), "miner", "miners", 1),
+        "power_7day": (newest(power, "timestamp", 7, power_plans.seven_day), "miner", "miners", 7),
+        "dht_counts_7day": (newest(dht, "timestamp", 7, power_plans.dht_seven_day), "miner", "miners", 7),
+    }
+
+
+def window_documents(spark: SparkSession, data_dir: str, as_of=None) -> DataFrame:
+    """JSON documents of the newest closed window of four reports."""
+    return reduce(DataFrame.unionByName, [
+        publish.window_document(report, rows, key, name, days == 7,
+                                values="count" if report == "dht_counts_7day" else None)
+        for report, (rows, key, name, days) in _newest_windows(spark, data_dir, as_of).items()])
 
 
 def row_list_documents(spark: SparkSession, data_dir: str, published_at=None) -> DataFrame:
@@ -674,10 +681,10 @@ def hourly_series_export(spark: SparkSession, data_dir: str, root: str | None =
     per named client, with a sorted list of dates beside them. Under a lasting
     ``root`` only dates whose content changed are written again."""
     root = root or scratch_path(spark, "hourly_series")
-    series = publish.hourly_series(
+    series = publish.hourly_series(publish.hourly_rows(
         deals_hourly(spark, data_dir), deals_hourly_by_verified(spark, data_dir),
-        deals_hourly_by_client_name(spark, data_dir))
-    keys = ["series", "client_name", "date"]
+        deals_hourly_by_client_name(spark, data_dir)))
+    keys = publish.HOURLY_KEYS
     named = series.withColumn("document", F.to_json(F.struct(*keys)))
     publish_changes(named, f"{root}/documents", "document")
     published = read_published(spark, f"{root}/documents", "document", named.schema)
@@ -688,6 +695,42 @@ def hourly_series_export(spark: SparkSession, data_dir: str, root: str | None =
         "hours", lambda h: F.struct(*[h[c].alias(c) for c in hour])).alias("hours"))
 
 
+def _published_records(feed) -> DataFrame:
+    """Records of all published documents; ``feed`` gives the rows of a feed by its name."""
+    deals, names, bridges = enrich_deals(feed("deals")), feed("client_names"), latest_bridges(feed("region_bridges"))
+    hours = publish.hourly_rows(deal_plans.hourly(deals), deal_plans.hourly_by_verified(deals),
+                                deal_plans.hourly_by_client_name(deals, names))
+    days = deal_plans.daily_by_client_name(deals, names).select("client_name", "date", "count", "sum_piece_size")
+    power = regions.power_totals(regions.power_averages(feed("power_samples"), bridges))
+    placed = bridges.select("bridge", "version", "miner", "region", F.col("numRegions").alias("num_regions"))
+    lists = {"power_": power, "bridge_": placed}
+    return reduce(DataFrame.union, [
+        publish.document_records("hourly_series_export", hours, *publish.HOURLY_KEYS),
+        publish.document_records("client_name_series_export", days, client_name="client_name"),
+        *[publish.document_records("latest_state_documents", rows.where(F.col(key).isNotNull()), F.lit(name),
+                                   keep_nulls=name == "asks")
+          for name, (rows, key, _) in _state_tables(feed).items()],
+        *[publish.document_records("row_list_documents", rows, F.concat(F.lit(kind), "bridge"))
+          for kind, rows in lists.items()],
+        publish.document_records("row_list_documents", network.latest_multiaddr_ips(feed("multiaddr_ips")),
+                                 F.lit("multiaddrs_ips"))])
+
+
+def publish_changed_documents(spark: SparkSession, data_dir: str, mark: int = DEFAULT_PUBLISHED_EPOCH,
+                              root: str | None = None) -> DataFrame:
+    """Publish all documents as of chain epoch ``mark``, then again with all
+    rows: only documents whose content changed since are written. Returns what
+    the second publication did with each document."""
+    def until_mark(name):
+        rows = _feed(spark, data_dir, name)
+        order = next((c for c in ("messageHeight", "epoch", "version") if c in rows.columns), None)
+        return rows.where(F.col(order) <= mark) if order else rows
+
+    root = root or scratch_path(spark, "documents")
+    documents.publish(_published_records(until_mark), root)
+    return documents.publish(_published_records(lambda name: _feed(spark, data_dir, name)), root)
+
+
 def deals_daily_csv_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily provider metrics as one CSV file with one header, read back."""
     rows = publish.daily_csv_rows(deals_daily_by_provider_verified(spark, data_dir))
@@ -883,31 +926,30 @@ def multiaddr_ip_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def publish_feeds_job(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
-    """Write every published document and CSV feed under one folder: each
-    document as a new complete snapshot version, each CSV as one new file,
-    and per-client series only for names whose series changed."""
+    """Publish every document and CSV feed under one folder. Under a lasting
+    ``root`` only those whose content changed are written again. Returns, per
+    source, its documents, their records and how many documents were written."""
     root = root or scratch_path(spark, "published")
-    feeds = {
-        "latest_state_documents": latest_state_documents(spark, data_dir),
-        "window_documents": window_documents(spark, data_dir),
-        "row_list_documents": row_list_documents(spark, data_dir),
-        "location_documents": location_documents(spark, data_dir),
-        "partition_index": partition_index(spark, data_dir),
-        "regional_deal_report": publish.regional_report_documents(
-            regional_deal_report(spark, data_dir)),
+    tables = {
+        "deals_daily_csv": publish.daily_csv_rows(deals_daily_by_provider_verified(spark, data_dir)),
+        "power_daily_csv": power_plans.daily_csv_rows(power_daily(spark, data_dir)),
     }
-    written = {}
-    for name, df in feeds.items():
-        write_snapshot(df, f"{root}/{name}")
-        written[name] = (f"{root}/{name}", "snapshot")
-    version = f"{VERSION_KEY}={new_version()}"
-    written["deals_daily_csv"] = (write_csv(
-        publish.daily_csv_rows(deals_daily_by_provider_verified(spark, data_dir)),
-        f"{root}/deals_daily_csv/{version}", single_file=True), "csv")
-    written["power_daily_csv"] = (write_csv(
-        power_plans.daily_csv_rows(power_daily(spark, data_dir)),
-        f"{root}/power_daily_csv/{version}", single_file=True), "csv")
-    series = publish.client_name_series(deals_daily_by_client_name(spark, data_dir))
-    written["client_series"] = (publish_changes(series, f"{root}/client_series",
-                                                "client_name"), "json")
-    return _job_summary(spark, written)
+    bridges = {
+        "regional_deal_report": regional_deal_report(spark, data_dir),
+        "provider_locations": latest_bridges(_feed(spark, data_dir, "provider_locations")),
+        "region_hierarchy": latest_bridges(_feed(spark, data_dir, "region_hierarchy")),
+    }
+    records = reduce(DataFrame.union, [
+        _published_records(lambda feed: _feed(spark, data_dir, feed)),
+        *[publish.document_records("window_documents", rows, F.lit(report))
+          for report, (rows, *_) in _newest_windows(spark, data_dir).items()],
+        *[publish.document_records(source, rows, "bridge") for source, rows in bridges.items()],
+        *[publish.document_records(source, rows) for source, rows in tables.items()],
+        publish.document_records("partition_index", partition_index(spark, data_dir))])
+    found = documents.publish(records, f"{root}/documents")
+    changed = {r["source"] for r in found.where(F.col("source").isin(*tables)).collect()
+               if r["status"] != "unchanged"}
+    for name in changed:
+        write_csv(tables[name], f"{root}/{name}/{VERSION_KEY}={new_version()}", single_file=True)
+    return found.groupBy("source").agg(F.count("*").alias("documents"), F.sum("records").alias("records"),
+                                       F.count_if(F.col("status") != "unchanged").alias("written"))

@@ -18,6 +18,8 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from dealscope.functions.content import same_content
+from dealscope.session import saved
 from dealscope.sources.feeds import _hadoop_path, path_exists
 
 
@@ -104,18 +106,18 @@ def read_snapshot(spark: SparkSession, root: str, fmt: str = "json", schema=None
 
 def publish_changes(df: DataFrame, root: str, key: str, fmt: str = "json") -> str:
     """Add a version folder under ``root`` holding only the rows of ``df``
-    that differ from the newest published row of their ``key``, one folder
-    per key value (``by_<key>=...``); unchanged keys are not rewritten."""
+    whose content differs from the newest published row of their ``key``, one
+    folder per key value (``by_<key>=...``). Unchanged keys are not rewritten,
+    nor is anything if none changed. Returns the newest version folder."""
     spark = df.sparkSession
     published = read_published(spark, root, key, df.schema, fmt)
     changed = df
     if published is not None:
-        old = published.select(*[F.col(c).alias(f"_old_{c}") for c in df.columns])
-        same = None
-        for c in df.columns:
-            term = df[c].eqNullSafe(old[f"_old_{c}"])
-            same = term if same is None else same & term
-        changed = df.join(old, same, "left_anti")
+        old = published.select(F.col(key).alias("_key"), F.to_json(F.struct(*df.columns)).alias("_old"))
+        same = same_content(F.to_json(F.struct(*[df[c] for c in df.columns])), F.col("_old"))
+        changed = saved(df.join(old, df[key].eqNullSafe(old["_key"]) & same, "left_anti"), "changed")
+        if changed.isEmpty():
+            return snapshot_versions(spark, root)[-1]
     path = f"{root.rstrip('/')}/{VERSION_KEY}={new_version()}"
     keyed = changed.withColumn(f"by_{key}", folder_key(changed, key))
     write_partitioned(keyed, path, [f"by_{key}"], fmt, mode="errorifexists")
