@@ -74,6 +74,14 @@ def chain_epoch_of(ts: str | Column) -> Column:
                   F.raise_error(F.lit("time before chain genesis"))).otherwise(epoch)
 
 
+def midnight_epochs(first: int, last: int) -> range:
+    """Chain epochs of the UTC midnights from the first at or after ``first`` to
+    the first at or after ``last``."""
+    day = 86400 // EPOCH_SECONDS
+    start, end = (e + (-e - GENESIS_UNIX_SECONDS // EPOCH_SECONDS) % day for e in (first, last))
+    return range(start, end + 1, day)
+
+
 def id_number(miner: str | Column) -> Column:
     """Numeric part of a provider ID ('f0' + digits) as a long, NULL if not numeric."""
     return F.substring(_col(miner), 3, (1 << 31) - 1).try_cast("long")

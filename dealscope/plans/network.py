@@ -3,6 +3,8 @@ addresses resolved to IPs, and IP locations."""
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -255,3 +257,38 @@ def ip_lookup_archive_rows(geolite2: DataFrame, baidu: DataFrame) -> DataFrame:
                          "long", "lat", F.col(raw).alias("raw"),
                          utc_date("timestamp").alias("date"))
     return part(geolite2, "geolite2", "geolite2").unionByName(part(baidu, "baidu", "baidu"))
+
+
+def state_by_miner(power: DataFrame, asks: DataFrame, info: DataFrame, dht: DataFrame,
+                   ips: DataFrame) -> DataFrame:
+    """Latest state of every miner in any of the feeds, side by side."""
+    tables = [
+        latest_by_key(power, ["miner"], {"power_epoch": "epoch", "raw_byte_power": "rawBytePower",
+                                         "quality_adj_power": "qualityAdjPower"},
+                      extra={"max_quality_adj_power": F.max("qualityAdjPower")}),
+        latest_by_key(asks, ["miner"], {"ask_epoch": "epoch", "price": "price"}),
+        latest_by_key(info, ["miner"], {"info_epoch": "epoch", "sector_size": "sectorSize"}),
+        latest_by_key(dht, ["miner"], {"dht_epoch": "epoch"}),
+        latest_multiaddr_ips(ips).groupBy("miner").agg(F.count("*").alias("addresses"))]
+    return reduce(lambda left, right: left.join(right, "miner", "full"), tables)
+
+
+def location_history(ips: DataFrame, geo: DataFrame) -> DataFrame:
+    """Spans of address scans over which a miner's IPs were in the same countries.
+
+    An IP's country at a scan is what the newest lookup until then said, or the
+    first lookup after it. Scans that give a miner no country are passed over."""
+    seen = ips.select("miner", F.col("epoch").alias("scan"), "ip").distinct()
+    answers = geo.where("country IS NOT NULL").select("ip", "country", "epoch", F.unix_micros("timestamp").alias("time"))
+    known = F.col("epoch") <= F.col("scan")
+    order = F.struct(known, *[F.when(known, F.col(c)).otherwise(-F.col(c)) for c in ("epoch", "time")], "country")
+    places = (seen.select("scan", "ip").distinct().join(answers, "ip").groupBy("scan", "ip")
+              .agg(F.max_by("country", order).alias("country")))
+    by_scan = seen.join(places, ["scan", "ip"]).groupBy("miner", "scan").agg(
+        F.array_sort(F.collect_set("country")).alias("countries"))
+    scans = Window.partitionBy("miner").orderBy("scan")
+    moved = (F.col("countries") != F.lag("countries").over(scans)).cast("int")
+    return (by_scan.withColumn("moved", F.coalesce(moved, F.lit(0))).withColumn("span", F.sum("moved").over(scans))
+            .groupBy("miner", "span", "countries").agg(F.min("scan").alias("from_epoch"), F.max("scan").alias("to_epoch"),
+                                                       F.count("*").alias("scans"))
+            .select("miner", "from_epoch", "to_epoch", "scans", "countries"))

@@ -125,3 +125,18 @@ def feed_counts(**feeds: DataFrame) -> DataFrame:
     for p in parts[1:]:
         out = out.unionByName(p)
     return out
+
+
+def daily_with_history(live: DataFrame, history: DataFrame) -> DataFrame:
+    """One row per (miner, date): the mean of the live samples (``daily``), or
+    where there is none the power that the rebuilt history (rows in the power
+    feed's format) has for that date. Repeated history changes nothing."""
+    past = latest_by_key(history.withColumn("date", utc_date("timestamp")), ["miner", "date"],
+                         {"past_raw": "rawBytePower", "past_qa": "qualityAdjPower"})
+    rows = live.withColumn("live", F.lit(True)).join(past, ["miner", "date"], "full")
+    return rows.select(
+        "miner", "date",
+        F.when(F.col("live"), F.col("avg_raw_byte_power")).otherwise(F.col("past_raw")).alias("avg_raw_byte_power"),
+        F.when(F.col("live"), F.col("avg_quality_adj_power")).otherwise(F.col("past_qa"))
+        .alias("avg_quality_adj_power"),
+        F.when(F.col("live"), "live").otherwise("history").alias("source"))

@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from dealscope.functions.columns import EPOCH_SECONDS, GENESIS_UNIX_SECONDS
+from dealscope.functions.columns import EPOCH_SECONDS, GENESIS_UNIX_SECONDS, as_double
 
 EPOCHS_A_DAY = 86400 // EPOCH_SECONDS
 
@@ -105,3 +105,63 @@ def client_audit(deals: DataFrame, names: DataFrame, places: DataFrame) -> DataF
         F.coalesce("shared_pieces", none).alias("shared_pieces"), "providers",
         F.try_divide(F.col("top").cast("double"), F.col("piece_size").cast("double"))
         .alias("top_provider_share"), F.col("locations").cast("long").alias("locations"))
+
+
+def piece_retention(deals: DataFrame) -> DataFrame:
+    """Spans of epochs over which a piece is stored without a gap, and since when
+    only one deal keeps it.
+
+    Deals become changes in the number of copies, summed per piece and epoch, so
+    even a piece of very many deals has no more rows than epochs."""
+    once = (deals.where("dealId IS NOT NULL AND pieceCid IS NOT NULL AND startEpoch < endEpoch")
+            .dropDuplicates(["dealId"]))
+    ends = F.explode(F.array(F.struct(F.col("startEpoch").alias("epoch"), F.lit(1).alias("change")),
+                             F.struct(F.col("endEpoch").alias("epoch"), F.lit(-1).alias("change")))).alias("end")
+    changes = (once.select(F.col("pieceCid").alias("piece_cid"), "provider", ends).select("piece_cid", "provider", "end.*")
+               .groupBy("piece_cid", "epoch").agg(
+                   F.sum("change").alias("change"), F.count_if(F.col("change") > 0).alias("deals"),
+                   F.collect_set(F.when(F.col("change") > 0, F.col("provider"))).alias("providers")))
+    piece = Window.partitionBy("piece_cid").orderBy("epoch")
+    copies = changes.withColumns({"copies": F.sum("change").over(piece), "until": F.lead("epoch").over(piece)})
+    before = F.col("copies") - F.col("change")
+    opened = F.when((before == 0) & (F.col("copies") > 0), F.col("epoch"))
+    spans = (copies.withColumn("start_epoch", F.last(opened, ignorenulls=True).over(piece)).where("copies > 0"))
+    providers = (spans.select("piece_cid", "start_epoch", F.explode("providers").alias("provider"))
+                 .groupBy("piece_cid", "start_epoch").agg(F.count_distinct("provider").alias("providers")))
+    several = F.max(F.when(F.col("copies") > 1, F.col("until")))
+    found = spans.groupBy("piece_cid", "start_epoch").agg(
+        F.max("until").alias("end_epoch"), F.sum("deals").alias("deals"), F.max("copies").alias("max_copies"),
+        F.coalesce(several, F.min("epoch")).alias("alone"))
+    return found.join(providers, ["piece_cid", "start_epoch"], "left").select(
+        "piece_cid", "start_epoch", "end_epoch", "deals", F.coalesce("providers", F.lit(0)).alias("providers"),
+        "max_copies", F.when(F.col("alone") < F.col("end_epoch"), F.col("alone")).alias("last_copy_epoch"))
+
+
+def against_quotes(deals: DataFrame, asks: DataFrame) -> DataFrame:
+    """What each deal paid beside its provider's quote at the time.
+
+    A quote holds until the provider's next one. It is laid out by day, so deals
+    meet it on (provider, day) and a hot provider's deals are not in one task."""
+    once = deals.where("dealId IS NOT NULL").dropDuplicates(["dealId"])
+    last = deals.agg(F.max("messageHeight")).scalar()
+    quotes = (asks.where("error IS NULL").groupBy("miner", F.col("epoch").alias("quote_epoch")).agg(
+        F.min(F.struct("price", "verifiedPrice", "minPieceSize", "maxPieceSize")).alias("quote")))
+    following = F.lead("quote_epoch").over(Window.partitionBy("miner").orderBy("quote_epoch"))
+    quotes = quotes.withColumn("until", F.coalesce(following, last + 1)).where("quote_epoch < until")
+
+    def day(epoch: Column) -> Column:
+        return F.floor(epoch / EPOCHS_A_DAY)
+
+    quotes = quotes.withColumn("day", F.explode(F.sequence(day(F.col("quote_epoch")), day(F.col("until") - 1))))
+    height = F.col("messageHeight")
+    found = once.withColumn("day", day(height)).alias("deal").join(
+        quotes.alias("q"), (F.col("provider") == F.col("miner")) & (F.col("deal.day") == F.col("q.day"))
+        & (height >= F.col("quote_epoch")) & (height < F.col("until")), "left")
+    quoted = as_double(F.when(F.col("verifiedDeal"), F.col("quote.verifiedPrice")).otherwise(F.col("quote.price")))
+    size, least, most = F.col("pieceSize"), F.col("quote.minPieceSize"), F.col("quote.maxPieceSize")
+    return found.select(
+        F.col("dealId").alias("deal_id"), "provider", "client", F.col("verifiedDeal").alias("verified_deal"),
+        "quote_epoch", quoted.alias("quoted_price"), as_double("storagePricePerEpoch").alias("paid_price"),
+        (as_double("storagePricePerEpoch") - quoted).alias("price_gap"),
+        F.when(size.isNotNull() & least.isNotNull() & most.isNotNull(), (least <= size) & (size <= most))
+        .alias("size_accepted"))

@@ -15,13 +15,13 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dealscope.functions.columns import chain_time
+from dealscope.functions.columns import chain_time, midnight_epochs
 from dealscope.operators.allocation import BRIDGE_KINDS, join_locations, latest_bridges
 from dealscope.operators.enrich import enrich_deals
 from dealscope.operators.latest import latest_by_key
 from dealscope.operators.metrics import stream_seven_day_counts
 from dealscope.plans import deals as deal_plans
-from dealscope.plans import funding, network, publish, regions, storage
+from dealscope.plans import address_feed, funding, network, publish, regions, storage
 from dealscope.plans import power as power_plans
 from dealscope.session import saved, scratch_path
 from dealscope.sinks import documents
@@ -29,9 +29,9 @@ from dealscope.sinks.files import (CSV_READ, VERSION_KEY, folder_key, new_versio
                                    read_published, read_snapshot, snapshot_versions,
                                    write_archive, write_csv, write_partitioned, write_snapshot,
                                    write_version)
-from dealscope.sources import readers
+from dealscope.sources import loads, readers
 from dealscope.sources.feeds import read_feed
-from dealscope.streaming import deal_store, jobs
+from dealscope.streaming import deal_store, jobs, samples
 from dealscope.streaming.reports import start_append, start_snapshot, wait_all
 
 DRAIN = {"availableNow": True}
@@ -325,6 +325,14 @@ def power_history_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
     return back.toDF(*rows.columns)
 
 
+def power_daily_with_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily power per provider from live samples, and from history rebuilt out
+    of the claim log where there are none."""
+    history = power_history_backfill(spark, data_dir).withColumnsRenamed(
+        {"raw_byte_power": "rawBytePower", "quality_adj_power": "qualityAdjPower"})
+    return power_plans.daily_with_history(power_daily(spark, data_dir), history)
+
+
 def provider_daily_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
     """Deals made beside mean power per provider and day."""
     return power_plans.scorecard(deals_daily_by_provider(spark, data_dir),
@@ -420,6 +428,12 @@ def decode_geo_payloads(spark: SparkSession, data_dir: str) -> DataFrame:
     return network.decode_geo_payloads(_feed(spark, data_dir, "geolite2_lookups"))
 
 
+def provider_location_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Dated history of the countries that each provider's IPs were in."""
+    return network.location_history(_feed(spark, data_dir, "multiaddr_ips"),
+                                    _feed(spark, data_dir, "geolite2_lookups"))
+
+
 def provider_location_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Countries and cities of each provider's IPs."""
     return network.location_profile(_feed(spark, data_dir, "multiaddr_ips"),
@@ -569,6 +583,33 @@ def archive_replay_selection(spark: SparkSession, data_dir: str,
     return scans.orderBy("epoch", "feed")
 
 
+ARCHIVED_FEEDS = ("power_samples", "asks", "provider_info", "dht_addrs", "multiaddr_ips")
+
+
+def restore_from_archive(spark: SparkSession, data_dir: str, epochs: int = DEFAULT_REPLAY_EPOCHS,
+                         root: str | None = None) -> DataFrame:
+    """Archive the provider feeds, one file per scan, then rebuild each
+    provider's latest state from the files of the newest ``epochs`` epochs.
+    Files are chosen by name; older ones are not opened."""
+    root = root or scratch_path(spark, "scan_archive")
+    for feed in ARCHIVED_FEEDS:
+        rows = _feed(spark, data_dir, feed).where("epoch IS NOT NULL")
+        write_partitioned(rows.withColumn("archived", F.col("epoch")), f"{root}/{feed}", ["archived"])
+    chosen = readers.archived_files(spark, root, ARCHIVED_FEEDS, epochs)
+    return network.state_by_miner(*[readers.read_archived(spark, feed, chosen[feed]) for feed in ARCHIVED_FEEDS])
+
+
+def resumable_deal_load(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """A clean deal table, loaded day by day. Under a lasting ``root`` only
+    days since the last finished load are loaded."""
+    root = root or scratch_path(spark, "deal_loads")
+    deals = _feed(spark, data_dir, "deals")
+    lowest, greatest = deals.agg(F.min("messageHeight"), F.max("messageHeight")).first()
+    for height in midnight_epochs(lowest, greatest) if greatest is not None else ():
+        loads.load(deals, root, height)
+    return loads.loaded(spark, root, deals.schema).select("load_height", *deals.columns)
+
+
 # --- storage and restated history -----------------------------------------------
 
 def active_storage_daily(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -577,6 +618,17 @@ def active_storage_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     return storage.active_daily(_feed(spark, data_dir, "deals"))
 
 
+def piece_retention(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How long each piece stays stored without a gap, and from when on a
+    single deal keeps it."""
+    return storage.piece_retention(_feed(spark, data_dir, "deals"))
+
+
+def deals_against_quotes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each deal paid beside its provider's quote when it was published."""
+    return storage.against_quotes(_feed(spark, data_dir, "deals"), _feed(spark, data_dir, "asks"))
+
+
 def client_storage_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """How each client spreads its data over pieces, providers and places."""
     places = readers.newest_bridge_rows(spark, data_dir).where("bridge = 'csp'")
@@ -862,6 +914,15 @@ def deal_reports_store(spark: SparkSession, data_dir: str, root: str | None = No
                                   _feed(spark, data_dir, "client_names"))
 
 
+def deal_samples_stream(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """One row per deal and day, kept in three layouts over the deal stream;
+    deal-days per layout and key. A lasting ``root`` goes on where it stopped."""
+    root = root or scratch_path(spark, "deal_samples")
+    deals = read_feed(spark, data_dir, "deals", streaming=True)
+    wait_all([samples.keep(deals, f"{root}/parts", f"{root}/checkpoint", DRAIN)], drain=True)
+    return samples.counts(samples.read(spark, f"{root}/parts"))
+
+
 def _job_summary(spark, outputs: dict[str, tuple[str, str]]) -> DataFrame:
     """(report, path, rows) for every output of a job, counted by Spark; a
     snapshot counts its newest complete version."""
@@ -925,6 +986,19 @@ def multiaddr_ip_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
             .select(*delta.columns))
 
 
+def address_feed_merge(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """Refresh providers' IPs at every UTC midnight, publish each refresh as a
+    delta and merge all deltas into one table."""
+    root = root or scratch_path(spark, "address_feed")
+    info, dht = _feed(spark, data_dir, "provider_info"), _feed(spark, data_dir, "dht_addrs")
+    lowest, greatest = info.select("epoch").union(dht.select("epoch")).agg(F.min("epoch"), F.max("epoch")).first()
+    for epoch in midnight_epochs(lowest, greatest) if greatest is not None else ():
+        address_feed.refresh(info, dht, f"{root}/deltas", epoch)
+    merged = address_feed.merged(address_feed.deltas(spark, f"{root}/deltas"))
+    write_snapshot(merged, f"{root}/merged", "parquet")
+    return read_snapshot(spark, f"{root}/merged", "parquet", merged.schema)
+
+
 def publish_feeds_job(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Publish every document and CSV feed under one folder. Under a lasting
     ``root`` only those whose content changed are written again. Returns, per

@@ -3,6 +3,9 @@ dimension, snapshot and change-log readers."""
 
 from __future__ import annotations
 
+import re
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -106,25 +109,27 @@ def read_results(spark: SparkSession, path: str, fmt: str = "json",
     return df
 
 
-def read_archive_tail(spark: SparkSession, root: str, feeds: list[str], epochs: int = 0,
-                      fmt: str = "json") -> DataFrame:
-    """Rows of archived feed files ``<root>/<feed>/<feed>-<epoch>.<ext>`` whose
-    epoch is at least the newest epoch over all the feeds minus ``epochs``.
+#: Names of archived files: ``<feed>-<epoch>.<ext>``, or a folder ``archived=<epoch>``.
+ARCHIVED = re.compile(r"[-=](\d+)(\.\w+)?$")
 
-    ``epochs`` of 0 keeps everything. Returns feed, file_epoch and the raw line
-    text; the epoch is read from each file's name by Spark, and the newest is
-    a scalar aggregate, so no listing passes through the driver.
-    """
-    parts = []
+
+def archived_files(spark: SparkSession, root: str, feeds: Sequence[str],
+                   epochs: int = 0) -> dict[str, list[str]]:
+    """Archived files of each feed under ``<root>/<feed>/`` whose epoch is at
+    least the newest one of all feeds minus ``epochs`` (0 keeps everything).
+    They are chosen by their names alone; no file is opened."""
+    found = []
     for feed in feeds:
-        lines = spark.read.format("text").load(f"{root.rstrip('/')}/{feed}")
-        epoch = F.regexp_extract(F.col("_metadata.file_name"), r"-(\d+)\.[A-Za-z]+$", 1)
-        parts.append(lines.select(F.lit(feed).alias("feed"),
-                                  epoch.try_cast("long").alias("file_epoch"), "value"))
-    rows = parts[0]
-    for p in parts[1:]:
-        rows = rows.unionByName(p)
-    if epochs:
-        newest = rows.agg(F.max("file_epoch")).scalar()
-        rows = rows.where(F.col("file_epoch") >= newest - F.lit(epochs))
-    return rows
+        path, fs = _hadoop_path(spark, f"{root.rstrip('/')}/{feed}")
+        for status in fs.listStatus(path) if fs.exists(path) else ():
+            if name := ARCHIVED.search(status.getPath().getName()):
+                found.append((feed, int(name[1]), status.getPath().toString()))
+    newest = max((epoch for _, epoch, _ in found), default=0)
+    return {feed: [path for of, epoch, path in found if of == feed and (not epochs or epoch >= newest - epochs)]
+            for feed in feeds}
+
+
+def read_archived(spark: SparkSession, feed: str, paths: list[str]) -> DataFrame:
+    """Rows of archived files of a feed; none for no files."""
+    schema = FEEDS[feed][0]
+    return spark.read.schema(schema).json(paths) if paths else spark.createDataFrame([], schema)

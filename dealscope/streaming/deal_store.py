@@ -5,15 +5,12 @@ label sketch per hour, provider, client and verified flag. So the feed is read
 once, whatever the number of reports, and late rows and open windows count as soon
 as they arrive.
 
-A part is a folder ``part-<first batch>-<last batch>-<run>`` that counts once it
-is complete. A batch that is repeated after a restart finds its part and adds
-nothing; a part that was left incomplete is never read. ``compact`` merges parts
-into one, which readers then take instead.
+Parts are kept as ``sinks.parts`` has it; ``compact`` merges them into one, which
+readers then take instead.
 """
 
 from __future__ import annotations
 
-import uuid
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -26,10 +23,9 @@ from dealscope.operators.metrics import (DAY, FOUR_DISTINCT, LABELS_AND_CLIENTS,
                                          merge_deal_metrics, partial_deal_metrics, sketch_input,
                                          spread_to_windows)
 from dealscope.plans.deals import HOUR, with_client_names
-from dealscope.sinks.files import complete_folders
+from dealscope.sinks.parts import adding, batches_of, current_parts, new_part
 from dealscope.streaming.reports import ONE_MINUTE
 
-PART = "part-"
 LABELS = ("approx_labels",)
 KEYS = ("hour", "provider", "client", "verifiedDeal")
 
@@ -58,34 +54,9 @@ def partials(deals: DataFrame) -> DataFrame:
     return partial_deal_metrics(deals, [hour, *KEYS[1:]], LABELS)
 
 
-def part_batches(path: str) -> tuple[int, int]:
-    first, last, _ = path.rsplit(PART, 1)[1].split("-")
-    return int(first), int(last)
-
-
-def current_parts(spark: SparkSession, store: str) -> list[str]:
-    """Complete parts that hold every stored batch once: merged ones before those they cover."""
-    chosen: list[str] = []
-    reached = -1
-    found = [(part_batches(p), p) for p in complete_folders(spark, store, PART)]
-    for (first, last), path in sorted(found, key=lambda x: (x[0][0], -x[0][1], x[1])):
-        if first > reached:
-            chosen.append(path)
-            reached = last
-    return chosen
-
-
-def write_part(rows: DataFrame, store: str, first: int, last: int) -> None:
-    rows.write.parquet(f"{store.rstrip('/')}/{PART}{first:012d}-{last:012d}-{uuid.uuid4().hex[:8]}")
-
-
 def extend(deals: DataFrame, store: str, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
     """Add every new file of a deal stream to the store, each once."""
-    def add(batch: DataFrame, number: int) -> None:
-        parts = current_parts(batch.sparkSession, store)
-        if not any(first <= number <= last for first, last in map(part_batches, parts)):
-            write_part(partials(batch), store, number, number)
-
+    add = adding(store, lambda batch, path: partials(batch).write.parquet(path))
     return (deals.writeStream.queryName("deal_store").foreachBatch(add)
             .option("checkpointLocation", checkpoint).trigger(**(trigger or ONE_MINUTE)).start())
 
@@ -102,9 +73,8 @@ def compact(spark: SparkSession, store: str) -> None:
     """Merge all parts into one. Older parts stay, for readers that have begun with them."""
     parts = current_parts(spark, store)
     if len(parts) > 1:
-        batches = [*map(part_batches, parts)]
-        write_part(combine_partials(spark.read.parquet(*parts), KEYS, LABELS), store,
-                   batches[0][0], batches[-1][1])
+        merged = new_part(store, batches_of(parts[0])[0], batches_of(parts[-1])[1])
+        combine_partials(spark.read.parquet(*parts), KEYS, LABELS).write.parquet(merged)
 
 
 def window_report(stored: DataFrame, duration: str, keys: tuple[str, ...]) -> DataFrame:

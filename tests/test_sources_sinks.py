@@ -125,10 +125,16 @@ def test_archive_tail_keeps_newest_epochs(spark):
         for e in epochs:
             with open(os.path.join(root, feed, f"{feed}-{e}.json"), "w") as fh:
                 fh.write('{"epoch": %d}\n{"epoch": %d}\n' % (e, e))
-    rows = readers.read_archive_tail(spark, root, ["power", "asks"], epochs=100)
-    got = sorted((r.feed, r.file_epoch) for r in rows.select("feed", "file_epoch").distinct().collect())
-    assert got == [("asks", 250), ("power", 200), ("power", 300)]
-    assert readers.read_archive_tail(spark, root, ["power", "asks"]).count() == 8
+    with open(os.path.join(root, "asks", "notes.txt"), "w") as fh:
+        fh.write("no archived file")
+    chosen = readers.archived_files(spark, root, ["power", "asks", "absent"], epochs=100)
+    assert {feed: sorted(os.path.basename(p) for p in paths) for feed, paths in chosen.items()} == {
+        "power": ["power-200.json", "power-300.json"], "asks": ["asks-250.json"], "absent": []}
+    assert sum(map(len, readers.archived_files(spark, root, ["power", "asks"]).values())) == 4
+    rows = readers.read_archived(spark, "power_samples", chosen["power"])
+    assert sorted(r.epoch for r in rows.collect()) == [200, 200, 300, 300]
+    assert all("power-100" not in path for path in rows.inputFiles())
+    assert readers.read_archived(spark, "asks", []).count() == 0
 
 
 def test_deal_sample_layouts(spark, tiny):
