@@ -16,7 +16,6 @@ from __future__ import annotations
 
 import heapq
 import json
-import re
 import unicodedata
 from collections.abc import Iterator
 from functools import lru_cache
@@ -30,13 +29,11 @@ from pyspark.sql import functions as F
 
 #: Words remembered by a worker before it starts anew.
 REMEMBERED_WORDS = 600_000
-#: Characters of text whose words are held at once.
-GROUP_CHARACTERS = 2_000_000
+#: Bytes of text whose words are held at once.
+GROUP_BYTES = 4_000_000
 #: Widths of the matrices of short words, in bytes.
 SHORT_WORDS = (8, 16, 32)
 NO_MERGE = 1 << 30
-#: Separators that str.split() takes for white space and Unicode does not.
-CONTROLS = re.compile("[\x1c-\x1f]")
 
 
 def byte_letters() -> dict[int, str]:
@@ -63,44 +60,49 @@ class WordBpe:
         self.tokens = pa.array([tokens.get(i) for i in range(max(tokens) + 1)])
         words = spec["pre_tokenizer"]["pretokenizers"][0]["pattern"]["Regex"]
         self.special_pattern = regex.compile("(" + "|".join(map(regex.escape, self.special)) + ")")
-        self.pattern = regex.compile(words)
-        self.known: dict[str, bytes] = {}
-        self.chunks: dict[str, bytes] = {}
+        self.pattern = regex.compile(words + r"|\n")
+        self.known: dict[str, bytes] = {"\n": b""}
 
     def words(self, text: str) -> list[str]:
         """Normalised words of a text; special tokens stay whole."""
         if "<|" in text and len(parts := self.special_pattern.split(text)) > 1:
             return [w for p in parts for w in ([p] if p in self.special else self.words(p))]
-        text = unicodedata.normalize("NFC", text)
         # Lower case must not depend on neighbours, as it does for a final sigma.
-        return self.pattern.findall(text.replace("Σ", "σ").lower())
+        plain = text if text.isascii() else unicodedata.normalize("NFC", text).replace("Σ", "σ")
+        return self.pattern.findall(plain.lower())
 
-    def encode(self, texts: list[str]) -> list[bytes]:
-        """Token ids of whole texts, as little-endian 32-bit integers.
+    def encode(self, texts: pa.Array) -> pa.ListArray:
+        """Token ids of whole texts.
 
-        No word spans white space, so the chunks between it are remembered too.
+        No word spans white space, so each distinct chunk between it is encoded once.
         """
-        split = [regex.split(r"\s+", t) if CONTROLS.search(t) else t.split() for t in texts]
-        if len(self.chunks) > REMEMBERED_WORDS:
-            self.chunks.clear()
-            self.known.clear()
-        new = {c: self.words(c) for c in set().union(*split).difference(self.chunks)}
-        self.learn(set().union(*new.values()).difference(self.known))
-        self.chunks |= {c: b"".join([self.known[w] for w in words]) for c, words in new.items()}
-        return [b"".join([self.chunks[c] for c in chunks]) for chunks in split]
+        chunks = pc.ascii_split_whitespace(texts)
+        coded = chunks.flatten().dictionary_encode()
+        found = self.encode_chunks(coded.dictionary.to_pylist()).take(coded.indices)
+        ends = found.offsets.to_numpy()[chunks.offsets.to_numpy()]
+        return pa.ListArray.from_arrays(ends, found.values)
+
+    def encode_chunks(self, chunks: list[str]) -> pa.ListArray:
+        """Token ids of chunks that hold no line feed, which is why one can end each of them."""
+        words = self.words("\n".join([*chunks, ""]))
+        if len(self.known) > REMEMBERED_WORDS:
+            self.known = {"\n": b""}
+        self.learn(set(words).difference(self.known))
+        found = [*map(self.known.__getitem__, words)]
+        ends = np.cumsum([0, *map(len, found)]) // 4
+        offsets = ends[[0, *(i + 1 for i, word in enumerate(words) if word == "\n")]]
+        return pa.ListArray.from_arrays(offsets.astype("i4"), np.frombuffer(b"".join(found), "<i4"))
 
     def learn(self, new: set[str]) -> None:
         self.known |= {w: np.int32(self.special[w]).tobytes() for w in new if w in self.special}
-        by_width: dict[int, list[tuple[str, bytes]]] = {}
-        for word in new.difference(self.special):
-            size = len(spelled := word.encode())
-            width = next((w for w in SHORT_WORDS if size <= w), 0)
-            by_width.setdefault(width, []).append((word, spelled))
-        for word, spelled in by_width.pop(0, []):
-            self.known[word] = self.encode_long(spelled)
-        for width, found in by_width.items():
-            ids = self.encode_short([s for _, s in found], width)
-            self.known |= zip([w for w, _ in found], ids, strict=True)
+        words = [*new.difference(self.special)]
+        spelled = [w.encode() for w in words]
+        widths = np.searchsorted(SHORT_WORDS, np.fromiter(map(len, spelled), "i8", len(words)))
+        for width, size in enumerate([*SHORT_WORDS, 0]):
+            at = np.flatnonzero(widths == width).tolist()
+            parts = [spelled[i] for i in at]
+            ids = self.encode_short(parts, size) if size and at else map(self.encode_long, parts)
+            self.known |= zip([words[i] for i in at], ids, strict=True)
 
     def rank(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
         """Ranks of pairs of parts; a missing part is negative."""
@@ -175,16 +177,15 @@ class WordBpe:
         return pc.binary_join(pa.ListArray.from_arrays(ids.offsets, tokens), " ")
 
 
-def groups(texts: pa.Array) -> Iterator[list[str]]:
+def groups(texts: pa.Array) -> Iterator[pa.Array]:
     """Texts in groups of bounded size; null becomes empty."""
-    group, size = [], 0
-    for text in texts:
-        group.append(text.as_py() or "")
-        size += len(group[-1])
-        if size >= GROUP_CHARACTERS:
-            yield group
-            group, size = [], 0
-    yield group
+    texts = pc.fill_null(texts, "")
+    ends, start = np.cumsum(pc.binary_length(texts).to_numpy(zero_copy_only=False)), 0
+    while start < len(texts):
+        before = ends[start - 1] if start else 0
+        end = max(start + 1, int(np.searchsorted(ends, before + GROUP_BYTES, "right")))
+        yield texts.slice(start, end - start)
+        start = end
 
 
 @lru_cache(maxsize=2)
@@ -202,9 +203,8 @@ def encode(spark: SparkSession, text: Column, tokenizer: str) -> Column:
     @F.arrow_udf("array<int>")
     def token_ids(texts: pa.Array) -> pa.Array:
         bpe = loaded(content.value)
-        found = [ids for group in groups(texts) for ids in bpe.encode(group)]
-        offsets = np.cumsum([0, *(len(x) // 4 for x in found)], dtype="i4")
-        return pa.ListArray.from_arrays(offsets, np.frombuffer(b"".join(found), "<i4"))
+        found = [bpe.encode(group) for group in groups(texts)]
+        return pa.concat_arrays(found or [pa.array([], pa.list_(pa.int32()))])
 
     return token_ids(text)
 
