@@ -4,9 +4,11 @@ A document longer than a sequence fills whole sequences first; its rest is one
 piece. Which rests share a sequence is a cutting-stock problem over the
 histogram of their lengths: a linear program chooses how often each pattern of
 lengths is cut, and new patterns are priced in by a knapsack over the program's
-dual values. The rounded patterns are then dealt to the pieces by their rank
-among pieces of like length. Only the histogram, which has at most ``CLASSES``
-rows whatever the corpus, reaches the driver.
+dual values. Lengths are rounded up to 1/``CLASSES`` of a sequence there; so that
+short pieces lose little by it, those of one length are bundled first. The rounded
+patterns are then dealt to the bundles by their rank among those of like size.
+Only the histogram, which has a row per length whatever the corpus, reaches the
+driver.
 
 Null and empty texts are documents of one token, the end mark. Repeated rows and
 null keys are packed like any others; an empty table gives no pieces.
@@ -15,6 +17,7 @@ null keys are packed like any others; an empty table gives no pieces.
 from __future__ import annotations
 
 import json
+import re
 import zlib
 from collections.abc import Iterator
 from functools import lru_cache
@@ -35,12 +38,19 @@ CLASSES = 256
 RANKED_PIECES = 20_000
 #: Share by which the linear program may miss its optimum.
 TOLERANCE = 1e-3
-#: How byte-level tokenizers split a text before merging.
+#: Share of a sequence that bundles of short pieces fill at most.
+BUNDLE = 4
+#: Runs of white space from here on are encoded apart: the splitting pattern gives up on longer ones.
+LONG_SPACE = 100_000
+SPACE = r"\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
+LONG_RUN = re.compile(f"[{SPACE}]{{{LONG_SPACE},}}")
+#: How byte-level tokenizers split a text before merging, and a pattern that splits nothing.
 WORDS = (r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
+ONE_WORD = r"(?s:.+)"
 
 
-@lru_cache(maxsize=2)
-def tokens(content: str) -> tiktoken.Encoding:
+@lru_cache(maxsize=4)
+def tokens(content: str, words: str = WORDS) -> tiktoken.Encoding:
     """A byte-level tokenizer's JSON file as an encoder that is fast on long texts.
 
     Its ids rank the merges, which is all that the encoder needs.
@@ -51,7 +61,25 @@ def tokens(content: str) -> tiktoken.Encoding:
     special = {t["content"]: t["id"] for t in spec["added_tokens"]}
     for token in special:
         ranks.pop(token.encode(), None)
-    return tiktoken.Encoding("byte-level", pat_str=WORDS, mergeable_ranks=ranks, special_tokens=special)
+    return tiktoken.Encoding("byte-level", pat_str=words, mergeable_ranks=ranks, special_tokens=special)
+
+
+def encoded(content: str, text: str) -> bytes:
+    """Token ids of a whole text as unsigned 32-bit integers."""
+    encoder = tokens(content)
+    if not LONG_RUN.search(text):
+        return encoder.encode_to_numpy(text, allowed_special="all").tobytes()
+    ids = []
+    for part in re.split("(" + "|".join(map(re.escape, encoder.special_tokens_set)) + ")", text):
+        done = 0
+        for run in LONG_RUN.finditer(part):
+            # The last space before further text belongs to that text's first word.
+            end = run.end() - (run.end() < len(part))
+            ids += encoder.encode(part[done:run.start()], allowed_special="all")
+            ids += tokens(content, ONE_WORD).encode(part[run.start():end])
+            done = end
+        ids += encoder.encode(part[done:], allowed_special="all")
+    return np.array(ids, "<u4").tobytes()
 
 
 def cut(spark: SparkSession, text: Column, tokenizer: str, length: int, end_id: int) -> Column:
@@ -62,10 +90,9 @@ def cut(spark: SparkSession, text: Column, tokenizer: str, length: int, end_id:
 
     @F.arrow_udf("array<struct<start:bigint,length:bigint,ids_crc32:bigint,doc_tokens:bigint>>")
     def pieces(texts: pa.Array) -> pa.Array:
-        encoder, offsets, rows = tokens(content.value), [0], []
+        offsets, rows = [0], []
         for text in texts:
-            ids = memoryview(
-                encoder.encode_to_numpy(text.as_py() or "", allowed_special="all").tobytes() + end)
+            ids = memoryview(encoded(content.value, text.as_py() or "") + end)
             total = len(ids) // 4
             for start in range(0, total, length):
                 piece = ids[4 * start:4 * (start + length)]
@@ -145,43 +172,49 @@ def pack(docs: DataFrame, tokenizer: str, key: str = "doc_id", text: str = "text
     spark, unit = docs.sparkSession, -(-length // CLASSES)
     found = docs.select(F.col(key).alias("doc_id"),
                         F.explode(cut(spark, F.col(text), tokenizer, length, end_id)).alias("p"))
-    pieces = saved(found.select("doc_id", "p.*", F.ceil(F.col("p.length") / unit).cast("int").alias("size")),
-                   "pieces")
-    counts = {r["size"]: r["count"] for r in pieces.groupBy("size").count().collect()}
-    if not counts:
-        return pieces.drop("size").withColumns({"sequence_id": F.lit(0).cast("long"),
-                                                "offset": F.lit(0).cast("long")})
-    ranked = with_rank(pieces, -(-sum(counts.values()) // RANKED_PIECES))
+    pieces = saved(found.select("doc_id", "p.*"), "pieces")
+    lengths = dict(sorted(pieces.groupBy("length").count().collect()))
+    if not lengths:
+        return pieces.withColumns({"sequence_id": F.lit(0).cast("long"), "offset": F.lit(0).cast("long")})
+    ranked = with_rank(pieces, -(-sum(lengths.values()) // RANKED_PIECES))
+    # Of each length: pieces in a bundle, size of the bundle, and its first rank among bundles of that size.
+    per_bundle, size_of, first_rank = (np.zeros(length + 1, "i8") for _ in range(3))
+    counts: dict[int, int] = {}
+    for n, pieces_of_length in lengths.items():
+        per_bundle[n] = max(1, length // BUNDLE // n)
+        size_of[n] = -(-n * min(per_bundle[n], pieces_of_length) // unit)
+        first_rank[n] = counts.get(size := int(size_of[n]), 0)
+        counts[size] = int(first_rank[n]) + -(-pieces_of_length // int(per_bundle[n]))
     sizes, rows, times = patterns(counts)
     cuts = np.cumsum(rows * times[:, None], axis=0)
     first_sequence = np.cumsum(times) - times
 
     def place(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for frame in frames:
-            sequence = np.zeros(len(frame), "i8")
-            for size, at in frame.groupby("size").indices.items():
-                column, rank = np.searchsorted(sizes, size), frame["rank"].to_numpy()[at]
+            sequence, n = np.zeros(len(frame), "i8"), frame["length"].to_numpy()
+            ranks = first_rank[n] + frame["rank"].to_numpy() // per_bundle[n]
+            for size, at in frame.groupby(size_of[n]).indices.items():
+                column, rank = np.searchsorted(sizes, size), ranks[at]
                 row = np.searchsorted(cuts[:, column], rank, "right")
                 before = cuts[row, column] - rows[row, column] * times[row]
                 sequence[at] = first_sequence[row] + (rank - before) // rows[row, column]
-            yield frame.drop(columns=["rank", "size"])[columns].assign(sequence_id=sequence)
+            yield frame.drop(columns="rank")[columns].assign(sequence_id=sequence)
 
-    kept = pieces.drop("size")
-    columns = kept.columns
-    placed = ranked.mapInPandas(place, kept.withColumn("sequence_id", F.lit(0).cast("long")).schema)
+    columns = pieces.columns
+    placed = ranked.mapInPandas(place, pieces.withColumn("sequence_id", F.lit(0).cast("long")).schema)
     before = (Window.partitionBy("sequence_id").orderBy(F.desc("length"), "doc_id", "start", "ids_crc32")
               .rowsBetween(Window.unboundedPreceding, -1))
     return placed.withColumn("offset", F.coalesce(F.sum("length").over(before), F.lit(0)))
 
 
 def with_rank(pieces: DataFrame, shares: int) -> DataFrame:
-    """Number the pieces of each size from 0, each size in many shares."""
+    """Number the pieces of each length from 0, each length in many shares."""
     shared = pieces.withColumn("share", F.pmod(F.xxhash64("doc_id", "start", "ids_crc32"), F.lit(shares)))
-    before = (Window.partitionBy("size").orderBy("share")
+    before = (Window.partitionBy("length").orderBy("share")
               .rowsBetween(Window.unboundedPreceding, -1))
-    starts = (shared.groupBy("size", "share").count()
-              .select("size", "share", F.coalesce(F.sum("count").over(before), F.lit(0)).alias("first")))
-    order = Window.partitionBy("size", "share").orderBy("doc_id", "start", "ids_crc32", "doc_tokens")
+    starts = (shared.groupBy("length", "share").count()
+              .select("length", "share", F.coalesce(F.sum("count").over(before), F.lit(0)).alias("first")))
+    order = Window.partitionBy("length", "share").orderBy("doc_id", "start", "ids_crc32", "doc_tokens")
     return (shared.withColumn("place", F.row_number().over(order) - 1)
-            .join(starts, ["size", "share"])
+            .join(starts, ["length", "share"])
             .withColumn("rank", F.col("place") + F.col("first")).drop("place", "first", "share"))
