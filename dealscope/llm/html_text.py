@@ -1,38 +1,25 @@
-"""Main text of web pages, with wrappers inferred from pages of the same host.
-
-Pages of a host come from the same templates. A wrapper is a regular expression
-without alternatives over tags and text slots. It starts as one page's token
-stream and is aligned with further ones: runs of equal parts become repeated
-groups, parts that only one side has become optional groups, and texts that
-differ become slots. Text that stays the same wherever the wrapper is required
-is the template's own, such as a notice, and no page's main text.
-
-Of the rest, the text in the article (or main part, or body if there is none) is
-taken, without elements whose name, class or role marks them as navigation,
-adverts, forms, comments and the like. An element around the article is never
-left out, whatever its class says, nor is a form around most of the page.
-
-A wrapper is fitted to ``SAMPLE`` pages of a host at most; extraction reads every
-whole page. Null and empty pages have an empty text; repeated rows get equal ones.
+"""Main text of web pages, found by the structure of each page.
+
+The text in the article (or main part, or body if there is none) is taken, without
+elements whose name, class or role marks them as navigation, adverts, forms,
+comments and the like. An element around the article is never left out, whatever
+its class says, nor is a form around most of the page. A page's text depends on
+that page alone, and takes time in proportion to its length.
+
+Null and empty pages have an empty text; repeated rows get equal ones.
 """
 
 from __future__ import annotations
 
 import html as entities
 import re
+from collections import Counter
 from collections.abc import Iterator
-from difflib import SequenceMatcher
 
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-#: Pages of a host that its wrapper is fitted to at most, and at least.
-SAMPLE, LEAST = 16, 6
-#: Longest repeated part, and longest folded page, in tokens that wrappers are made of.
-PART, STREAM = 12, 2000
-
 TOKEN = re.compile(
     r"<!--.*?(?:-->|\Z)|<(script|style|noscript|template|textarea|svg|iframe|title)\b.*?(?:</\1\s*>|\Z)|<[!?][^>]*>"
     r"|<(/?)([a-z][a-z0-9:-]*)((?:[^>\"']|\"[^\"]*\"|'[^']*'|[\"'])*+)>|([^<]+|<)", re.IGNORECASE | re.DOTALL)
@@ -57,11 +44,40 @@ ANSWERS = frozenset("comment comments reply replies response responses".split())
 
 def pieces(page: str) -> Iterator[tuple[str, str, str]]:
     """(kind, name, content) of open and close tags and texts; scripts and the like are left out."""
-    for m in TOKEN.finditer(page):
+    # The added end closes a tag that the page leaves open, so it is read once.
+    for m in TOKEN.finditer(page + ">"):
         if m[3]:
             yield ("close" if m[2] else "open"), m[3].lower(), m[4]
         elif m[5]:
-            yield "text", "", m[5]
+            yield "text", "", m[5] if m.end() <= len(page) else m[5][:-1]
+
+
+class Open:
+    """Open elements, each a tuple that starts with its name."""
+
+    def __init__(self) -> None:
+        self.elements: list[tuple] = []
+        self.names: Counter[str] = Counter()
+
+    def add(self, *element) -> None:
+        self.elements.append(element)
+        self.names[element[0]] += 1
+
+    def close(self, name: str) -> list[tuple]:
+        """Close the innermost element of that name and all within it; none if there is none."""
+        if not self.names[name]:
+            return []
+        at = len(self.elements) - 1
+        while self.elements[at][0] != name:
+            at -= 1
+        closed = self.elements[at:]
+        del self.elements[at:]
+        self.names.subtract(element[0] for element in closed)
+        return closed
+
+    def begin(self, name: str) -> list[tuple]:
+        """What a new element closes by itself: a paragraph ends the one before."""
+        return self.close("p") if name == "p" and self.elements and self.elements[-1][0] == "p" else []
 
 
 def marks(attributes: str) -> Iterator[list[str]]:
@@ -89,31 +105,29 @@ def holders(page: list[tuple[str, str, str]]) -> set[int]:
 
     Text in elements that are beside the article by their name does not count.
     """
-    opened: list[tuple[str, int, int, int, bool]] = []  # name, number, text and articles before, whether beside
+    opened = Open()  # name, number, text and articles before, whether beside
     closed: list[tuple[int, int]] = []  # number, text inside
     text = articles = 0
 
-    def close(at: int) -> None:
-        closed.extend((number, text - t) for name, number, t, a, _ in opened[at:] if name == "form" or a == 0 < articles)
-        del opened[at:]
+    def done(elements: list[tuple]) -> None:
+        closed.extend((number, text - t) for name, number, t, a, _ in elements if name == "form" or a == 0 < articles)
 
     for number, (kind, name, content) in enumerate(page):
+        above = opened.elements[-1] if opened.elements else None
         if kind == "text":
-            if not (opened and opened[-1][4]):
+            if not (above and above[4]):
                 text += len(content.strip())
         elif name in INLINE or name in EMPTY:
             continue
         elif kind == "close":
-            at = next((i for i in range(len(opened) - 1, -1, -1) if opened[i][0] == name), None)
-            if at is not None:
-                close(at)
+            done(opened.close(name))
         elif not content.endswith("/"):
-            if name == "p" and opened and opened[-1][0] == "p":
-                close(len(opened) - 1)
-            beside = bool(opened) and opened[-1][4] or name in ASIDE and name != "form"
-            opened.append((name, number, text, articles, beside))
+            done(opened.begin(name))
+            above = opened.elements[-1] if opened.elements else None
+            beside = bool(above and above[4]) or name in ASIDE and name != "form"
+            opened.add(name, number, text, articles, beside)
             articles += name in MAIN and not answers(name, content)
-    close(0)
+    done(opened.elements)
     return {number for number, t in closed if 2 * t > text}
 
 
@@ -123,7 +137,7 @@ def clean(text: str) -> str:
 
 def main_blocks(page: str) -> list[str]:
     """Blocks of the main text in page order."""
-    opened: list[tuple[str, bool, bool]] = []  # name, whether beside the text, whether in the article
+    opened = Open()  # name, whether beside the text, whether in the article
     blocks: dict[bool, list[str]] = {True: [], False: []}
     line: list[str] = []
     aside = within = False
@@ -149,15 +163,12 @@ def main_blocks(page: str) -> list[str]:
         elif not aside:
             end_block()
         if kind == "open" and name not in EMPTY and not content.endswith("/"):
-            if name == "p" and opened and opened[-1][0] == "p":
-                opened.pop()
+            opened.begin(name)
             beside = number not in around and marked_aside(name, content, within)
-            opened.append((name, aside or beside, within or name in MAIN))
+            opened.add(name, aside or beside, within or name in MAIN)
         elif kind == "close":
-            at = next((i for i in range(len(opened) - 1, -1, -1) if opened[i][0] == name), None)
-            if at is not None:
-                del opened[at:]
-        now_aside, now_within = opened[-1][1:] if opened else (False, False)
+            opened.close(name)
+        now_aside, now_within = opened.elements[-1][1:] if opened.elements else (False, False)
         if now_within != within:
             end_block()
         aside, within = now_aside, now_within
@@ -165,104 +176,11 @@ def main_blocks(page: str) -> list[str]:
     return blocks[True] or blocks[False]
 
 
-def shape(item: tuple) -> tuple | str:
-    """What two items must share to be aligned: everything but their texts."""
-    kind, content = item
-    return kind if kind == "text" else (kind, content) if kind == "tag" else (kind, *map(shape, content))
-
-
-def merged(left: tuple, right: tuple) -> tuple:
-    """Two items of one shape as one; texts that differ become a slot (None)."""
-    kind, content = left
-    if kind == "text":
-        return kind, content if content == right[1] else None
-    return left if kind == "tag" else (kind, tuple(map(merged, content, right[1])))
-
-
-def folded(page: str) -> list[tuple]:
-    """The page's tokens, with adjacent equal parts as one repeated group."""
-    items: list[tuple] = []
-    shapes: list = []
-    for kind, name, content in pieces(page):
-        item = ("text", clean(content)) if kind == "text" else ("tag", ("/" if kind == "close" else "") + name)
-        if item == ("text", ""):
-            continue
-        items.append(item)
-        shapes.append(shape(item))
-        for size in range(1, PART + 1):
-            group = ("repeat", *shapes[-size:])
-            if len(items) > size and shapes[-size - 1] == group:
-                start = len(items) - size - 1
-                body = tuple(map(merged, items[start][1], items[-size:]))
-            elif size > 1 and len(items) >= 2 * size and shapes[-2 * size:-size] == shapes[-size:]:
-                start = len(items) - 2 * size
-                body = tuple(map(merged, items[start:-size], items[-size:]))
-            else:
-                continue
-            items[start:], shapes[start:] = [("repeat", body)], [group]
-            break
-    return items
-
-
-def aligned(wrapper: list[tuple], page: list[tuple]) -> list[tuple]:
-    """The wrapper, generalised so that it also fits the page."""
-    matcher = SequenceMatcher(None, [*map(shape, wrapper)], [*map(shape, page)], autojunk=False)
-    result: list[tuple] = []
-    for kind, a, b, c, d in matcher.get_opcodes():
-        if kind == "equal":
-            result += map(merged, wrapper[a:b], page[c:d])
-            continue
-        result += [x if x[0] == "optional" else ("optional", (x,)) for x in wrapper[a:b]]
-        if d > c:
-            result.append(("optional", tuple(page[c:d])))
-    return result
-
-
-def template_texts(pages: list[str]) -> list[str]:
-    """Texts that the wrapper of these pages requires as they are."""
-    streams = [s for s in map(folded, pages) if len(s) <= STREAM]
-    if len(streams) < LEAST:
-        return []
-    wrapper = streams[0]
-    for stream in streams[1:]:
-        wrapper = aligned(wrapper, stream)
-
-    def fixed(items: tuple | list) -> Iterator[str]:
-        for kind, content in items:
-            if kind == "text" and content:
-                yield content
-            elif kind == "repeat":
-                yield from fixed(content)
-
-    return sorted({*fixed(wrapper)})
-
-
-def wrappers(pages: DataFrame) -> DataFrame:
-    """Host and its template's texts, from different pages of the host."""
-    share = F.pmod(F.xxhash64("html"), F.lit(SAMPLE))
-    sample = (pages.where("html <> ''").groupBy("host", share.alias("share"))
-              .agg(F.min_by("html", F.xxhash64(F.lit(1), "html")).alias("html")))
-
-    def infer(frame: pd.DataFrame) -> pd.DataFrame:
-        texts = template_texts(frame.sort_values("share")["html"].tolist())
-        return pd.DataFrame({"host": frame["host"].iloc[:1], "template": [texts]})
-
-    return sample.groupBy("host").applyInPandas(infer, "host string, template array<string>")
-
-
-def without_template(pages: pa.Array, templates: pa.Array) -> pa.Array:
-    found = []
-    for page, template in zip(pages, templates, strict=True):
-        known = set(template.as_py() or ())
-        found.append("\n\n".join(b for b in main_blocks(page.as_py() or "") if b not in known))
-    return pa.array(found, pa.string())
-
-
 def extracted(pages: DataFrame, key: str = "page_id", url: str = "url", html: str = "html") -> DataFrame:
     """Main text of every page."""
-    address = F.lower(F.regexp_extract(F.coalesce(url, F.lit("")), r"^[^:/?#]*://([^/?#]*)", 1))
-    pages = pages.select(F.col(key).alias("page_id"), F.col(url).alias("url"), F.col(html).alias("html"),
-                         address.alias("host"))
-    text = F.arrow_udf(without_template, "string")
-    return (pages.join(wrappers(pages), "host", "left")
-            .select("page_id", "url", text("html", "template").alias("text")))
+
+    @F.arrow_udf("string")
+    def text(found: pa.Array) -> pa.Array:
+        return pa.array(["\n\n".join(main_blocks(page.as_py() or "")) for page in found], pa.string())
+
+    return pages.select(F.col(key).alias("page_id"), F.col(url).alias("url"), text(html).alias("text"))
