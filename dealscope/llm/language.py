@@ -16,12 +16,13 @@ where there is nothing to learn from.
 
 from __future__ import annotations
 
-import re
 import zlib
 from dataclasses import dataclass, field
 
 import numpy as np
 import pyarrow as pa
+import regex
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -34,11 +35,13 @@ CHAIN = 64
 #: Weights of a label; features share them by their checksum.
 WEIGHTS = 1 << 16
 REMEMBERED_WORDS = 400_000
-GROUP_WORDS = 1_000_000
+GROUP_WORDS = 500_000
+#: Chains whose label probabilities are computed at once.
+CHAINS = 4096
+#: What words are made of, also as a pattern for Spark.
+LETTER = r"\p{L}"
 #: Longer runs of letters, as in scripts without spaces, are read as several words.
-WORD = re.compile(r"[^\W\d_]{1,40}")
-#: What WORD is made of, as a pattern for Spark.
-LETTER = r"[\p{L}\p{Nl}\p{No}]"
+WORD = regex.compile(LETTER + "{1,40}")
 
 
 def features(word: str) -> list[int]:
@@ -80,8 +83,8 @@ class Field:
     known: dict[str, int] = field(default_factory=dict)
     table: np.ndarray = field(default_factory=lambda: np.zeros((0, 0)))
 
-    def word_scores(self, words: list[str]) -> np.ndarray:
-        """Scores of words by label; those of words seen before are remembered."""
+    def rows_of(self, words: list[str]) -> np.ndarray:
+        """Rows of the table that hold the words' scores by label; words seen before are remembered."""
         if len(self.known) > REMEMBERED_WORDS or not len(self.table):
             self.known, self.table = {}, np.zeros((0, len(self.labels)), "f4")
         new = list(set(words).difference(self.known))
@@ -91,21 +94,24 @@ class Field:
             flat = np.fromiter((f for x in lists for f in x), "i8")
             self.known |= zip(new, range(len(self.table), len(self.table) + len(new)), strict=True)
             self.table = np.concatenate([self.table, np.add.reduceat(self.weights[flat], starts)])
-        return self.table[np.fromiter(map(self.known.__getitem__, words), "i8", len(words))]
+        return np.fromiter(map(self.known.__getitem__, words), "i4", len(words))
 
     def shares(self, texts: list[list[str]]) -> np.ndarray:
         """Mean label probabilities of the words of each text."""
         sizes = np.array([len(t) for t in texts])
         chains = -(-sizes // CHAIN)
         first = np.repeat((np.cumsum(chains) - chains) * CHAIN - (np.cumsum(sizes) - sizes), sizes)
-        total = int(chains.sum())
+        owner = np.repeat(np.arange(len(texts)), chains)
+        rows = np.full((len(owner), CHAIN), -1, "i4")
+        if len(owner):
+            rows.flat[first + np.arange(sizes.sum())] = self.rows_of([w for t in texts for w in t])
         sums = np.zeros((len(texts), len(self.labels)))
-        if total:
-            scores = np.zeros((total * CHAIN, len(self.labels)), "f4")
-            real, at = np.zeros(total * CHAIN, bool), first + np.arange(sizes.sum())
-            scores[at], real[at] = self.word_scores([w for t in texts for w in t]), True
-            found = marginals(scores.reshape(total, CHAIN, -1), real.reshape(total, CHAIN), self.switch)
-            np.add.at(sums, np.repeat(np.arange(len(texts)), chains), found.sum(axis=1))
+        # So many chains at once bound the memory, however long a text is.
+        for at in range(0, len(owner), CHAINS):
+            part = rows[at:at + CHAINS]
+            real = part >= 0
+            found = marginals(self.table[part] * real[:, :, None], real, self.switch)
+            np.add.at(sums, owner[at:at + CHAINS], found.sum(axis=1))
         return sums / np.maximum(sizes, 1)[:, None]
 
 
@@ -177,20 +183,25 @@ def fit(labelled: DataFrame, text: str = "text", label: str = "lang") -> Field |
 current: dict[int, Field] = {}
 
 
+def current_field(number: int, sent: Broadcast) -> Field:
+    """The worker's field, with the words that it remembers from earlier tasks."""
+    if number not in current:
+        current.clear()
+        current[number] = Field(*sent.value)
+    return current[number]
+
+
 def predicted(spark: SparkSession, text: Column, model: Field | None) -> Column:
     """Language and score (its share among the words) of a text column."""
     kind = "struct<lang:string,score:double>"
     if model is None:
         return F.struct(F.lit(UNKNOWN).alias("lang"), F.lit(0.0).alias("score"))
     sent = spark.sparkContext.broadcast((model.labels, model.weights, model.switch))
-    number = id(sent)
+    number = zlib.crc32(model.weights.tobytes())
 
     @F.arrow_udf(kind)
     def languages(texts: pa.Array) -> pa.Array:
-        if number not in current:
-            current.clear()
-            current[number] = Field(*sent.value)
-        model = current[number]
+        model = current_field(number, sent)
         shares, group, size = [], [], 0
         for value in texts:
             group.append(WORD.findall((value.as_py() or "").lower()))

@@ -1,9 +1,10 @@
 """Secrets in texts: known forms, and strings that compress badly where secrets stand.
 
 Three forms are matched wherever they occur: assignments to a password-like
-name, access key identifiers and long hexadecimal strings. Any other long string
-of letters and digits is a candidate if a sensitive word stands before it. A
-candidate is compressed by zstandard with a dictionary of the text around it and
+name, access key identifiers and long hexadecimal strings. Other candidates stand
+in a sensitive context: a long string of letters and digits after a sensitive word
+or with the prefix of a known service, a quoted value assigned to such a word, a
+password in a URL, the body of a private key. A candidate is compressed by zstandard with a dictionary of the text around it and
 of common identifiers; its marginal bytes tell how much of it is new. Words,
 paths and repeated strings are cheap; random keys are not and are reported.
 
@@ -24,8 +25,17 @@ ASSIGN = re.compile(r"(password|passwd|secret|token|api_?key)[\"']?\x20*[:=]\x20
 ACCESS = re.compile(r"AKIA[A-Z0-9]{12,}")
 HEX = re.compile(r"[0-9a-f]{32,}")
 #: Any of these in lower-cased text means that an assignment or a candidate can follow.
-SENSITIVE = ("passw", "secret", "token", "api_key", "apikey", "credential", "private_key", "auth", "bearer")
-SENSITIVE_WORD = re.compile("|".join(SENSITIVE), re.IGNORECASE | re.ASCII)
+SENSITIVE = ("passw", "secret", "token", "api_key", "apikey", "credential", "auth", "bearer", "pass", "pwd", "key")
+#: Prefixes that services give their tokens; they are part of the token.
+PREFIXES = ("ghp_", "gho_", "ghs_", "github_pat_", "glpat-", "xoxb-", "xoxp-", "sk_live_", "rk_live_", "npm_", "AIza")
+SENSITIVE_WORD = re.compile(f"{'|'.join(SENSITIVE)}|(?=(?-i:{'|'.join(PREFIXES)}))", re.IGNORECASE | re.ASCII)
+#: Values whose place alone makes them candidates, however they are spelled (group 1).
+PLACED = (
+    re.compile(r"-----BEGIN [A-Z ]*PRIVATE KEY-----\s*+([^-]++)-----END"),
+    re.compile(r"://[^\s:/@]*+:([^\s:/@]{6,}+)@"),
+    re.compile(r"(?:pass[a-z]*+|pwd|secret|token|key)[\"']?\x20*[:=]\x20*(?:\"(?=([^\s\"]{8,}+)\")|'(?=([^\s']{8,}+)'))",
+               re.IGNORECASE | re.ASCII),
+)
 #: Characters after a sensitive word in which a candidate may start.
 REACH = 48
 #: Shortest candidate, padding included.
@@ -67,6 +77,20 @@ def marginal_bytes(text: str, start: int, end: int) -> int:
     return len(packer.compress(text[start:end].encode())) - len(packer.compress(b""))
 
 
+def novel(text: str, start: int, end: int) -> bool:
+    value = text[start:end]
+    return bool(DIGIT.search(value) and LETTER.search(value)) and marginal_bytes(text, start, end) >= NOVEL * len(value)
+
+
+def placed_spans(text: str, known: list[tuple[int, int, int]]) -> list[tuple[int, int, int]]:
+    """Spans of novel values in places for secrets, unless a known form covers them."""
+    found = [m.span(m.lastindex) for pattern in PLACED for m in pattern.finditer(text)]
+    covered = {start: end for start, _, end in known}
+    ends = {end for _, _, end in known}
+    return [(start, 3, end) for start, end in sorted(set(found))
+            if covered.get(start, 0) < end and end not in ends and novel(text, start, end)]
+
+
 def novel_spans(text: str, known: list[tuple[int, int, int]]) -> list[tuple[int, int, int]]:
     """Spans of novel strings after sensitive words, found in one pass over the text."""
     known = sorted(known)
@@ -86,8 +110,7 @@ def novel_spans(text: str, known: list[tuple[int, int, int]]) -> list[tuple[int,
             while passed < len(known) and known[passed][2] <= start:
                 passed += 1
             free = passed == len(known) or known[passed][0] >= end
-            mixed = DIGIT.search(candidate[0]) and LETTER.search(candidate[0])
-            if free and mixed and end - start >= LEAST and marginal_bytes(text, start, end) >= NOVEL * (end - start):
+            if free and end - start >= LEAST and novel(text, start, end):
                 spans.append((start, 3, end))
     return spans
 
@@ -101,6 +124,7 @@ def secret_spans(text: Column) -> Column:
         for value in texts:
             if content := value.as_py():
                 known = known_spans(content)
+                known += placed_spans(content, known)
                 rows += sorted(known + novel_spans(content, known))
             offsets.append(len(rows))
         start, kind, end = zip(*rows, strict=True) if rows else ((), (), ())
