@@ -215,4 +215,5 @@ def predicted(spark: SparkSession, text: Column, model: Field | None) -> Column:
         return pa.StructArray.from_arrays(
             [pa.array(names[best], pa.string()), pa.array(np.clip(found.max(axis=1), 0, 1))], ["lang", "score"])
 
-    return languages(text)
+    # Else a filter on the result would have every text read twice.
+    return languages.asNondeterministic()(text)
