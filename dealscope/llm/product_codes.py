@@ -25,8 +25,8 @@ from pyspark.sql import functions as F
 from dealscope.llm.vectors import complete, matrix, totals, whole_numbers
 from dealscope.session import saved
 
-#: Parts below a trie node that are finished together.
-SUBTREE = 64
+#: Parts below a trie node that are finished together at most, and how many a branch must have to be worth its step.
+SUBTREE, BRANCH = 2048, 16
 #: Whole numbers up to here are exact in floating point, whose products are faster.
 EXACT = 1 << 53
 
@@ -45,12 +45,13 @@ def nearest(parts: np.ndarray, entries: np.ndarray) -> tuple[np.ndarray, np.ndar
     open_nodes = [(0, len(parts), 0, np.zeros(len(entries), kind))]
     while open_nodes:
         first, last, depth, above = open_nodes.pop()
-        if last - first > SUBTREE:
+        if last - first > BRANCH:
             column = parts[first:last, depth]
             starts = [first, *(first + 1 + np.flatnonzero(column[1:] != column[:-1])).tolist(), last]
-            open_nodes += [(a, b, depth + 1, above + (parts[a, depth] - entries[:, depth]) ** 2)
-                           for a, b in zip(starts, starts[1:], strict=False)]
-            continue
+            if last - first > SUBTREE or last - first >= BRANCH * (len(starts) - 1):
+                open_nodes += [(a, b, depth + 1, above + (parts[a, depth] - entries[:, depth]) ** 2)
+                               for a, b in zip(starts, starts[1:], strict=False)]
+                continue
         found = np.tile(above, (last - first, 1))
         if depth < parts.shape[1]:
             rest = parts[first:last, depth:]
