@@ -5,9 +5,11 @@ in both places, and so the same anchor: the one of them whose checksum is
 smallest. Starts with a common anchor form a run. Runs are compared by anchor: in
 equal ones every start repeats. Where runs of an anchor differ, which happens at
 the ends of a repeat, one of each kind is sent with its text, and the strings at
-all of its starts are compared. No suffix has to be sorted, and mostly checksums
-and positions are gathered from the corpus. Two strings count as equal if both
-their own and their anchors' 64-bit checksums agree.
+all of its starts are compared: together where an anchor has few kinds, else as
+one row per string, counted by checksum, so that the rows sent grow only in
+proportion to the kinds. No suffix has to be sorted, and mostly checksums and
+positions are gathered from the corpus. Two strings count as equal if their
+64-bit checksums agree.
 
 Null texts are empty. Texts shorter than ``length`` stay whole. Rows that repeat
 key and text are occurrences of their own, so that both lose what they share.
@@ -20,10 +22,10 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from dealscope.llm.groups import in_units, whole_units
+from dealscope.llm.groups import GROUP_ROWS, whole_units
 from dealscope.llm.shared import row_key
 from dealscope.session import saved
 
@@ -114,8 +116,33 @@ def repeated_starts(table: pa.Table, length: int) -> tuple[np.ndarray, np.ndarra
             np.diff(first, append=len(found)))
 
 
-def without_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text", length: int = 200) -> DataFrame:
-    """What is left of each document's bytes, and how many were removed in how many runs."""
+def crowded_repeats(sent: DataFrame, length: int) -> DataFrame:
+    """Row, start and size of the parts of runs whose strings occur twice, whatever the number of runs."""
+
+    @F.arrow_udf("array<bigint>")
+    def strings(texts: pa.Array) -> pa.Array:
+        found = []
+        for text in texts:
+            content = np.frombuffer(text.as_py(), "u1")
+            starts = np.arange(len(content) - length + 1)
+            found.append(Checksums(content).at(starts, starts + length).view("i8"))
+        return pa.array(found, pa.list_(pa.int64()))
+
+    each = sent.select("row", "start", F.posexplode(strings("text")).alias("at", "string"))
+    twice = each.groupBy("string").agg(F.count("*").alias("n")).where("n > 1").select("string")
+    # Neighbouring starts differ from their rank among the run's repeated ones by the same number.
+    rank = F.row_number().over(Window.partitionBy("row", "start").orderBy("at"))
+    return (each.join(twice, "string").withColumn("gap", F.col("at") - rank).groupBy("row", "start", "gap")
+            .agg(F.min("at").alias("first"), F.count("*").alias("size"))
+            .select("row", (F.col("start") + F.col("first")).alias("start"), "size"))
+
+
+def without_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text", length: int = 200,
+                    crowd: int = GROUP_ROWS) -> DataFrame:
+    """What is left of each document's bytes, and how many were removed in how many runs.
+
+    Up to ``crowd`` kinds of runs of an anchor are compared in one task.
+    """
     docs = docs.select(F.col(key).alias("doc_id"), F.col(text).alias("text"),
                        row_key(F.col(key), F.col(text)).alias("row"))
 
@@ -163,9 +190,13 @@ def without_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text", le
     parts = (kinds.select("anchor", "first.*").groupBy("row")
              .agg(F.collect_list(F.struct("anchor", "start", "size")).alias("parts")))
     texts = docs.join(parts, "row")
-    sent = texts.select("row", F.explode(F.arrays_zip("parts", cut("text", "parts").alias("text"))).alias("p")).select(
-        "row", "p.parts.*", "p.text")
-    ends = in_units(sent, "anchor", "row").mapInArrow(compare, "row long, start long, size long")
+    sent = saved(texts.select("row", F.explode(F.arrays_zip("parts", cut("text", "parts").alias("text"))).alias("p"))
+                 .select("row", "p.parts.*", "p.text"), "run-texts")
+    crowded = kinds.groupBy("anchor").agg(F.count("*").alias("n")).where(F.col("n") > crowd)
+    ends = (sent.join(crowded, "anchor", "left_anti").withColumnRenamed("anchor", "unit")
+            .repartition("unit").sortWithinPartitions("unit")
+            .mapInArrow(compare, "row long, start long, size long")
+            .union(crowded_repeats(sent.join(crowded, "anchor", "left_semi"), length)))
     whole = shared.where("not even").join(kinds.where("n > 1").select("anchor", "sum"), ["anchor", "sum"])
     repeats = (shared.where("even").select("row", "start", "size")
                .union(whole.select("row", "start", "size")).union(ends)
