@@ -38,22 +38,31 @@ def funders(transfers: DataFrame) -> DataFrame:
             .agg(F.min(F.struct("height", "fromAddress"))["fromAddress"].alias("funder")))
 
 
-def common_regions(located: DataFrame, parents: DataFrame) -> DataFrame:
+def funders_above(parents: DataFrame) -> list[DataFrame]:
+    """Each wallet's funder 1, 2, 4, ... steps above it, up to the longest chain."""
+    above = [parents]
+    while True:
+        last = above[-1]
+        further = saved(last.join(last.select(F.col("wallet").alias("funder"), F.col("funder").alias("next")), "funder")
+                        .select("wallet", F.col("next").alias("funder")), "funders")
+        if further.isEmpty():
+            return above
+        above.append(further)
+
+
+def common_regions(located: DataFrame, above: list[DataFrame]) -> DataFrame:
     """Most common region per (bridge, wallet) among the providers that the wallet
     owns or funded over any number of steps; the greatest name wins a tie.
 
-    ``located``: bridge, wallet, region of known providers. Counts move up one step
-    at a time, summed per wallet, so that a hot funder receives few rows.
+    ``located``: bridge, wallet, region of known providers. Each pass doubles the
+    number of steps that counts cover, summed per wallet, so that a hot funder
+    receives few rows.
     """
-    level = saved(located.groupBy("bridge", "wallet", "region").agg(F.count("*").alias("n")), "funded")
-    levels = level
-    while not level.isEmpty():
-        level = saved(level.join(parents, "wallet")
-                      .groupBy("bridge", F.col("funder").alias("wallet"), "region")
-                      .agg(F.sum("n").alias("n")), "funded")
-        levels = levels.union(level)
-    return (levels.groupBy("bridge", "wallet", "region").agg(F.sum("n").alias("n"))
-            .groupBy("bridge", "wallet").agg(F.max(F.struct("n", "region"))["region"].alias("region")))
+    counts = located.groupBy("bridge", "wallet", "region").agg(F.count("*").alias("n"))
+    for up in above:
+        below = counts.join(up, "wallet").select("bridge", F.col("funder").alias("wallet"), "region", "n")
+        counts = saved(counts.union(below).groupBy("bridge", "wallet", "region").agg(F.sum("n").alias("n")), "funded")
+    return counts.groupBy("bridge", "wallet").agg(F.max(F.struct("n", "region"))["region"].alias("region"))
 
 
 def inferred_locations(owners: DataFrame, bridges: DataFrame, transfers: DataFrame) -> DataFrame:
@@ -70,7 +79,8 @@ def inferred_locations(owners: DataFrame, bridges: DataFrame, transfers: DataFra
                   .select("bridge", "miner", "region").distinct(), "known-locations")
     owners = owners.where("miner IS NOT NULL AND owner IS NOT NULL").select("miner", F.col("owner").alias("wallet"))
     parents = saved(funders(transfers), "funders")
-    regions = saved(common_regions(known.join(owners, "miner"), parents), "funder-regions")
+    above = funders_above(parents)
+    regions = saved(common_regions(known.join(owners, "miner"), above), "funder-regions")
 
     kinds = F.explode(F.array(*map(F.lit, INFERRED))).alias("bridge")
     left = saved(owners.select("miner", "wallet", kinds).join(known, ["bridge", "miner"], "left_anti"), "unlocated")
@@ -78,13 +88,18 @@ def inferred_locations(owners: DataFrame, bridges: DataFrame, transfers: DataFra
     found = known.join(counts, ["bridge", "miner"]).select(
         "bridge", "miner", "region", "num_regions", F.lit(None).cast("string").alias("funder"),
         F.lit(None).cast("int").alias("steps"))
-    steps = 0
-    while not left.isEmpty():
-        reached = saved(left.join(regions, ["bridge", "wallet"], "left"), "reached")
-        found = found.union(reached.where("region IS NOT NULL").select(
-            "bridge", "miner", "region", F.lit(1).cast("short"), "wallet", F.lit(steps)))
-        left = saved(reached.where("region IS NULL").join(parents, "wallet")
-                     .select("bridge", "miner", F.col("funder").alias("wallet")), "unlocated")
-        steps += 1
+    # All funders of a wallet with a region have one too. So the others go up, in ever
+    # shorter jumps, to the last wallet without; its funder is the nearest that has any.
+    last = left.join(regions, ["bridge", "wallet"], "left_anti").withColumn("steps", F.lit(0))
+    reached = regions.select("bridge", F.col("wallet").alias("funder"), F.lit(True).alias("reached"))
+    for power, up in reversed(list(enumerate(above))):
+        jump = F.col("funder").isNotNull() & F.col("reached").isNull()
+        last = saved(last.join(up, "wallet", "left").join(reached, ["bridge", "funder"], "left").select(
+            "bridge", "miner", F.when(jump, F.col("funder")).otherwise(F.col("wallet")).alias("wallet"),
+            (F.col("steps") + F.when(jump, 1 << power).otherwise(0)).alias("steps")), "unlocated")
+    nearest = last.join(parents, "wallet").select("bridge", "miner", F.col("funder").alias("wallet"), F.col("steps") + 1)
+    found = found.union(left.select("bridge", "miner", "wallet", F.lit(0)).toDF("bridge", "miner", "wallet", "steps")
+                        .union(nearest).join(regions, ["bridge", "wallet"])
+                        .select("bridge", "miner", "region", F.lit(1).cast("short"), "wallet", "steps"))
     names = F.create_map(*[F.lit(x) for pair in INFERRED.items() for x in pair])
     return found.withColumn("bridge", names[F.col("bridge")])

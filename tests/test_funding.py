@@ -49,6 +49,17 @@ def test_location_of_the_nearest_funder_with_any(spark, transfers):
     assert nothing.count() == 0
 
 
+@pytest.mark.parametrize("steps", [1, 2, 7, 8, 21])
+def test_long_chains_of_funders(spark, steps):
+    """A provider at the end of a chain gets the region found at its start."""
+    chain = [(i, f"w{i}", f"w{i + 1}", 1) for i in range(steps)]
+    transfers = spark.createDataFrame([*chain, (1, "w0", "known", 1)], TRANSFERS)
+    owners = spark.createDataFrame([("m1", "known"), ("m2", f"w{steps}")], "miner string, owner string")
+    bridges = spark.createDataFrame([("region", "m1", "AS")], "bridge string, miner string, region string")
+    found = {tuple(r) for r in funding.inferred_locations(owners, bridges, transfers).collect()}
+    assert found == {("syn_region", "m1", "AS", 1, None, None), ("syn_region", "m2", "AS", 1, "w0", steps)}
+
+
 def test_written_bridges_are_read_as_snapshots(spark, odd):
     root = scratch_path(spark, "synthetic")
     found = queries.synthetic_locations_from_funding(spark, odd, version=7, root=root).collect()
