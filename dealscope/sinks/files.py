@@ -20,6 +20,7 @@ from pyspark.sql import types as T
 
 from dealscope.functions.content import same_content
 from dealscope.session import saved
+from dealscope.sinks.folders import mounted, write_folders
 from dealscope.sources.feeds import _hadoop_path, path_exists
 
 
@@ -34,14 +35,21 @@ CSV_READ = {**CSV_TEXT, "nullValue": "\0"}
 
 
 def write_partitioned(df: DataFrame, path: str, partition_by: Sequence[str],
-                      fmt: str = "json", mode: str = "append") -> str:
+                      fmt: str = "json", mode: str = "append", gather: bool = True) -> str:
     """Write ``df`` under ``path`` with one folder per value of
     ``partition_by``, adding files (``append``) or refusing an existing path
-    (``errorifexists``)."""
+    (``errorifexists``). Without ``gather``, rows stay in the tasks that have them."""
     if mode not in ("append", "errorifexists"):
         raise ValueError("partitioned writes only add files")
-    (df.hint("rebalance", *partition_by).write.format(fmt).mode(mode)
-     .option("timestampFormat", MICROSECONDS).partitionBy(*partition_by).save(path))
+    rows = df.hint("rebalance", *partition_by) if gather else df
+    folder = mounted(df.sparkSession, path) if fmt == "json" else None
+    if folder is None:
+        (rows.write.format(fmt).mode(mode).option("timestampFormat", MICROSECONDS)
+         .partitionBy(*partition_by).save(path))
+    elif mode == "errorifexists" and path_exists(df.sparkSession, path):
+        raise FileExistsError(path)
+    else:
+        write_folders(rows, folder, partition_by, {"timestampFormat": MICROSECONDS})
     return path
 
 
