@@ -15,8 +15,9 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from dealscope.sinks.files import MICROSECONDS, VERSION_KEY, new_version
-from dealscope.sources.feeds import _hadoop_path
+from dealscope.sinks.files import MICROSECONDS, VERSION_KEY, new_version, write_partitioned
+from dealscope.sinks.folders import mounted
+from dealscope.sources.feeds import _hadoop_path, path_exists
 
 ONE_MINUTE = {"processingTime": "1 minute"}
 
@@ -53,7 +54,20 @@ def start_append(df: DataFrame, name: str, path: str, checkpoint: str,
     partition; the rows are already aggregated, so this shuffle is small.
     Folders of ``wide`` reports hold a row for each of very many keys: there,
     every state partition writes its own rows, and no task a whole folder.
+
+    JSON lines in such folders on a mounted file system lie under ``batch=<number>``,
+    which appears when the micro-batch is complete; a batch repeated after a
+    restart finds it and adds nothing.
     """
+    if partition_by and fmt == "json" and mounted(df.sparkSession, path):
+        def add(batch: DataFrame, number: int) -> None:
+            folder = f"{path.rstrip('/')}/batch={number:09d}"
+            if not path_exists(batch.sparkSession, folder):
+                write_partitioned(batch, folder, partition_by, gather=not wide)
+
+        writer = df.writeStream.queryName(name).outputMode("append").foreachBatch(add)
+        with state_partitions(df, partitions):
+            return writer.option("checkpointLocation", checkpoint).trigger(**(trigger or ONE_MINUTE)).start()
     if partition_by and not wide:
         df = df.repartition(*partition_by)
     writer = (df.writeStream.queryName(name).outputMode("append").format(fmt)
