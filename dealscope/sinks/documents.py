@@ -20,6 +20,7 @@ from dealscope.functions.content import close, fractions, frame
 from dealscope.session import saved
 from dealscope.sinks.files import (VERSION_KEY, new_version, read_snapshot, snapshot_versions, write_partitioned,
                                    write_snapshot)
+from dealscope.sinks.folders import read_folders
 
 KEY = ["source", "name", "client_name", "date"]
 RECORD = "source string, name string, client_name string, date date, record string"
@@ -95,6 +96,6 @@ def stored(spark: SparkSession, root: str, documents: DataFrame) -> DataFrame:
     schema = f"{RECORD}, document string, {VERSION_KEY} string"
     if not versions:
         return spark.createDataFrame([], schema)
-    rows = (spark.read.schema(schema).option("basePath", f"{root}/records")
-            .json([f"{root}/records/{VERSION_KEY}={v}" for v in versions]))
+    rows = read_folders(spark, f"{root}/records", spark.createDataFrame([], schema).schema, ["document", VERSION_KEY],
+                        [f"{root}/records/{VERSION_KEY}={v}" for v in versions])
     return rows.join(documents.select("document", VERSION_KEY), ["document", VERSION_KEY], "left_semi")
