@@ -20,7 +20,7 @@ from pyspark.sql import types as T
 
 from dealscope.functions.content import same_content
 from dealscope.session import saved
-from dealscope.sinks.folders import mounted, write_folders
+from dealscope.sinks.folders import mounted, read_folders, write_folders
 from dealscope.sources.feeds import _hadoop_path, path_exists
 
 
@@ -140,10 +140,12 @@ def read_published(spark: SparkSession, root: str, key: str, schema, fmt: str =
         return None
     if isinstance(schema, str):
         schema = spark.createDataFrame([], schema).schema
-    folders = T.StructType(schema.fields + [T.StructField(VERSION_KEY, T.StringType()),
-                                            T.StructField(f"by_{key}", T.StringType())])
-    rows = (spark.read.format(fmt).schema(folders).option("basePath", root)
-            .load(versions))
+    versioned = T.StructType(schema.fields + [T.StructField(VERSION_KEY, T.StringType())])
+    if fmt == "json":
+        rows = read_folders(spark, root, versioned, [VERSION_KEY], versions)
+    else:
+        folders = T.StructType(versioned.fields + [T.StructField(f"by_{key}", T.StringType())])
+        rows = spark.read.format(fmt).schema(folders).option("basePath", root).load(versions)
     newest = Window.partitionBy(key).orderBy(F.col(VERSION_KEY).desc())
     return (rows.withColumn("_rank", F.row_number().over(newest))
             .where("_rank = 1").select(*schema.fieldNames()))
