@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from dealscope.session import scratch_path
 from dealscope.sinks.files import write_partitioned
-from dealscope.sinks.folders import read_folders
+from dealscope.sinks.folders import count_lines, read_folders
 
 #: Made-up keys with characters that names of folders escape, and missing ones.
 KEYS = ["a", "a/b=c", "50%", "x:y", "é", "", None]
@@ -38,3 +38,13 @@ def test_thousands_of_folders_take_seconds(spark):
     path = write_partitioned(rows, scratch_path(spark, "folders"), ["k"])
     assert read_folders(spark, path, rows.schema, ["k"]).where("n = 2 * k").count() == 6000
     assert time.monotonic() - started < 25
+
+
+def test_lines_of_many_reports_are_counted_at_once(spark):
+    deep = write_partitioned(spark.range(90).selectExpr("id % 3 a", "id % 30 b", "id"), scratch_path(spark, "deep"), ["a", "b"])
+    flat = scratch_path(spark, "flat")
+    spark.range(7).repartition(2).write.json(flat)
+    empty = write_partitioned(spark.range(0).selectExpr("id a", "id"), scratch_path(spark, "empty"), ["a"])
+    paths = {name: path.removeprefix("file:") for name, path in (("deep", deep), ("flat", flat), ("empty", empty))}
+    counted = count_lines(spark, paths)
+    assert {r["name"]: r["lines"] for r in counted.collect()} == {"deep": 90, "flat": 7, "empty": 0}
