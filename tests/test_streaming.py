@@ -219,3 +219,12 @@ def test_seven_day_windows_of_a_stream_equal_the_batch_report(spark, odd):
     key = ["window_start", "provider", "count", "sum_piece_size", "approx_labels"]
     found = spark.read.schema(rows.schema).json(f"{root}/out")
     assert sorted(map(str, found.select(key).collect())) == sorted(map(str, want.select(key).collect()))
+
+
+def test_jobs_over_small_feeds_keep_few_state_files(spark, tiny):
+    from dealscope import queries
+    rows = {r["report"]: r for r in queries.power_only_stream_job(spark, tiny).collect()}
+    root = rows["power_daily"]["path"].removeprefix("file:").removesuffix("/data/power_daily")
+    parts = [name for name in os.listdir(f"{root}/checkpoints/power_daily/state/0") if name.isdigit()]
+    assert parts == ["0"]
+    assert rows["latest_power"]["rows"] == queries.latest_power(spark, tiny).count()
