@@ -103,14 +103,17 @@ def by_client_name(deals: DataFrame, names: DataFrame, duration: str,
                    with_hour: bool = False) -> DataFrame:
     """Deal metrics per window and client name.
 
-    Deals are first reduced to one mergeable partial result per (window,
-    client); only those rows meet the name list (an address under k names
+    Deals of clients without a name are left out first, since most have none.
+    The others are reduced to one mergeable partial result per (window,
+    client); only those rows meet the names (an address under k names
     yields k rows), and the partials merge per (window, name). Distinct
     clients are counted exactly, since the client is part of every partial.
     """
     sketched = ("approx_labels", "approx_providers", "approx_pairs")
+    addresses = F.broadcast(names.select(F.col("address").alias("client")))
     partials = partial_deal_metrics(
-        deals, [F.window("messageTime", duration).alias("window"), "client"], sketched)
+        deals.join(addresses, "client", "left_semi"),
+        [F.window("messageTime", duration).alias("window"), "client"], sketched)
     named = with_client_names(partials, names)
     merged = merge_deal_metrics(named, ["window", "client_name"], sketched,
                                 exact={"approx_clients": F.count_distinct("client")})

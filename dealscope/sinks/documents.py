@@ -34,13 +34,21 @@ def folder(key: list[str]) -> Column:
     return F.concat(F.substring(parts, 1, 80), F.lit("-"), F.substring(F.sha2(F.to_json(F.struct(*key)), 256), 1, 32))
 
 
+def rounded(x: Column) -> Column:
+    """A double to its first 30 binary digits, about nine decimal ones. Numbers
+    too large for the step between stay as they are."""
+    far = x * F.lit(2.0 ** 23 + 1)
+    return F.nanvl(far - (far - x), x)
+
+
 def summaries(records: DataFrame) -> DataFrame:
     """Number of records and digest of each document, whatever the order of its records."""
-    rounded = F.transform(fractions("record"), lambda x: F.format_string("%.8e", x))
-    mixed = F.xxhash64(frame("record"), rounded)
-    digest = F.concat_ws(":", F.count("*"), F.bit_xor(mixed), F.sum(mixed.bitwiseAND(0xFFFFFFFF)))
-    return records.groupBy("document").agg(*[F.first(c).alias(c) for c in KEY], F.count("*").alias("records"),
-                                           digest.alias("digest"))
+    # A column of its own, so that each record is taken apart once and not for every aggregate.
+    mixed = records.select("document", *KEY, F.xxhash64(frame("record"), F.transform(fractions("record"), rounded))
+                           .alias("mixed"))
+    digest = F.concat_ws(":", F.count("*"), F.bit_xor("mixed"), F.sum(F.col("mixed").bitwiseAND(0xFFFFFFFF)))
+    return mixed.groupBy("document").agg(*[F.first(c).alias(c) for c in KEY], F.count("*").alias("records"),
+                                         digest.alias("digest"))
 
 
 def differing(new: DataFrame, old: DataFrame) -> DataFrame:

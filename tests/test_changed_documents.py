@@ -93,3 +93,9 @@ def test_series_of_reordered_deals_are_not_written_again(spark, odd):
         assert export(spark, mixed, where).count() == first
         assert files == {f for f in glob.glob(f"{where.removeprefix('file:')}/**/*.json", recursive=True)
                          if "/dates/" not in f}
+
+
+def test_records_are_taken_apart_once_for_their_digest(spark):
+    records = spark.createDataFrame([], f"{documents.RECORD}, document string")
+    plan = documents.summaries(records)._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("regexp_extract_all") == 1
