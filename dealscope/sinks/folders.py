@@ -15,7 +15,7 @@ import os
 import re
 import uuid
 from collections import Counter
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from itertools import groupby
 from urllib.parse import unquote
 
@@ -28,8 +28,12 @@ from dealscope.sources.feeds import _hadoop_path
 
 # Characters that Spark writes as %XX in names of folders.
 ESCAPED = re.compile(r"""[\x01-\x1f"#%'*/:=?\\{\[\]^\x7f]""")
+# Names that readers see.
+SHOWN = re.compile(r"(?![._])|_.*=", re.DOTALL)
 NO_VALUE = "__HIVE_DEFAULT_PARTITION__"
 BATCH_BYTES = 4_000_000
+BATCH_FILES = 5_000
+READ_BYTES = 1_000_000
 
 
 def mounted(spark: SparkSession, path: str) -> str | None:
@@ -80,25 +84,39 @@ def move_into(source: str, target: str) -> None:
         os.replace(source, target)
 
 
-def stored_files(spark: SparkSession, folders: dict[str, str], tasks: int) -> DataFrame:
-    """Every file under the plain paths of ``folders``, with the path's name."""
-    def shown(name: str) -> bool:
-        return not name.startswith(".") and (not name.startswith("_") or "=" in name)
-
+def file_lister() -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """What a task does to list the files under named paths, thousands to a batch.
+    It is a function of its own text, so that tasks need no copy of this module."""
     def files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        def batch() -> pa.RecordBatch:
+            return pa.RecordBatch.from_arrays([pa.array(names, pa.string()), pa.array(paths, pa.string())],
+                                              ["name", "path"])
+
+        names, paths = [], []
         for name, top in (row for b in batches for row in zip(b.column(0).to_pylist(), b.column(1).to_pylist())):
             if os.path.isfile(top):
-                yield pa.RecordBatch.from_pydict({"name": [name], "path": [top]})
-            for folder, below, names in os.walk(top):
-                below[:] = filter(shown, below)
-                if found := [os.path.join(folder, file) for file in names if shown(file)]:
-                    yield pa.RecordBatch.from_pydict({"name": [name] * len(found), "path": found})
+                names.append(name)
+                paths.append(top)
+            for folder, below, found in os.walk(top):
+                below[:] = filter(SHOWN.match, below)
+                found = list(filter(SHOWN.match, found))
+                names += [name] * len(found)
+                paths += [os.path.join(folder, file) for file in found]
+                if len(paths) >= BATCH_FILES:
+                    yield batch()
+                    names, paths = [], []
+        yield batch()
 
+    return files
+
+
+def stored_files(spark: SparkSession, folders: dict[str, str], tasks: int) -> DataFrame:
+    """Every file under the plain paths of ``folders``, with the path's name."""
     def tops(path: str) -> list[str]:
         """Parts of ``path`` for tasks to look through, from as deep as it takes to have enough."""
         found, deeper = [path], True
         while deeper and len(found) < tasks:
-            below = [[p] if os.path.isfile(p) else [os.path.join(p, name) for name in os.listdir(p) if shown(name)]
+            below = [[p] if os.path.isfile(p) else [os.path.join(p, name) for name in os.listdir(p) if SHOWN.match(name)]
                      for p in found]
             deeper = any(not os.path.isfile(p) for p in found)
             found = [p for paths in below for p in paths]
@@ -106,7 +124,7 @@ def stored_files(spark: SparkSession, folders: dict[str, str], tasks: int) -> Da
 
     parts = [(name, part) for name, path in folders.items() for part in tops(path)]
     return (spark.createDataFrame(parts, "name string, path string").repartition(tasks, "path")
-            .mapInArrow(files, "name string, path string").repartition(tasks, "path"))
+            .mapInArrow(file_lister(), "name string, path string").repartition(tasks, "path"))
 
 
 def count_lines(spark: SparkSession, folders: dict[str, str]) -> DataFrame:
@@ -114,8 +132,12 @@ def count_lines(spark: SparkSession, folders: dict[str, str]) -> DataFrame:
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         lines = Counter()
         for name, path in (row for b in batches for row in zip(b.column(0).to_pylist(), b.column(1).to_pylist())):
-            with open(path, "rb") as file:
-                lines[name] += sum(1 for _ in file)
+            last = b"\n"
+            with open(path, "rb", buffering=0) as file:
+                while part := file.read(READ_BYTES):
+                    lines[name] += part.count(b"\n")
+                    last = part[-1:]
+            lines[name] += last != b"\n"  # a last line without an end
         yield pa.RecordBatch.from_arrays([pa.array(lines.keys(), pa.string()), pa.array(lines.values(), pa.int64())],
                                          ["name", "lines"])
 

@@ -3,12 +3,13 @@
 import os
 import time
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from dealscope.session import scratch_path
 from dealscope.sinks.files import write_partitioned
-from dealscope.sinks.folders import count_lines, read_folders
+from dealscope.sinks.folders import count_lines, file_lister, read_folders
 
 #: Made-up keys with characters that names of folders escape, and missing ones.
 KEYS = ["a", "a/b=c", "50%", "x:y", "é", "", None]
@@ -48,3 +49,21 @@ def test_lines_of_many_reports_are_counted_at_once(spark):
     paths = {name: path.removeprefix("file:") for name, path in (("deep", deep), ("flat", flat), ("empty", empty))}
     counted = count_lines(spark, paths)
     assert {r["name"]: r["lines"] for r in counted.collect()} == {"deep": 90, "flat": 7, "empty": 0}
+
+
+def test_files_of_many_folders_are_listed_in_one_batch(tmp_path):
+    for name in [*(f"k={i}" for i in range(300)), "_k=1", "_hidden", ".hidden"]:
+        (tmp_path / name).mkdir()
+        for file in ("part-0.json", "_SUCCESS", ".part-0.json.crc"):
+            (tmp_path / name / file).write_text("{}")
+    tops = pa.RecordBatch.from_pydict({"name": ["report"], "path": [str(tmp_path)]})
+    listed, = file_lister()(iter([tops]))
+    assert set(listed["path"].to_pylist()) == {
+        str(tmp_path / name / "part-0.json") for name in [*(f"k={i}" for i in range(300)), "_k=1"]}
+
+
+def test_a_last_line_without_an_end_counts(spark, tmp_path):
+    for name, text in (("ended", "a\nb\n"), ("open", "a\nb"), ("none", "")):
+        (tmp_path / name).write_text(text)
+    counted = count_lines(spark, {name: str(tmp_path / name) for name in ("ended", "open", "none")})
+    assert {r["name"]: r["lines"] for r in counted.collect()} == {"ended": 2, "open": 2, "none": 0}
