@@ -4,6 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from dealscope import queries
+from dealscope.functions.columns import midnight_epochs
 from dealscope.plans import address_feed
 from dealscope.plans.oracle import oracle_statements
 from dealscope.session import scratch_path
@@ -40,6 +41,24 @@ def test_a_broken_load_is_repeated_and_a_finished_one_is_not(spark, odd, monkeyp
     assert rows(loads.loaded(spark, root, deals.schema, aside=True).select(deals.columns)) == rows(lost)
 
 
+def test_loads_due_together_take_one_pass_and_equal_those_made_day_by_day(spark):
+    days = midnight_epochs(3000, 20000)
+    ids = [(1, 3000), (1, 3000), (2, 3120), (2, 9000), (3, 3121), (None, 3000), (None, 20000), (None, 20000), (4, None),
+           (4, None), (None, None), (5, 19000), (6, 20000), (1, 20000)]
+    deals = spark.createDataFrame(ids, "dealId long, messageHeight long")
+    later = deals.union(spark.createDataFrame([(2, 22000), (7, 22000), (8, None), (None, 27000)], deals.schema))
+    together, single = scratch_path(spark, "loads-together"), scratch_path(spark, "loads-by-day")
+    for table, heights in ((deals, days), (later, midnight_epochs(3000, 27000))):
+        assert loads.load(table, together, heights) and not loads.load(table, together, heights)
+        for height in heights:
+            loads.load(table, single, height)
+        for aside in (False, True):
+            got, want = (loads.loaded(spark, root, deals.schema, aside) for root in (together, single))
+            assert rows(got) == rows(want)
+    heights, folders = zip(*loads.finished_loads(spark, together))
+    assert heights == tuple(midnight_epochs(3000, 27000)) and len(set(folders)) == 2
+
+
 def test_samples_are_stored_once_however_files_arrive(spark, odd):
     root, deals = scratch_path(spark, "samples"), read_feed(spark, odd, "deals").repartition(3)
     parts = deals.withColumn("file", F.spark_partition_id()).cache()
