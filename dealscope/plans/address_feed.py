address_feed_merge: resolve all refreshes that are due in one pass

Symptom: Every daily refresh read both address feeds and all earlier deltas again to find the few addresses that were new.
Evidence: At sf0.1 size, 28 refreshes read 430,597 rows in 115 scans, from feeds of 9,660 rows.
Fix: refresh() takes a range of epochs. Records are reduced to the newest per provider and refresh, carried on from one to the next, and resolved together; each delta is then written from its own rows.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 697 -> 282 s, shuffle 1.86 -> 0.40 GB, spill 0.00 -> 0.00 GB, read 3.70 -> 0.31 GB, longest task 2 -> 5 s, peak JVM execution memory of a task 104 -> 143 MB; at 6 GB of input CPU 1414 -> 527 s, shuffle 11.81 -> 2.41 GB, spill 0.00 -> 0.00 GB, read 22.56 -> 1.87 GB, longest task 3 -> 12 s, peak JVM execution memory of a task 151 -> 562 MB; with hot keys, at 1 GB of input CPU 702 -> 300 s, shuffle 2.01 -> 0.41 GB, spill 0.00 -> 0.00 GB, read 4.05 -> 0.34 GB, longest task 2 -> 6 s, peak JVM execution memory of a task 104 -> 145 MB.

@@ -10,13 +10,13 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from dealscope.functions.columns import chain_time
 from dealscope.plans.network import ADDRESS_KEY, multiaddr_ips_delta, resolve_multiaddr_ips
-from dealscope.session import saved
-from dealscope.sinks.files import complete_folders
+from dealscope.session import scratch_path
+from dealscope.sinks.files import complete_folders, write_partitioned
 
 NAME = "multiaddr_ips-"
 DELTA = ("epoch long, timestamp timestamp, miner string, maddr string, peerId string, ip string, chain boolean, "
@@ -39,16 +39,28 @@ def merged(published: DataFrame) -> DataFrame:
         *ADDRESS_KEY, "newest.*", "first_refresh", "last_refresh", "deltas")
 
 
-def refresh(info: DataFrame, dht: DataFrame, root: str, epoch: int) -> None:
-    """Publish what is new as of a chain epoch; nothing if that is done already or nothing is new."""
+def refresh(info: DataFrame, dht: DataFrame, root: str, epochs: int | range) -> None:
+    """Publish what is new as of a chain epoch; nothing if that is done already or nothing is new.
+
+    A range of epochs stands for a refresh at each of them in turn. All are resolved in
+    one pass: a record counts from the first refresh due after it.
+    """
     spark = info.sparkSession
-    if any(path.split("-")[-2] == str(epoch) for path in complete_folders(spark, root, NAME)):
+    done = {path.split("-")[-2] for path in complete_folders(spark, root, NAME)}
+    due = [e for e in (epochs if isinstance(epochs, range) else [epochs]) if str(e) not in done]
+    if not due:
         return
-    resolved = resolve_multiaddr_ips(*(feed.where(F.col("epoch") <= epoch) for feed in (info, dht)))
+    first = F.array_min(F.filter(F.lit(due), lambda e: e >= F.col("epoch"))).cast("long")
+    resolved = resolve_multiaddr_ips(*(feed.where(F.col("epoch") <= due[-1]).withColumn("refresh", first)
+                                       for feed in (info, dht)), step="refresh")
     known = deltas(spark, root).groupBy(*ADDRESS_KEY).agg(F.max("epoch").alias("epoch"))
-    new = saved(multiaddr_ips_delta(resolved, known), "address_delta")
-    greatest = new.agg(F.max("epoch")).first()[0]
-    if greatest is not None:
-        rows = new.withColumns({"timestamp": chain_time("epoch"), "refresh": F.lit(epoch).cast("long")})
+    before = Window.partitionBy(*ADDRESS_KEY).orderBy("refresh").rowsBetween(Window.unboundedPreceding, -1)
+    new = (multiaddr_ips_delta(resolved, known).withColumn("published", F.max("epoch").over(before))
+           .where("published IS NULL OR epoch > published").drop("published"))
+    # A folder per refresh, so that each delta is written from its own rows.
+    new = spark.read.schema(new.schema).parquet(
+        write_partitioned(new, scratch_path(spark, "address_deltas"), ["refresh"], "parquet"))
+    for epoch, greatest in sorted(new.groupBy("refresh").agg(F.max("epoch")).collect()):
+        rows = new.where(F.col("refresh") == epoch).withColumn("timestamp", chain_time("epoch"))
         (rows.withColumnRenamed("peer_id", "peerId").coalesce(1)
          .write.json(f"{root.rstrip('/')}/{NAME}{greatest}-{epoch}-{uuid.uuid4().hex[:8]}"))

@@ -3,6 +3,7 @@ addresses resolved to IPs, and IP locations."""
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
@@ -83,13 +84,14 @@ def provider_profile(power: DataFrame, asks: DataFrame, info: DataFrame) -> Data
         F.col("info.sectorSize").alias("sector_size"), F.col("info.peerId").alias("peer_id"))
 
 
-def _newest_records(info: DataFrame, dht: DataFrame) -> DataFrame:
-    """Per miner, its newest on-chain record and newest DHT lookup (each by
-    its own (timestamp, epoch)), found in one aggregation over both feeds."""
+def _newest_records(info: DataFrame, dht: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """Per miner (and ``by``), its newest on-chain record and newest DHT lookup (each
+    by its own (timestamp, epoch)), found in one aggregation over both feeds."""
     def part(df, source, addrs):
         record = F.struct(F.col("peerId").alias("peer_id"), F.col(addrs).alias("addrs"),
-                          F.col("dnsLookups").alias("dns"), F.col("epoch").alias("epoch"))
-        return df.select("miner", F.lit(source).alias("source"), "timestamp", "epoch",
+                          F.col("dnsLookups").alias("dns"), F.col("epoch").alias("epoch"),
+                          *(["timestamp"] if by else []))
+        return df.select("miner", *by, F.lit(source).alias("source"), "timestamp", "epoch",
                          record.alias("record"))
 
     def newest(source):
@@ -98,10 +100,18 @@ def _newest_records(info: DataFrame, dht: DataFrame) -> DataFrame:
                         F.when(mine, F.struct("timestamp", "epoch"))).alias(source)
 
     both = part(info, "info", "multiaddrsDecoded").unionByName(part(dht, "dht", "multiaddrs"))
-    return both.groupBy("miner").agg(newest("info"), newest("dht"))
+    return both.groupBy("miner", *by).agg(newest("info"), newest("dht"))
 
 
-def _addresses(records: DataFrame) -> DataFrame:
+def _newest_until(records: DataFrame, step: str) -> DataFrame:
+    """``_newest_records`` by ``step``, each record carried on until a newer one comes."""
+    so_far = Window.partitionBy("miner").orderBy(step)
+    return records.select("miner", step, *[
+        F.max_by(source, F.when(F.col(source).isNotNull(), F.struct(f"{source}.timestamp", f"{source}.epoch")))
+        .over(so_far).alias(source) for source in ("info", "dht")])
+
+
+def _addresses(records: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """One row per (miner, peer_id, maddr) of the newest records, with where
     each address was seen and the greater epoch; the two DNS maps ride along.
     Rows stay partitioned by miner, so the grouping adds no shuffle."""
@@ -113,9 +123,9 @@ def _addresses(records: DataFrame) -> DataFrame:
             F.lit(not chain).alias("dht"), rec.epoch.alias("epoch")))
 
     exploded = records.select(
-        "miner", F.explode(F.concat(listed("info", True), listed("dht", False))).alias("a"),
+        "miner", *by, F.explode(F.concat(listed("info", True), listed("dht", False))).alias("a"),
         F.col("info.dns").alias("info_dns"), F.col("dht.dns").alias("dht_dns"))
-    return exploded.groupBy("miner", F.col("a.peer_id").alias("peer_id"),
+    return exploded.groupBy("miner", *by, F.col("a.peer_id").alias("peer_id"),
                             F.col("a.maddr").alias("maddr")).agg(
         F.bool_or("a.chain").alias("chain"), F.bool_or("a.dht").alias("dht"),
         F.max("a.epoch").alias("epoch"),
@@ -129,12 +139,17 @@ def combine_addresses(info: DataFrame, dht: DataFrame) -> DataFrame:
         "miner", "peer_id", "maddr", "chain", "dht", "epoch")
 
 
-def resolve_multiaddr_ips(info: DataFrame, dht: DataFrame) -> DataFrame:
+def resolve_multiaddr_ips(info: DataFrame, dht: DataFrame, step: str | None = None) -> DataFrame:
     """Each combined address with its IPs: the literal of /ip4/ and /ip6/
     addresses, or the recorded answers for the host of /dns4/ and /dns6/
     addresses in the same newest records (on-chain and DHT), deduplicated.
-    Answers are looked up in the row's own maps, so no join is needed."""
-    addresses = _addresses(_newest_records(info, dht))
+    Answers are looked up in the row's own maps, so no join is needed.
+
+    With ``step``, a column of both feeds, the result holds what was known at each of
+    its values, for the miners that have new records there."""
+    by = [step] if step else []
+    records = _newest_records(info, dht, by)
+    addresses = _addresses(_newest_until(records, step) if step else records, by)
     host = dns_host("maddr")
     empty = F.array().cast("array<string>")
     recorded = F.concat(F.coalesce(F.try_element_at("info_dns", host), empty),
@@ -144,7 +159,7 @@ def resolve_multiaddr_ips(info: DataFrame, dht: DataFrame) -> DataFrame:
     literal = literal_ip("maddr")
     ips = F.when(literal.isNotNull(), F.array(literal)).when(host.isNotNull(), answered)
     return addresses.select("miner", "maddr", "peer_id", F.explode(ips).alias("ip"),
-                            "chain", "dht", "epoch")
+                            "chain", "dht", "epoch", *by)
 
 
 def multiaddr_ips_delta(resolved: DataFrame, published: DataFrame) -> DataFrame:

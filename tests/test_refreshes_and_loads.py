@@ -4,12 +4,14 @@ import pytest
 from pyspark.sql import functions as F
 
 from dealscope import queries
-from dealscope.functions.columns import midnight_epochs
+from dealscope.functions.columns import chain_time, midnight_epochs
 from dealscope.plans import address_feed
+from dealscope.plans.network import resolve_multiaddr_ips
 from dealscope.plans.oracle import oracle_statements
 from dealscope.session import scratch_path
 from dealscope.sources import loads
 from dealscope.sources.feeds import read_feed
+from dealscope.sources.schemas import FEEDS
 from tests.compare import duck
 
 
@@ -88,5 +90,35 @@ def test_merged_addresses_equal_the_refreshes_one_by_one(spark, tiny):
         address_feed.refresh(info, dht, root, refresh)
     address_feed.refresh(info, dht, root, refresh)  # done already
     published = address_feed.deltas(spark, root)
+    together = scratch_path(spark, "address-feed-together")
+    refreshes = range(3701040, 3701040 + 2880 * 5, 2880)
+    address_feed.refresh(info, dht, together, refreshes[:2])
+    address_feed.refresh(info, dht, together, refreshes)
+    assert rows(address_feed.deltas(spark, together)) == rows(published)
     for merged in (address_feed.merged(published), address_feed.merged(published.union(published))):
         assert {tuple(r)[:4]: tuple(r)[4:] for r in merged.collect()} == want
+
+
+def test_refreshes_due_together_resolve_each_record_once(spark):
+    def feed(name, addresses, records):
+        table = spark.createDataFrame(
+            [(m, e, ["/ip4/10.0.0.%d/tcp/1" % n for n in ips] if ips is not None else None, p) for m, e, ips, p in records],
+            f"miner string, epoch long, {addresses} array<string>, peerId string")
+        empty = spark.createDataFrame([], FEEDS[name][0])
+        return empty.unionByName(table.withColumn("timestamp", chain_time("epoch")), allowMissingColumns=True)
+
+    # Addresses made up for this test: repeated records, missing miners, peers and lists, a day without records.
+    info = feed("provider_info", "multiaddrsDecoded", [
+        ("f01", 100, [1, 2], "p"), ("f01", 100, [1, 2], "p"), ("f01", 3000, [2], "p"), ("f02", 3000, [3], None),
+        (None, 3000, [4], "p"), ("f01", 12000, [1], "p"), ("f03", 12000, None, "p")])
+    dht = feed("dht_addrs", "multiaddrs", [("f01", 200, [1, 5], "p"), ("f02", 9000, [3], None), ("f04", 9000, [], "p")])
+    single, together = scratch_path(spark, "refreshed-by-day"), scratch_path(spark, "refreshed-together")
+    epochs = midnight_epochs(100, 12000)
+    for epoch in epochs:
+        address_feed.refresh(info, dht, single, epoch)
+    address_feed.refresh(info, dht, together, epochs)
+    got, want = (address_feed.deltas(spark, root) for root in (together, single))
+    assert rows(got) == rows(want) and got.select("refresh").distinct().count() == 4
+
+    resolved = resolve_multiaddr_ips(*(f.withColumn("refresh", F.col("epoch")) for f in (info, dht)), step="refresh")
+    assert resolved.where("miner = 'f01' AND refresh = 3000").select("ip").distinct().count() == 3
